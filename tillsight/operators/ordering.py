@@ -81,7 +81,9 @@ def _single_bucket(df: DataFrame, order: Order, group: list[str], position, dens
     if position:
         out = out.withColumn(position, F.row_number().over(w).cast("bigint"))
     if dense_rank:
-        out = out.withColumn(dense_rank, F.dense_rank().over(w).cast("bigint"))
+        # Dense rank counts distinct values of the leading column only.
+        wd = Window.partitionBy(*group).orderBy(order.sort_columns()[0])
+        out = out.withColumn(dense_rank, F.dense_rank().over(wd).cast("bigint"))
     if running_sum:
         name, m = running_sum
         out = out.withColumn(name, F.sum(m).over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -205,7 +207,8 @@ def ordered_stats(
     if position:
         out = out.withColumn(position, (F.col("_pos_off") + F.row_number().over(wl)).cast("bigint"))
     if dense_rank:
-        out = out.withColumn(dense_rank, (F.col("_dense_off") + F.dense_rank().over(wl)).cast("bigint"))
+        wd = Window.partitionBy(*keys).orderBy(order.sort_columns()[0])
+        out = out.withColumn(dense_rank, (F.col("_dense_off") + F.dense_rank().over(wd)).cast("bigint"))
     if running_sum:
         name, m = running_sum
         local = F.sum(m).over(wl.rowsBetween(Window.unboundedPreceding, 0))
