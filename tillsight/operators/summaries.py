@@ -91,14 +91,14 @@ class ProductTotalsStore:
     """A product totals table kept current by merging days of received till lines.
 
     Layout under ``root``:
-      ``totals/v=<day>/``        the table after the merge that ended with ``day``
-      ``seen/batch=<day>/``      line keys merged from the rows received on ``day``
-      ``merged/<first>_<last>``  commit marker, written last: days first..last are merged
+      ``totals/v=<last>/``          the table after the merge that ended with day ``last``
+      ``seen/m=<first>_<last>/``    line keys merged from the rows received on days first..last
+      ``merged/<first>_<last>``     commit marker, written last: days first..last are merged
 
     A day is merged once. A restart ignores anything an unfinished merge wrote
-    (its days have no commit marker, so their ``seen`` partitions are not read and
-    its snapshot is not current) and merges those days again, replacing the
-    half-written partitions. A catch-up merge of several pending days in one pass
+    (its days have no commit marker, so its ``seen`` keys are not read and its
+    snapshot is not current) and merges those days again, replacing the
+    half-written folders. A catch-up merge of several pending days in one pass
     gives the same table as merging them one by one, because copies within the
     pass are reduced to the first arrival first.
     """
@@ -145,26 +145,19 @@ class ProductTotalsStore:
         first_day, last_day = pending[0], pending[-1]
         batch = raw.where(F.to_date("received_ts").between(F.lit(first_day).cast("date"),
                                                            F.lit(last_day).cast("date")))
-        valid = keep_first_copy(batch.select(*RAW_COLUMNS).where(is_valid()))
-        committed = self.commits()
+        valid = materialize(keep_first_copy(batch.select(*RAW_COLUMNS).where(is_valid())))
         fresh = valid
-        if committed:
+        earliest = valid.agg(F.min(F.to_date("transaction_ts")).cast("string")).first()[0]
+        if earliest is not None:
             # An earlier copy of a line in this batch arrived no earlier than its
-            # sale date, so only batches from the earliest sale date on can hold it.
-            earliest = valid.agg(F.min(F.to_date("transaction_ts")).cast("string")).first()[0]
-            if earliest is not None:
-                seen = self.spark.read.parquet(self._path("seen")).where(
-                    (F.col("batch") >= F.lit(earliest)) & (F.col("batch") < F.lit(first_day)))
-                ranges = None
-                for a, b in committed:
-                    r = F.col("batch").between(F.lit(a), F.lit(b))
-                    ranges = r if ranges is None else ranges | r
-                seen = seen.where(ranges).select(*LINE_KEYS)
+            # sale date, so only merges that ended on or after that date can hold it.
+            paths = [self._path("seen", f"m={a}_{b}") for a, b in self.commits() if b >= earliest]
+            if paths:
+                seen = self.spark.read.parquet(*paths).select(*LINE_KEYS)
                 fresh = valid.join(seen, list(LINE_KEYS), "left_anti")
-        fresh = fresh.withColumn("revenue", line_revenue())
-        # Replace this pass's partitions of the seen keys (idempotent on a rerun).
-        write_table(fresh.select(*LINE_KEYS, F.date_format("received_ts", "yyyy-MM-dd").alias("batch")),
-                    self._path("seen"), partition_by=("batch",), mode="overwrite", dynamic_overwrite=True)
+        fresh = materialize(fresh.withColumn("revenue", line_revenue()))
+        # Replace this pass's seen keys (idempotent on a rerun).
+        write_table(fresh.select(*LINE_KEYS), self._path("seen", f"m={first_day}_{last_day}"))
         keyed = fresh.where(F.col("product_id").isNotNull() & F.col("product_detail").isNotNull()
                             & F.col("product_category").isNotNull() & F.col("product_type").isNotNull())
         delta = keyed.groupBy(*KEYS).agg(

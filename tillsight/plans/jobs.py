@@ -25,6 +25,7 @@ from tillsight.operators import selection as S
 from tillsight.operators import stores as ST
 from tillsight.operators import summaries as SU
 from tillsight.sources import TableSet
+from tillsight.sources.checkpoints import run_dir
 
 Names = Sequence[str] | None
 
@@ -347,3 +348,37 @@ def segment_label_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_classifier_quality(spark: SparkSession, folder: str) -> DataFrame:
     return L.segment_classifier_quality(_lines(spark, folder), _master(spark, folder))
+
+
+# -- jobs that write tables ------------------------------------------------------------
+
+def ingest_to_table(spark: SparkSession, folder: str, out: str, quarantine_out: str | None = None) -> DataFrame:
+    """Write the clean sale lines (partitioned by sale month) and, optionally, the quarantine; read them back."""
+    raw = _tables(spark, folder).receipt_lines()
+    I.write_sale_lines(I.sale_lines(raw), out, I.quarantined_rows(raw), quarantine_out)
+    return spark.read.parquet(out).drop("sale_month")
+
+
+def merge_product_summary(spark: SparkSession, folder: str, days_per_merge: int = 1,
+                          target: str | None = None) -> DataFrame:
+    """Keep product totals current by merging the feed's received days in date order.
+
+    ``target`` holds the totals, the seen line keys and the commit markers; a
+    new folder under the shared folder is used when none is given. Days already
+    merged into ``target`` are skipped, so a rerun resumes where it stopped.
+    ``days_per_merge`` > 1 merges pending days together (catch-up), with the same result.
+    """
+    raw = _tables(spark, folder).receipt_lines()
+    store = SU.ProductTotalsStore(spark, target or run_dir(spark, "product_totals"))
+    SU.merge_received_days(store, raw, SU.received_days(raw), days_per_merge)
+    current = store.current()
+    if current is None:
+        return PR.product_rollup(I.sale_lines(raw)).select(
+            *PR.KEYS, PR.F.col("revenue").alias("total_revenue"), PR.F.col("units").alias("total_qty"),
+            PR.F.col("transactions").alias("transaction_count")).limit(0)
+    return current
+
+
+def merge_product_summary_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """The same merge run as a monthly catch-up: pending days are merged 31 at a time."""
+    return merge_product_summary(spark, folder, days_per_merge=31)

@@ -31,3 +31,30 @@ def materialize(df: DataFrame) -> DataFrame:
             spark.sparkContext.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for tables a job writes for itself (state, snapshots, staged results).
+
+    On a cluster this is the shared checkpoint folder the session names; only a
+    local session without one gets a fresh folder of its own.
+    """
+    folder = checkpoint_dir(spark)
+    if folder:
+        return folder
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="tillsight-")
+        spark.sparkContext.setCheckpointDir(folder)
+        spark.conf.set("spark.checkpoint.dir", folder)
+        return folder
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique sub-folder of the shared folder for one run of a job."""
+    import os
+    import uuid
+
+    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
