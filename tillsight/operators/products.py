@@ -179,7 +179,7 @@ def _dense_within(df: DataFrame, order: Order, name: str) -> DataFrame:
     Every row that sorts before a top-n row is itself in the top n, so the rank
     computed among them equals the rank among all rows.
     """
-    return df.withColumn(name, F.dense_rank().over(Window.orderBy(*order.sort_columns())).cast("bigint"))
+    return df.withColumn(name, F.dense_rank().over(Window.orderBy(order.sort_columns()[0])).cast("bigint"))
 
 
 def top_by_revenue(products: DataFrame, n: int = TOP_N_DEFAULT) -> DataFrame:
