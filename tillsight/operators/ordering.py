@@ -241,5 +241,6 @@ def exact_median(
     hi = F.floor(F.col("_cnt") / 2) + 1
     mid = ranked.where((F.col("_pos") == lo) | (F.col("_pos") == hi))
     med = F.avg(value)
-    return (mid.groupBy(*group) if group else mid.groupBy()).agg(
-        (med.cast("double") if as_double else med).alias(name))
+    out = (mid.groupBy(*group) if group else mid.groupBy()).agg(
+        (med.cast("double") if as_double else med).alias(name), F.count(F.lit(1)).alias("_mid"))
+    return out.where(F.col("_mid") > 0).drop("_mid")
