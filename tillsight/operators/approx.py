@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillsight.constants import PARETO_SHARE
 from tillsight.functions import money_sum
 from tillsight.operators.ingest import sale_lines
+from tillsight.sources.checkpoints import materialize
 
 
 def approx_product_medians(products: DataFrame, accuracy: int = 100_000) -> DataFrame:
@@ -48,9 +49,11 @@ def _misra_gries(k: int):
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="float64")
+        total = 0.0
         for pdf in batches:
             if pdf.empty:
                 continue
+            total += float(pdf["w"].sum())
             counters = counters.add(pdf.groupby("product_id")["w"].sum().astype("float64"), fill_value=0.0)
             if len(counters) > k:
                 # Subtract the (k+1)-th largest weight from every counter and drop
@@ -58,7 +61,10 @@ def _misra_gries(k: int):
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters - cut
                 counters = counters[counters > 0]
-        yield pd.DataFrame({"product_id": counters.index.astype("int64"), "w": counters.values})
+        # The task's exact total weight travels as one extra row with a null id.
+        out = pd.DataFrame({"product_id": pd.array(counters.index.astype("int64"), dtype="Int64"),
+                            "w": counters.values})
+        yield pd.concat([out, pd.DataFrame({"product_id": pd.array([None], dtype="Int64"), "w": [total]})])
 
     return summarise
 
@@ -75,9 +81,9 @@ def approx_heavy_hitter_products(lines: DataFrame, support: float = 0.01, counte
     eps = 1.0 / (counters + 1)
     units = lines.where(F.col("product_id").isNotNull() & (F.col("transaction_qty") > 0)).select(
         "product_id", F.col("transaction_qty").cast("double").alias("w"))
-    summaries = units.mapInPandas(_misra_gries(counters), "product_id long, w double")
-    merged = summaries.groupBy("product_id").agg(F.sum("w").alias("est"))
-    total = units.agg(F.sum("w").alias("_u"))
+    summaries = materialize(units.mapInPandas(_misra_gries(counters), "product_id long, w double"))
+    merged = summaries.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.sum("w").alias("est"))
+    total = summaries.where(F.col("product_id").isNull()).agg(F.sum("w").alias("_u"))
     return merged.crossJoin(F.broadcast(total)).where(
         F.col("est") >= (F.lit(support) - F.lit(eps)) * F.col("_u")
     ).select("product_id", (F.col("est") + F.lit(eps / 2) * F.col("_u")).alias("est_units"))
@@ -109,6 +115,7 @@ def approx_products_to_reach_share(products: DataFrame, share: float = PARETO_SH
     the data. Walking buckets from the top, the crossing bucket is interpolated
     with its mean value.
     """
+    products = materialize(products)
     hist = products.select(
         F.signum(F.col("revenue")).cast("int").alias("_sign"),
         _log_bucket("revenue", rel).alias("_b"),

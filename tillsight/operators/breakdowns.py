@@ -42,7 +42,7 @@ def revenue_by_category(lines: DataFrame) -> DataFrame:
 
 def revenue_by_store(lines: DataFrame) -> DataFrame:
     """Revenue per cleaned store name with its share of the rows' total and its position."""
-    by = revenue_by(lines, "store_location")
+    by = materialize(revenue_by(lines, "store_location"))
     total = by.agg(money_sum().alias("_total"))
     ranked = _with_ordinal(by, "store_location").crossJoin(F.broadcast(total))
     return ranked.select("store_location", "revenue", safe_ratio("revenue", "_total").alias("share"), "ordinal")
@@ -143,7 +143,7 @@ def peak_hour(lines: DataFrame) -> DataFrame:
 
 def product_medians_of(products: DataFrame) -> DataFrame:
     """One row: exact medians of product units and revenue (0 when there are no rows)."""
-    products = materialize(products.select(*KEYS, "units", "revenue"))
+    products = materialize(products)
     mu = exact_median(products, "units", KEYS, name="median_units")
     mr = exact_median(products, "revenue", KEYS, name="median_revenue")
     one = products.agg(F.count(F.lit(1)).alias("_rows"))

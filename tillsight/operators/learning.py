@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillsight.constants import SEGMENTS
 from tillsight.functions import money_sum
 from tillsight.operators.products import KEYS, product_rollup
+from tillsight.sources.checkpoints import materialize
 
 
 def _log1p_pos(c: str):
@@ -36,7 +37,7 @@ def product_kmeans_clusters(lines: DataFrame, k: int = 4, seed: int = 7, max_ite
     Training and assignment are distributed (k-means|| initialisation); each
     product row gets its cluster id and its distance to the cluster centre.
     """
-    feats = product_features(product_rollup(lines))
+    feats = materialize(product_features(product_rollup(lines)))
     assemble = VectorAssembler(inputCols=["log_units", "log_revenue", "avg_price"], outputCol="_raw")
     scale = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True)
     km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_x", predictionCol="cluster")
@@ -61,7 +62,8 @@ def segment_training_rows(lines: DataFrame, master: DataFrame) -> DataFrame:
         F.max("product_category").alias("category"),
     )
     feats = product_features(per).withColumn("category", F.coalesce("category", F.lit("unknown")))
-    return feats.join(master.select("product_id", F.col("segment").alias("stored_segment")), "product_id", "left")
+    return materialize(
+        feats.join(master.select("product_id", F.col("segment").alias("stored_segment")), "product_id", "left"))
 
 
 def _segment_pipeline(seed: int) -> Pipeline:

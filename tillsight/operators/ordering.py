@@ -235,8 +235,7 @@ def exact_median(
     """
     group = list(partition_by)
     order = Order.of((value, False), *[(c, False) for c in tiebreak])
-    ranked = ordered_stats(df.select(*group, value, *tiebreak), order, partition_by=group,
-                           position="_pos", count="_cnt", **bucket_args)
+    ranked = ordered_stats(df, order, partition_by=group, position="_pos", count="_cnt", **bucket_args)
     lo = F.floor((F.col("_cnt") + 1) / 2)
     hi = F.floor(F.col("_cnt") / 2) + 1
     mid = ranked.where((F.col("_pos") == lo) | (F.col("_pos") == hi))

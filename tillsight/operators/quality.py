@@ -56,15 +56,19 @@ def product_name_conflicts(lines: DataFrame, master: DataFrame) -> DataFrame:
     ids = lines.where(F.col("product_id").isNotNull())
     first_key = F.struct(
         F.col("transaction_ts").alias("ts"), F.col("transaction_id").alias("t"), F.col("line_no").alias("l"))
-    per_id = ids.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.min_by("product_detail", first_key).alias("first_seen_detail"),
+    combos = ids.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(first_key).alias("_first"),
     )
-    combos = ids.where(F.col("product_detail").isNotNull() & F.col("product_category").isNotNull()
-                       & F.col("product_type").isNotNull()).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    variants = combos.groupBy("product_id").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2)
+    complete = F.col("product_detail").isNotNull() & F.col("product_category").isNotNull() \
+        & F.col("product_type").isNotNull()
+    per_id = combos.groupBy("product_id").agg(
+        F.count_if(complete).alias("variants"),
+        F.sum("_n").alias("lines"),
+        F.min_by("product_detail", F.col("_first")).alias("first_seen_detail"),
+    ).where(F.col("variants") >= 2)
     return (
-        variants.join(per_id, "product_id")
+        per_id
         .join(master.select("product_id", F.col("product_detail").alias("master_detail")), "product_id", "left")
         .select("product_id", "variants", "lines", "first_seen_detail", "master_detail")
     )

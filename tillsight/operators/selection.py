@@ -81,12 +81,16 @@ def _ordinal_values(df: DataFrame, col: str, name: str) -> DataFrame:
 
 
 def filter_options(lines: DataFrame) -> DataFrame:
-    """Distinct store names and categories users can select, each with its sorted position."""
-    stores = _ordinal_values(lines, "store_location", "value").select(
-        F.lit("store").alias("dimension"), "value", "ordinal")
-    cats = _ordinal_values(lines, "product_category", "value").select(
-        F.lit("category").alias("dimension"), "value", "ordinal")
-    return stores.unionByName(cats)
+    """Distinct store names and categories users can select, each with its sorted position.
+
+    Both lists come from one scan: each line contributes a (dimension, value) pair
+    per list, and one distinct aggregate keeps each pair once.
+    """
+    pairs = lines.select(F.explode(F.array(
+        F.struct(F.lit("store").alias("dimension"), F.col("store_location").alias("value")),
+        F.struct(F.lit("category").alias("dimension"), F.col("product_category").alias("value")),
+    )).alias("p")).select("p.dimension", "p.value").where(F.col("value").isNotNull()).distinct()
+    return ordered_stats(pairs, Order.of("value"), partition_by=["dimension"], position="ordinal", cut_columns=1)
 
 
 def available_types(lines: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:

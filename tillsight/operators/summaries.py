@@ -67,6 +67,7 @@ def build_store_summary(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("transaction_qty"), F.lit(0)).cast("bigint").alias("total_qty"),
         F.count(F.lit(1)).alias("transaction_count"),
     )
+    per = materialize(per)
     total = per.agg(F.sum("total_revenue").alias("_t"))
     return per.crossJoin(F.broadcast(total)).select(
         "store_id", "store_location", "total_revenue", "total_qty", "transaction_count",

@@ -409,8 +409,8 @@ SELECT count(*) AS products,
        count(*) FILTER (WHERE segment = 'Hero') AS hero, count(*) FILTER (WHERE segment = 'Premium') AS premium,
        count(*) FILTER (WHERE segment = 'Long Tail') AS long_tail,
        count(*) FILTER (WHERE segment = 'Underperforming') AS underperforming,
-       any_value(median_units) AS median_units, any_value(median_revenue) AS median_revenue
-FROM labelled, med"""
+       (SELECT median_units FROM med) AS median_units, (SELECT median_revenue FROM med) AS median_revenue
+FROM labelled"""
 
 SEGMENT_COUNTS = _with(SALE_LINES, PRODUCTS, _LABELLED) + """
 SELECT s.segment, CAST(s.seg_order AS INTEGER) AS seg_order, count(l.segment) AS products

@@ -23,14 +23,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a DataFrame that reads the stored result."""
+    """Compute ``df`` once and return a DataFrame that reads the stored result.
+
+    A DataFrame this function returned is passed through unchanged.
+    """
+    if getattr(df, "_tillsight_stored", False):
+        return df
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if folder:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = df.checkpoint(eager=True)
+    else:
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out._tillsight_stored = True
+    return out
 
 
 def shared_dir(spark: SparkSession) -> str:
