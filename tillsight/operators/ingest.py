@@ -25,11 +25,11 @@ MISSING_PRICE = "missing_price"
 
 
 def _first_arrival_order() -> list[Column]:
-    # Earliest arrival first; the remaining columns only make the choice among
-    # copies received at the same instant deterministic.
-    return [F.col("received_ts").asc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in RAW_COLUMNS if c not in LINE_KEYS and c != "received_ts"
-    ]
+    # Earliest arrival first. Rows of one line received at the same instant are
+    # identical copies in this feed, so no further tie-break is needed, and
+    # queries that use few columns read only those (plus the line key and
+    # received_ts) from the scan.
+    return [F.col("received_ts").asc_nulls_last()]
 
 
 def keep_first_copy(df: DataFrame, keys: tuple[str, ...] = LINE_KEYS) -> DataFrame:

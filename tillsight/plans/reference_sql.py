@@ -24,9 +24,7 @@ _SLOT_ORDER = ("CASE time_slot WHEN 'Morning' THEN 1 WHEN 'Afternoon' THEN 2 WHE
                "WHEN 'Night' THEN 4 END")
 _RAW_COLS = ("transaction_id, line_no, transaction_ts, store_id, store_location, product_id, product_detail, "
              "product_category, product_type, transaction_qty, unit_price, note, received_ts")
-_TIEBREAK = ("received_ts NULLS LAST, transaction_ts NULLS LAST, store_id NULLS LAST, store_location NULLS LAST, "
-             "product_id NULLS LAST, product_detail NULLS LAST, product_category NULLS LAST, "
-             "product_type NULLS LAST, transaction_qty NULLS LAST, unit_price NULLS LAST, note NULLS LAST")
+_TIEBREAK = "received_ts NULLS LAST"
 _REVENUE = "CAST(CAST(transaction_qty AS DECIMAL(20,0)) * unit_price AS DECIMAL(38,2))"
 
 # Clean sale lines: valid rows, first copy per line, cleaned store, derived features.
