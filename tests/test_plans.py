@@ -16,7 +16,7 @@ def _plan(df) -> str:
 def test_selection_on_clean_table_is_pushed_to_the_scan(spark, small, tmp_path):
     out = str(tmp_path / "clean")
     I.write_sale_lines(I.sale_lines(TableSet(spark, small).receipt_lines()), out, files_per_month=2)
-    clean = spark.read.parquet(out)
+    clean = I.read_sale_lines(spark, out)
     sel = filter_sales(clean, Selection(categories=["Bakehouse"])).where(F.col("sale_month") == "2025-03")
     plan = sel._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "product_category" in plan

@@ -19,18 +19,27 @@ def raw(spark, small):
     return TableSet(spark, small).receipt_lines().cache()
 
 
-def test_clean_table_rerun_is_idempotent(spark, raw, tmp_path):
-    out = str(tmp_path / "clean")
+def test_clean_table_rerun_publishes_one_complete_version(spark, raw, tmp_path):
+    root = str(tmp_path / "clean")
     lines = I.sale_lines(raw)
-    I.write_sale_lines(lines, out, files_per_month=4)
-    I.write_sale_lines(lines, out, files_per_month=4)
-    back = spark.read.parquet(out)
+    first = I.write_sale_lines(lines, root, files_per_month=4)
+    second = I.write_sale_lines(lines, root, files_per_month=4)
+    assert first != second and os.path.isdir(first)
+    back = I.read_sale_lines(spark, root)
     assert back.count() == lines.count()
     assert back.select("transaction_id", "line_no").distinct().count() == back.count()
     assert {r[0] for r in back.select("sale_month").distinct().collect()} == {
         r[0] for r in lines.select(F.date_format("transaction_ts", "yyyy-MM")).distinct().collect()}
 
 
+def test_unfinished_version_is_never_read(spark, raw, tmp_path):
+    root = str(tmp_path / "summary")
+    SU.write_summary(SU.build_store_summary(I.sale_lines(raw)), root)
+    # A folder without a commit marker stands for a write that stopped half way.
+    spark.range(3).write.parquet(os.path.join(root, "99999999T000000000000.deadbeef0000"))
+    assert SU.read_summary(spark, root).columns[0] == "store_id"
+
+
 def test_daily_merge_with_restart_equals_rebuild(spark, raw, tmp_path):
     days = SU.received_days(raw)
     root = str(tmp_path / "totals")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillsight import schemas
 from tillsight.constants import LINE_KEYS
 from tillsight.functions import clean_store_name, line_revenue, time_slot
-from tillsight.sources.sinks import write_table
+from tillsight.sources.versions import publish, read_published
 
 RAW_COLUMNS = schemas.column_names(schemas.RECEIPT_LINES)
 SALE_COLUMNS = schemas.column_names(schemas.SALE_LINES)
@@ -126,19 +126,25 @@ def store_name_cleaning(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_sale_lines(lines: DataFrame, path: str, quarantine: DataFrame | None = None,
-                     quarantine_path: str | None = None, files_per_month: int = 64) -> None:
-    """Write clean sale lines partitioned by sale month, replacing what the same months held.
+def write_sale_lines(lines: DataFrame, root: str, quarantine: DataFrame | None = None,
+                     quarantine_root: str | None = None, files_per_month: int = 64) -> str:
+    """Publish clean sale lines as a new version under ``root``, partitioned by sale month.
 
-    Dynamic partition overwrite makes a rerun, or a restart after a stop, give
-    the same rows: a month is replaced whole, never appended twice. Rows are
-    spread over ``files_per_month`` writer groups per month by a hash of the line
-    key, so no store or product, however popular, lands in a single task; size it
-    to one month's bytes over the wanted file size.
+    Nothing is replaced: each run writes a new version folder and commits it
+    last, so a rerun, or a restart after a stop, yields one complete set of rows
+    and readers (``read_sale_lines``) never see a half-written one. Rows are spread
+    over ``files_per_month`` writer groups per month by a hash of the line key, so
+    no store or product, however popular, lands in a single task; size it to one
+    month's bytes over the wanted file size.
     """
     out = lines.withColumn("sale_month", F.date_format("transaction_ts", "yyyy-MM"))
     spread = F.pmod(F.xxhash64(*LINE_KEYS), F.lit(files_per_month))
-    write_table(out.repartition(F.col("sale_month"), spread), path, partition_by=("sale_month",),
-                dynamic_overwrite=True)
-    if quarantine is not None and quarantine_path is not None:
-        write_table(quarantine, quarantine_path)
+    path = publish(out.repartition(F.col("sale_month"), spread), root, partition_by=("sale_month",))
+    if quarantine is not None and quarantine_root is not None:
+        publish(quarantine, quarantine_root)
+    return path
+
+
+def read_sale_lines(spark, root: str) -> DataFrame | None:
+    """The latest committed clean sale-line table under ``root`` (with its sale_month column)."""
+    return read_published(spark, root)

@@ -18,6 +18,7 @@ from tillsight.operators.portfolio import _segment, abc_class_column
 from tillsight.operators.products import KEYS, REVENUE_ORDER
 from tillsight.sources.checkpoints import materialize
 from tillsight.sources.sinks import write_table
+from tillsight.sources.versions import Versions, publish, read_published, sequence_of
 
 
 
@@ -76,9 +77,17 @@ def build_store_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_summary(df: DataFrame, path: str) -> None:
-    """Replace the summary table at ``path`` with ``df``."""
-    write_table(df, path)
+def write_summary(df: DataFrame, root: str) -> str:
+    """Publish ``df`` as the new version of the summary table under ``root``.
+
+    The previous version stays on disk but is superseded: ``read_summary``
+    returns the latest committed version.
+    """
+    return publish(df, root)
+
+
+def read_summary(spark: SparkSession, root: str) -> DataFrame | None:
+    return read_published(spark, root)
 
 
 # ---------------------------------------------------------------------------
@@ -91,52 +100,38 @@ TOTALS_COLUMNS = [*PRODUCT_KEYS, "total_revenue", "total_qty", "transaction_coun
 class ProductTotalsStore:
     """A product totals table kept current by merging days of received till lines.
 
-    Layout under ``root``:
-      ``totals/v=<last>/``          the table after the merge that ended with day ``last``
-      ``seen/m=<first>_<last>/``    line keys merged from the rows received on days first..last
-      ``merged/<first>_<last>``     commit marker, written last: days first..last are merged
-
-    A day is merged once. A restart ignores anything an unfinished merge wrote
-    (its days have no commit marker, so its ``seen`` keys are not read and its
-    snapshot is not current) and merges those days again, replacing the
-    half-written folders. A catch-up merge of several pending days in one pass
-    gives the same table as merging them one by one, because copies within the
-    pass are reduced to the first arrival first.
+    Layout under ``root`` (``<name>`` is ``<first>_<last>.<attempt>``):
+      ``totals/<name>/``    the table after the merge of days first..last
+      ``seen/<name>/``      line keys merged from the rows received on those days
+      ``_commits/<name>``   marker, written last: days first..last are merged
+
+    A day is merged once. Nothing is ever replaced: a merge that stopped before
+    its marker is simply never read, and the restart merges those days again
+    into new folders. A catch-up merge of several pending days in one pass gives
+    the same table as merging them one by one, because copies within the pass are
+    reduced to the first arrival first.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.versions = Versions(spark, root)
 
-    def _path(self, *parts: str) -> str:
-        return os.path.join(self.root, *parts)
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(conf), jvm.org.apache.hadoop.fs.Path
-
-    def commits(self) -> list[tuple[str, str]]:
-        fs, Path = self._fs()
-        p = Path(self._path("merged"))
-        if not fs.exists(p):
-            return []
-        names = sorted(st.getPath().getName() for st in fs.listStatus(p))
-        return [tuple(n.split("_", 1)) for n in names if "_" in n]
+    def commits(self) -> list[tuple[str, str, str]]:
+        out = []
+        for name in self.versions.committed():
+            first, last = sequence_of(name).split("_", 1)
+            out.append((first, last, name))
+        return sorted(out, key=lambda c: (c[1], c[0]))
 
     def is_merged(self, day: str) -> bool:
-        return any(first <= day <= last for first, last in self.commits())
+        return any(first <= day <= last for first, last, _ in self.commits())
 
     def current(self) -> DataFrame | None:
         commits = self.commits()
         if not commits:
             return None
-        last = max(c[1] for c in commits)
-        return self.spark.read.parquet(self._path("totals", f"v={last}"))
-
-    def _commit(self, first: str, last: str) -> None:
-        fs, Path = self._fs()
-        fs.create(Path(self._path("merged", f"{first}_{last}")), True).close()
+        return self.spark.read.parquet(os.path.join(self.root, "totals", commits[-1][2]))
 
     def merge(self, days: list[str], raw: DataFrame) -> bool:
         """Merge the rows of ``raw`` received on ``days`` (``yyyy-MM-dd``); False when nothing was pending."""
@@ -144,6 +139,7 @@ class ProductTotalsStore:
         if not pending:
             return False
         first_day, last_day = pending[0], pending[-1]
+        name = self.versions.name(f"{first_day}_{last_day}")
         batch = raw.where(F.to_date("received_ts").between(F.lit(first_day).cast("date"),
                                                            F.lit(last_day).cast("date")))
         valid = materialize(keep_first_copy(batch.select(*RAW_COLUMNS).where(is_valid())))
@@ -152,13 +148,12 @@ class ProductTotalsStore:
         if earliest is not None:
             # An earlier copy of a line in this batch arrived no earlier than its
             # sale date, so only merges that ended on or after that date can hold it.
-            paths = [self._path("seen", f"m={a}_{b}") for a, b in self.commits() if b >= earliest]
+            paths = [os.path.join(self.root, "seen", n) for _, last, n in self.commits() if last >= earliest]
             if paths:
                 seen = self.spark.read.parquet(*paths).select(*LINE_KEYS)
                 fresh = valid.join(seen, list(LINE_KEYS), "left_anti")
         fresh = materialize(fresh.withColumn("revenue", line_revenue()))
-        # Replace this pass's seen keys (idempotent on a rerun).
-        write_table(fresh.select(*LINE_KEYS), self._path("seen", f"m={first_day}_{last_day}"))
+        write_table(fresh.select(*LINE_KEYS), os.path.join(self.root, "seen", name))
         keyed = fresh.where(F.col("product_id").isNotNull() & F.col("product_detail").isNotNull()
                             & F.col("product_category").isNotNull() & F.col("product_type").isNotNull())
         delta = keyed.groupBy(*KEYS).agg(
@@ -172,8 +167,8 @@ class ProductTotalsStore:
             F.sum("total_qty").cast("bigint").alias("total_qty"),
             F.sum("transaction_count").cast("bigint").alias("transaction_count"),
         )
-        write_table(merged.select(*TOTALS_COLUMNS), self._path("totals", f"v={last_day}"))
-        self._commit(first_day, last_day)
+        write_table(merged.select(*TOTALS_COLUMNS), os.path.join(self.root, "totals", name))
+        self.versions.commit(name)
         return True
 
 

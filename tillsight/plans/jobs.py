@@ -355,8 +355,8 @@ def segment_classifier_quality(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_to_table(spark: SparkSession, folder: str, out: str, quarantine_out: str | None = None) -> DataFrame:
     """Write the clean sale lines (partitioned by sale month) and, optionally, the quarantine; read them back."""
     raw = _tables(spark, folder).receipt_lines()
-    I.write_sale_lines(I.sale_lines(raw), out, I.quarantined_rows(raw), quarantine_out)
-    return spark.read.parquet(out).drop("sale_month")
+    path = I.write_sale_lines(I.sale_lines(raw), out, I.quarantined_rows(raw), quarantine_out)
+    return spark.read.parquet(path).drop("sale_month")
 
 
 def merge_product_summary(spark: SparkSession, folder: str, days_per_merge: int = 1,

@@ -7,23 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
-                dynamic_overwrite: bool = False) -> None:
-    """Write ``df`` as Parquet at ``path``.
-
-    With ``dynamic_overwrite`` only the partitions present in ``df`` are replaced,
-    which makes a rerun of the same batch idempotent.
-    """
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet at ``path``, a folder that must not exist yet (or ``mode="append"``)."""
     writer = df.write.mode(mode)
-    if dynamic_overwrite:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as UTF-8 CSV with a header row.
+    """Write ``df`` as UTF-8 CSV with a header row into the new folder ``path``.
 
     Quotes inside values are doubled, values keep their edge white space and nulls
     are written as empty fields. With ``single_file`` the rows go through one
@@ -31,7 +24,7 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", False)

@@ -12,8 +12,9 @@ Every micro-batch goes through the same steps:
 3. The fresh sale lines (cleaned and with derived features) go to each sink.
 4. The batch's keys are recorded and every table commits the batch.
 
-A micro-batch that fails and is run again (same id, same rows) rewrites its own
-partitions and versions, so restarts neither lose nor repeat a line.
+A micro-batch that fails and is run again (same id, same rows) writes a new
+attempt; only committed attempts are read, so restarts neither lose nor repeat a
+line, and nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from tillsight.functions import clean_store_name, line_revenue, money_sum, safe_
 from tillsight.operators.ingest import RAW_COLUMNS, SALE_COLUMNS, is_valid, keep_first_copy, quarantine_reason
 from tillsight.operators.products import top_by_revenue
 from tillsight.operators.quality import delay_seconds
-from tillsight.streaming.tables import BatchKeyedTable, SnapshotTable, batch_name, list_dir
+from tillsight.streaming.tables import BatchKeyedTable, SnapshotTable
 
 
 def _features(first: DataFrame) -> DataFrame:
@@ -329,44 +330,28 @@ class ProductRollupStream(StreamJob):
 
 
 class TopProductsSink(Sink):
-    """After each batch, rewrites the top-n table from the current product totals."""
+    """After each batch, writes the top-n table from the current product totals."""
 
     def __init__(self, spark: SparkSession, root: str, totals: SnapshotTable, n: int):
         self.spark = spark
-        self.root = root
         self.totals = totals
         self.n = n
         self.table = BatchKeyedTable(spark, root)
 
     def write(self, lines, raw, batch_id):
         # The totals sink of the same batch has written its version but not yet committed it.
-        current = self._with_batch(batch_id)
+        current = self.totals.read(with_pending=True)
         if current is None:
             return
         top = top_by_revenue(current.select(*PRODUCT_KEYS, "revenue", "units"), self.n)
         self.table.write(top.select("position", *PRODUCT_KEYS, "revenue", "units"), batch_id)
 
-    def _with_batch(self, batch_id: int) -> DataFrame | None:
-        # Versions of this batch plus the newest committed version of every other partition.
-        t = self.totals
-        done = set(t.commits.committed()) | {batch_id}
-        paths = []
-        for pdir in list_dir(self.spark, t.data):
-            versions = [v.split("=", 1)[1] for v in list_dir(self.spark, os.path.join(t.data, pdir))]
-            ok = [v for v in versions if v.startswith("b") and int(v[1:]) in done and int(v[1:]) <= batch_id]
-            if ok:
-                paths.append(os.path.join(t.data, pdir, f"v={max(ok)}"))
-        return t._read_paths(paths)
-
     def commit(self, batch_id):
         self.table.commit(batch_id)
 
     def read_latest(self) -> DataFrame | None:
-        done = self.table.commits.committed()
-        if not done:
-            return None
-        last = batch_name(max(done))
-        return self.spark.read.parquet(os.path.join(self.root, "data", f"batch={last}"))
+        done = self.table.committed_batches()
+        return None if not done else self.table.read(only=done[-1])
 
 
 class TopProductsStream(StreamJob):

@@ -1,9 +1,11 @@
-"""File-backed tables that micro-batches update idempotently.
-
-``BatchKeyedTable`` appends each batch's rows under a ``batch=<id>`` partition;
-a retried batch replaces its own partition. ``SnapshotTable`` keeps summed
-measures per key, rewriting only the partitions a batch touches as a new
-version; readers see, per partition, the newest version whose batch committed.
+"""File-backed tables that micro-batches update without replacing anything.
+
+Each micro-batch writes into folders named after the batch and a random attempt
+id, and commits by creating a marker once all its writes are complete.
+``BatchKeyedTable`` holds rows appended per batch; ``SnapshotTable`` holds summed
+measures per key, where a batch writes a new version of only the partitions it
+touches. Readers use committed attempts only, so a batch that failed and ran
+again is read once, from its committed attempt.
 """
 
 from __future__ import annotations
@@ -15,26 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.sources.sinks import write_table
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    return Path(path).getFileSystem(conf), Path
+from tillsight.sources.versions import Versions, list_names, sequence_of
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
-    fs, Path = _fs(spark, path)
-    p = Path(path)
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p))
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    fs, Path = _fs(spark, path)
-    fs.create(Path(path), True).close()
+    return [n for n in list_names(spark, path) if not n.startswith((".", "_"))]
 
 
 def batch_name(batch_id: int) -> str:
@@ -43,28 +30,41 @@ def batch_name(batch_id: int) -> str:
 
 
 def batch_number(name: str) -> int | None:
-    return int(name[1:]) if name.startswith("b") and name[1:].isdigit() else None
+    seq = sequence_of(name)
+    return int(seq[1:]) if seq.startswith("b") and seq[1:].isdigit() else None
 
 
-class CommitLog:
-    """Markers of committed batches: a batch's outputs count once its marker exists."""
+class _BatchVersions:
+    """Committed attempt per batch, and the attempt this process is writing."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = os.path.join(root, "_commits")
+        self.versions = Versions(spark, root)
+        self.pending: dict[int, str] = {}
 
-    def committed(self) -> list[int]:
-        return [b for b in (batch_number(n) for n in list_dir(self.spark, self.root)) if b is not None]
+    def attempt(self, batch_id: int) -> str:
+        if batch_id not in self.pending:
+            self.pending[batch_id] = self.versions.name(batch_name(batch_id))
+        return self.pending[batch_id]
 
     def commit(self, batch_id: int) -> None:
-        touch(self.spark, os.path.join(self.root, batch_name(batch_id)))
+        if batch_id in self.pending:
+            self.versions.commit(self.pending.pop(batch_id))
+
+    def committed(self) -> dict[int, str]:
+        """Batch number -> its committed attempt (the first one, should a batch have committed twice)."""
+        out: dict[int, str] = {}
+        for name in self.versions.committed():
+            b = batch_number(name)
+            if b is not None and b not in out:
+                out[b] = name
+        return out
 
 
 class BatchKeyedTable:
-    """Rows appended per micro-batch under ``data/batch=<id>/``, optionally partitioned further.
+    """Rows appended per micro-batch under ``data/batch=<attempt>/``, optionally partitioned further.
 
     A micro-batch is small by construction, so each of its partitions is written
-    as one file; readers list only the folders of committed batches.
+    as one file; readers list only the folders of committed attempts.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
@@ -72,23 +72,26 @@ class BatchKeyedTable:
         self.root = root
         self.data = os.path.join(root, "data")
         self.partition_by = list(partition_by)
-        self.commits = CommitLog(spark, root)
+        self.batches = _BatchVersions(spark, root)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        out = rows.withColumn("batch", F.lit(batch_name(batch_id)))
+        out = rows.withColumn("batch", F.lit(self.batches.attempt(batch_id)))
         out = out.repartition(*self.partition_by) if self.partition_by else out.coalesce(1)
-        write_table(out, self.data, partition_by=("batch", *self.partition_by), mode="overwrite",
-                    dynamic_overwrite=True)
+        write_table(out, self.data, partition_by=("batch", *self.partition_by), mode="append")
 
     def commit(self, batch_id: int) -> None:
-        self.commits.commit(batch_id)
+        self.batches.commit(batch_id)
+
+    def committed_batches(self) -> list[int]:
+        return sorted(self.batches.committed())
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """Rows of committed batches (only those before ``before`` when given), without the batch column."""
-        done = [b for b in self.commits.committed() if before is None or b < before]
+    def read(self, before: int | None = None, only: int | None = None) -> DataFrame | None:
+        """Rows of committed batches (before ``before``, or just batch ``only``), without the batch column."""
+        done = self.batches.committed()
         present = set(list_dir(self.spark, self.data))
-        paths = [os.path.join(self.data, f"batch={batch_name(b)}") for b in done
-                 if f"batch={batch_name(b)}" in present]
+        picked = [n for b, n in sorted(done.items())
+                  if (before is None or b < before) and (only is None or b == only)]
+        paths = [os.path.join(self.data, f"batch={n}") for n in picked if f"batch={n}" in present]
         if not paths:
             return None
         return self.spark.read.option("basePath", self.data).parquet(*paths).drop("batch")
@@ -97,10 +100,10 @@ class BatchKeyedTable:
 class SnapshotTable:
     """Summed measures per key, upserted batch by batch.
 
-    Rows live under ``data/<part>=<value>/v=<batch>/``. An upsert reads the
+    Rows live under ``data/<part>=<value>/v=<attempt>/``. An upsert reads the
     current rows of the partitions the batch touches, adds the batch's delta and
-    writes those partitions as version ``batch``; untouched partitions are not
-    read or written. A version counts once the batch's commit marker exists.
+    writes those partitions as a new version; untouched partitions are neither
+    read nor written. A version counts once its batch has committed.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], measures: Sequence[str],
@@ -110,22 +113,27 @@ class SnapshotTable:
         self.keys = list(keys)
         self.measures = list(measures)
         self.part = part
-        self.commits = CommitLog(spark, root)
+        self.batches = _BatchVersions(spark, root)
         self.data = os.path.join(root, "data")
 
-    def _current_paths(self, parts: list[str] | None, before: int | None) -> list[str]:
-        done = set(self.commits.committed())
+    def _paths(self, parts: list[str] | None, before: int | None, include: dict[int, str] | None = None
+               ) -> list[str]:
+        usable = dict(self.batches.committed())
+        if include:
+            usable.update(include)
+        names = {n: b for b, n in usable.items() if before is None or b < before}
         paths = []
         for pdir in list_dir(self.spark, self.data):
             if not pdir.startswith(f"{self.part}="):
                 continue
             if parts is not None and pdir.split("=", 1)[1] not in parts:
                 continue
-            versions = [batch_number(v.split("=", 1)[1]) for v in list_dir(self.spark, os.path.join(self.data, pdir))
+            versions = [v.split("=", 1)[1] for v in list_dir(self.spark, os.path.join(self.data, pdir))
                         if v.startswith("v=")]
-            versions = [v for v in versions if v is not None and v in done and (before is None or v < before)]
+            versions = [v for v in versions if v in names]
             if versions:
-                paths.append(os.path.join(self.data, pdir, f"v={batch_name(max(versions))}"))
+                best = max(versions, key=lambda v: names[v])
+                paths.append(os.path.join(self.data, pdir, f"v={best}"))
         return paths
 
     def _read_paths(self, paths: list[str]) -> DataFrame | None:
@@ -134,23 +142,24 @@ class SnapshotTable:
         df = self.spark.read.option("basePath", self.data).parquet(*paths)
         return df.drop("v").withColumn(self.part, F.col(self.part).cast("string"))
 
-    def read(self) -> DataFrame | None:
-        """The table as of the last committed batch."""
-        return self._read_paths(self._current_paths(None, None))
+    def read(self, with_pending: bool = False) -> DataFrame | None:
+        """The table as of the last committed batch (plus this process's uncommitted batch, if asked)."""
+        include = {b: n for b, n in self.batches.pending.items()} if with_pending else None
+        return self._read_paths(self._paths(None, None, include))
 
     def upsert(self, delta: DataFrame, batch_id: int) -> None:
-        """Add ``delta`` (keys, partition column, measures) as version ``batch_id``; commit separately."""
-        touched = [str(r[0]) for r in delta.select(F.col(self.part).cast("string")).distinct().collect()]
+        """Add ``delta`` (keys, partition column, measures) as this batch's version; commit separately."""
+        delta = delta.withColumn(self.part, F.col(self.part).cast("string"))
+        touched = [str(r[0]) for r in delta.select(self.part).distinct().collect()]
         if not touched:
             return
-        old = self._read_paths(self._current_paths(touched, batch_id))
+        old = self._read_paths(self._paths(touched, batch_id))
         cols = [*self.keys, self.part, *self.measures]
-        delta = delta.withColumn(self.part, F.col(self.part).cast("string"))
         both = delta.select(*cols) if old is None else old.select(*cols).unionByName(delta.select(*cols))
         merged = both.groupBy(*self.keys, self.part).agg(
             *[F.sum(m).cast(delta.schema[m].dataType).alias(m) for m in self.measures])
-        out = merged.withColumn("v", F.lit(batch_name(batch_id))).repartition(self.part)
-        write_table(out, self.data, partition_by=(self.part, "v"), mode="overwrite", dynamic_overwrite=True)
+        out = merged.withColumn("v", F.lit(self.batches.attempt(batch_id))).repartition(self.part)
+        write_table(out, self.data, partition_by=(self.part, "v"), mode="append")
 
     def commit(self, batch_id: int) -> None:
-        self.commits.commit(batch_id)
+        self.batches.commit(batch_id)
