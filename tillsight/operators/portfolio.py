@@ -7,27 +7,24 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions import money_sum, money_zero
-
 from tillsight.constants import ABC_A_SHARE, ABC_B_SHARE, PARETO_SHARE, SEGMENTS, TOP_FRACTION
-from tillsight.functions import safe_ratio
+from tillsight.functions import money_zero, safe_ratio
 from tillsight.operators.breakdowns import product_medians_of
 from tillsight.operators.ordering import exact_median, ordered_stats
 from tillsight.operators.products import KEYS, REVENUE_ORDER, attach_labels
 from tillsight.sources.checkpoints import materialize
 
 
-
 def product_medians(products: DataFrame) -> DataFrame:
     """Exact medians of product units and revenue; even counts average the middle two; 0 with no rows."""
     return product_medians_of(products)
 
 
-def _dec(x: float) -> Column:
+def decimal_literal(x: float) -> Column:
     return F.lit(Decimal(str(x)))
 
 
-def _segment(high_units: Column, high_revenue: Column) -> Column:
+def segment_label(high_units: Column, high_revenue: Column) -> Column:
     hero, premium, long_tail, under = SEGMENTS
     return (
         F.when(high_units & high_revenue, F.lit(hero))
@@ -45,14 +42,14 @@ def segment_products(products: DataFrame) -> DataFrame:
     # Each median frame has at most one row: a proven bound for the broadcast.
     out = products.crossJoin(F.broadcast(mu)).crossJoin(F.broadcast(mr))
     return out.select(*KEYS, "units", "revenue",
-                      _segment(F.col("units") >= F.col("_mu"), F.col("revenue") >= F.col("_mr")).alias("segment"))
+                      segment_label(F.col("units") >= F.col("_mu"), F.col("revenue") >= F.col("_mr")).alias("segment"))
 
 
 def abc_class_column(cum: Column, total: Column, a: float = ABC_A_SHARE, b: float = ABC_B_SHARE) -> Column:
     """A, B or C from the inclusive running revenue, compared exactly in decimals."""
     return (
-        F.when((total == 0) | (cum <= total * _dec(a)), F.lit("A"))
-        .when(cum <= total * _dec(b), F.lit("B"))
+        F.when((total == 0) | (cum <= total * decimal_literal(a)), F.lit("A"))
+        .when(cum <= total * decimal_literal(b), F.lit("B"))
         .otherwise(F.lit("C"))
     )
 
@@ -79,7 +76,7 @@ def pareto_curve(products: DataFrame) -> DataFrame:
 
 def _reach(ranked: DataFrame, share: float, group: list[str]) -> DataFrame:
     """needed = 1 + rows whose running revenue <= share x total, capped at the row count."""
-    hit = F.col("_cum") <= F.col("_total") * _dec(share)
+    hit = F.col("_cum") <= F.col("_total") * decimal_literal(share)
     agg = (ranked.groupBy(*group) if group else ranked.groupBy()).agg(
         F.count(F.lit(1)).alias("products"),
         F.count_if(hit).alias("_hits"),
@@ -98,7 +95,7 @@ def products_to_reach_share(products: DataFrame, share: float = PARETO_SHARE) ->
 
 def top_k_column(products: Column, fraction: float) -> Column:
     """max(1, products x fraction rounded half-even), computed in decimals."""
-    k = F.bround(products.cast("decimal(20,0)") * _dec(fraction), 0)
+    k = F.bround(products.cast("decimal(20,0)") * decimal_literal(fraction), 0)
     return F.greatest(F.lit(1), k.cast("bigint")).cast("bigint")
 
 
@@ -158,7 +155,7 @@ def portfolio_summary(products: DataFrame, master: DataFrame,
     hero, premium, long_tail, under = SEGMENTS
     agg = labelled.agg(
         F.count(F.lit(1)).alias("products"),
-        F.count_if(F.col("_cum") <= F.col("_total") * _dec(share)).alias("_hits"),
+        F.count_if(F.col("_cum") <= F.col("_total") * decimal_literal(share)).alias("_hits"),
         F.coalesce(F.first("_total"), money_zero()).alias("_t"),
         F.coalesce(F.sum(F.when(F.col("position") <= k, F.col("revenue"))), money_zero()).alias("_top"),
         F.count_if(F.col("abc_class") == "A").alias("a_count"),

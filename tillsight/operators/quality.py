@@ -16,7 +16,6 @@ from tillsight.operators.products import KEYS, product_rollup
 from tillsight.sources.checkpoints import materialize
 
 
-
 def delay_seconds():
     """Whole seconds from sale to receipt, rounded down (wall-clock, no time zone involved)."""
     return F.timestamp_diff("SECOND", F.col("transaction_ts"), F.col("received_ts")).cast("bigint")

@@ -8,20 +8,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions import money_sum, money_zero
-
 from tillsight.constants import LINE_KEYS, PRODUCT_KEYS
-from tillsight.functions import line_revenue, safe_ratio
+from tillsight.functions import line_revenue, money_sum, safe_ratio
 from tillsight.operators.ingest import RAW_COLUMNS, is_valid, keep_first_copy
 from tillsight.operators.ordering import Order, exact_median, ordered_stats
-from tillsight.operators.portfolio import _segment, abc_class_column
+from tillsight.operators.portfolio import abc_class_column, segment_label
 from tillsight.operators.products import KEYS, REVENUE_ORDER
 from tillsight.sources.checkpoints import materialize
 from tillsight.sources.sinks import write_table
 from tillsight.sources.versions import Versions, publish, read_published, sequence_of
 
 
-
 def build_product_summary(lines: DataFrame) -> DataFrame:
     """The 14-column product master over all sale lines.
 
@@ -57,7 +54,7 @@ def build_product_summary(lines: DataFrame) -> DataFrame:
         abc_class_column(F.col("_cum"), F.col("_total")).alias("abc_class"),
         "revenue_rank",
         "volume_rank",
-        _segment(F.col("units") >= F.col("_mu"), F.col("revenue") >= F.col("_mr")).alias("segment"),
+        segment_label(F.col("units") >= F.col("_mu"), F.col("revenue") >= F.col("_mr")).alias("segment"),
     )
 
 

@@ -187,20 +187,31 @@ class FeedProcessor:
             fresh.unpersist()
 
 
-def start_feed(spark: SparkSession, feed_path: str, checkpoint_path: str, processor: FeedProcessor,
-               max_files_per_trigger: int = 16, available_now: bool = True,
-               processing_time: str = "1 minute") -> StreamingQuery:
-    """Start the file stream over ``feed_path`` (files are taken oldest first)."""
-    stream = (
+def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int = 16) -> DataFrame:
+    """The till feed folder as a stream of typed raw rows; files are taken oldest first."""
+    return (
         spark.readStream.schema(schemas.RECEIPT_LINES)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(feed_path)
     )
+
+
+def start_stream(stream: DataFrame, checkpoint_path: str, processor: FeedProcessor, available_now: bool = True,
+                 processing_time: str = "1 minute") -> StreamingQuery:
+    """Run ``processor`` on every micro-batch of ``stream`` (any source with the raw till columns)."""
     writer = stream.writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
+def start_feed(spark: SparkSession, feed_path: str, checkpoint_path: str, processor: FeedProcessor,
+               max_files_per_trigger: int = 16, available_now: bool = True,
+               processing_time: str = "1 minute") -> StreamingQuery:
+    """Start the file stream over ``feed_path``."""
+    return start_stream(feed_stream(spark, feed_path, max_files_per_trigger), checkpoint_path, processor,
+                        available_now, processing_time)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` stream to process everything present when it started."""
     query.awaitTermination()
@@ -232,10 +243,13 @@ class StreamJob:
         raise NotImplementedError
 
     def run(self, feed_path: str, max_files_per_trigger: int = 16, available_now: bool = True) -> StreamingQuery:
-        self._sinks = self.sinks()
-        processor = FeedProcessor(self.spark, self.path("state"), self._sinks, self.allowance)
-        q = start_feed(self.spark, feed_path, self.path("checkpoint"), processor, max_files_per_trigger,
-                       available_now)
+        """Run over a feed folder; with ``available_now`` wait until every file present has been processed."""
+        return self.run_on(feed_stream(self.spark, feed_path, max_files_per_trigger), available_now)
+
+    def run_on(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Run over any streaming DataFrame with the raw till columns (a message bus, a table, files)."""
+        processor = FeedProcessor(self.spark, self.path("state"), self.sinks(), self.allowance)
+        q = start_stream(stream, self.path("checkpoint"), processor, available_now)
         if available_now:
             run_until_caught_up(q)
         return q
