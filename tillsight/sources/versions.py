@@ -40,9 +40,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
+def create_marker(spark: SparkSession, path: str, content: bytes = b"") -> None:
     fs, Path = _fs(spark, path)
-    fs.create(Path(path), False).close()
+    out = fs.create(Path(path), False)
+    if content:
+        out.write(bytearray(content))
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> bytes:
+    fs, Path = _fs(spark, path)
+    stream = fs.open(Path(path))
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()
 
 
 class Versions:
@@ -56,8 +68,11 @@ class Versions:
     def name(self, sequence: str) -> str:
         return f"{sequence}.{new_attempt()}"
 
-    def commit(self, name: str) -> None:
-        create_marker(self.spark, os.path.join(self.marks, name))
+    def commit(self, name: str, content: bytes = b"") -> None:
+        create_marker(self.spark, os.path.join(self.marks, name), content)
+
+    def content(self, name: str) -> bytes:
+        return read_marker(self.spark, os.path.join(self.marks, name))
 
     def committed(self) -> list[str]:
         return [n for n in list_names(self.spark, self.marks) if not n.startswith(".") and "." in n]

@@ -57,13 +57,13 @@ class SeenLines:
 
     def fresh(self, valid: DataFrame, batch_id: int) -> DataFrame:
         first = keep_first_copy(valid)
-        seen = self.table.read(before=batch_id)
-        if seen is None:
-            return first
         months = [r[0] for r in first.select(_month()).distinct().collect()]
         if not months:
             return first
-        keys = seen.where(F.col("sale_month").cast("string").isin(months)).select(*LINE_KEYS)
+        seen = self.table.read(before=batch_id, lead_values=months)
+        if seen is None:
+            return first
+        keys = seen.select(*LINE_KEYS)
         return first.join(keys, list(LINE_KEYS), "left_anti")
 
     def record(self, fresh: DataFrame, batch_id: int) -> None:

@@ -4,12 +4,14 @@ Each micro-batch writes into folders named after the batch and a random attempt
 id, and commits by creating a marker once all its writes are complete.
 ``BatchKeyedTable`` holds rows appended per batch; ``SnapshotTable`` holds summed
 measures per key, where a batch writes a new version of only the partitions it
-touches. Readers use committed attempts only, so a batch that failed and ran
-again is read once, from its committed attempt.
+touches and records in its marker which version of each partition is current.
+Readers use committed attempts only, so a batch that failed and ran again is
+read once, from its committed attempt.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 
@@ -46,9 +48,9 @@ class _BatchVersions:
             self.pending[batch_id] = self.versions.name(batch_name(batch_id))
         return self.pending[batch_id]
 
-    def commit(self, batch_id: int) -> None:
+    def commit(self, batch_id: int, content: bytes = b"") -> None:
         if batch_id in self.pending:
-            self.versions.commit(self.pending.pop(batch_id))
+            self.versions.commit(self.pending.pop(batch_id), content)
 
     def committed(self) -> dict[int, str]:
         """Batch number -> its committed attempt (the first one, should a batch have committed twice)."""
@@ -61,10 +63,13 @@ class _BatchVersions:
 
 
 class BatchKeyedTable:
-    """Rows appended per micro-batch under ``data/batch=<attempt>/``, optionally partitioned further.
+    """Rows appended per micro-batch, laid out as ``data/<partition columns>/batch=<attempt>/``.
 
     A micro-batch is small by construction, so each of its partitions is written
-    as one file; readers list only the folders of committed attempts.
+    as one file. Because the batch is the last level, a reader that needs only
+    some values of the first partition column (say two sale months) lists only
+    those folders, so what it reads is bounded by how far back the data reaches,
+    not by how many batches have run.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
@@ -77,7 +82,7 @@ class BatchKeyedTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         out = rows.withColumn("batch", F.lit(self.batches.attempt(batch_id)))
         out = out.repartition(*self.partition_by) if self.partition_by else out.coalesce(1)
-        write_table(out, self.data, partition_by=("batch", *self.partition_by), mode="append")
+        write_table(out, self.data, partition_by=(*self.partition_by, "batch"), mode="append")
 
     def commit(self, batch_id: int) -> None:
         self.batches.commit(batch_id)
@@ -85,16 +90,27 @@ class BatchKeyedTable:
     def committed_batches(self) -> list[int]:
         return sorted(self.batches.committed())
 
-    def read(self, before: int | None = None, only: int | None = None) -> DataFrame | None:
-        """Rows of committed batches (before ``before``, or just batch ``only``), without the batch column."""
+    def read(self, before: int | None = None, only: int | None = None,
+             lead_values: Sequence[str] | None = None) -> DataFrame | None:
+        """Rows of committed batches (before ``before``, or just batch ``only``), without the batch column.
+
+        ``lead_values`` restricts the first partition column to those values.
+        """
         done = self.batches.committed()
-        present = set(list_dir(self.spark, self.data))
-        picked = [n for b, n in sorted(done.items())
-                  if (before is None or b < before) and (only is None or b == only)]
-        paths = [os.path.join(self.data, f"batch={n}") for n in picked if f"batch={n}" in present]
-        if not paths:
+        names = [n for b, n in sorted(done.items())
+                 if (before is None or b < before) and (only is None or b == only)]
+        if not names:
             return None
-        return self.spark.read.option("basePath", self.data).parquet(*paths).drop("batch")
+        if self.partition_by and lead_values is not None:
+            lead = self.partition_by[0]
+            present = set(list_dir(self.spark, self.data))
+            roots = [os.path.join(self.data, f"{lead}={v}") for v in lead_values if f"{lead}={v}" in present]
+        else:
+            roots = [self.data] if list_dir(self.spark, self.data) else []
+        if not roots:
+            return None
+        df = self.spark.read.option("basePath", self.data).parquet(*roots)
+        return df.where(F.col("batch").isin(names)).drop("batch")
 
 
 class SnapshotTable:
@@ -103,7 +119,9 @@ class SnapshotTable:
     Rows live under ``data/<part>=<value>/v=<attempt>/``. An upsert reads the
     current rows of the partitions the batch touches, adds the batch's delta and
     writes those partitions as a new version; untouched partitions are neither
-    read nor written. A version counts once its batch has committed.
+    read nor written. Each batch's commit marker carries the manifest of the
+    current version of every partition, so readers open one small file instead
+    of listing version folders.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], measures: Sequence[str],
@@ -115,51 +133,50 @@ class SnapshotTable:
         self.part = part
         self.batches = _BatchVersions(spark, root)
         self.data = os.path.join(root, "data")
+        self.pending_manifest: dict[int, dict[str, str]] = {}
+
+    def manifest(self, before: int | None = None) -> dict[str, str]:
+        """Partition value -> folder of its current version, as of the last committed batch before ``before``."""
+        done = {b: n for b, n in self.batches.committed().items() if before is None or b < before}
+        if not done:
+            return {}
+        return json.loads(self.batches.versions.content(done[max(done)]).decode("utf-8"))
 
-    def _paths(self, parts: list[str] | None, before: int | None, include: dict[int, str] | None = None
-               ) -> list[str]:
-        usable = dict(self.batches.committed())
-        if include:
-            usable.update(include)
-        names = {n: b for b, n in usable.items() if before is None or b < before}
-        paths = []
-        for pdir in list_dir(self.spark, self.data):
-            if not pdir.startswith(f"{self.part}="):
-                continue
-            if parts is not None and pdir.split("=", 1)[1] not in parts:
-                continue
-            versions = [v.split("=", 1)[1] for v in list_dir(self.spark, os.path.join(self.data, pdir))
-                        if v.startswith("v=")]
-            versions = [v for v in versions if v in names]
-            if versions:
-                best = max(versions, key=lambda v: names[v])
-                paths.append(os.path.join(self.data, pdir, f"v={best}"))
-        return paths
-
-    def _read_paths(self, paths: list[str]) -> DataFrame | None:
+    def _read(self, manifest: dict[str, str], parts: Sequence[str] | None = None) -> DataFrame | None:
+        paths = [os.path.join(self.data, rel) for p, rel in sorted(manifest.items()) if parts is None or p in parts]
         if not paths:
             return None
         df = self.spark.read.option("basePath", self.data).parquet(*paths)
         return df.drop("v").withColumn(self.part, F.col(self.part).cast("string"))
 
     def read(self, with_pending: bool = False) -> DataFrame | None:
-        """The table as of the last committed batch (plus this process's uncommitted batch, if asked)."""
-        include = {b: n for b, n in self.batches.pending.items()} if with_pending else None
-        return self._read_paths(self._paths(None, None, include))
+        """The table as of the last committed batch (or as this process's uncommitted batch left it)."""
+        if with_pending and self.pending_manifest:
+            return self._read(self.pending_manifest[max(self.pending_manifest)])
+        return self._read(self.manifest())
 
     def upsert(self, delta: DataFrame, batch_id: int) -> None:
         """Add ``delta`` (keys, partition column, measures) as this batch's version; commit separately."""
         delta = delta.withColumn(self.part, F.col(self.part).cast("string"))
         touched = [str(r[0]) for r in delta.select(self.part).distinct().collect()]
-        if not touched:
-            return
-        old = self._read_paths(self._paths(touched, batch_id))
-        cols = [*self.keys, self.part, *self.measures]
-        both = delta.select(*cols) if old is None else old.select(*cols).unionByName(delta.select(*cols))
-        merged = both.groupBy(*self.keys, self.part).agg(
-            *[F.sum(m).cast(delta.schema[m].dataType).alias(m) for m in self.measures])
-        out = merged.withColumn("v", F.lit(self.batches.attempt(batch_id))).repartition(self.part)
-        write_table(out, self.data, partition_by=(self.part, "v"), mode="append")
+        current = self.manifest(before=batch_id)
+        if touched:
+            old = self._read(current, touched)
+            cols = [*self.keys, self.part, *self.measures]
+            both = delta.select(*cols) if old is None else old.select(*cols).unionByName(delta.select(*cols))
+            merged = both.groupBy(*self.keys, self.part).agg(
+                *[F.sum(m).cast(delta.schema[m].dataType).alias(m) for m in self.measures])
+            version = self.batches.attempt(batch_id)
+            out = merged.withColumn("v", F.lit(version)).repartition(self.part)
+            write_table(out, self.data, partition_by=(self.part, "v"), mode="append")
+            current = {**current, **{p: f"{self.part}={p}/v={version}" for p in touched}}
+        else:
+            self.batches.attempt(batch_id)
+        self.pending_manifest[batch_id] = current
 
     def commit(self, batch_id: int) -> None:
-        self.batches.commit(batch_id)
+        manifest = self.pending_manifest.pop(batch_id, None)
+        if manifest is None:
+            manifest = self.manifest(before=batch_id)
+            self.batches.attempt(batch_id)
+        self.batches.commit(batch_id, json.dumps(manifest, sort_keys=True).encode("utf-8"))
