@@ -8,11 +8,13 @@ copy to arrive, with a cleaned store name and derived revenue, hour and slot.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight import schemas
-from tillsight.constants import LINE_KEYS
+from tillsight.constants import LINE_KEYS, STORE_ALIASES
 from tillsight.functions import clean_store_name, line_revenue, time_slot
 from tillsight.sources.versions import publish, read_published
 
@@ -43,6 +45,12 @@ def keep_first_copy(df: DataFrame, keys: tuple[str, ...] = LINE_KEYS) -> DataFra
     return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
+def normalize_store(df: DataFrame, col: str = "store_location",
+                    aliases: Mapping[str, str] = STORE_ALIASES) -> DataFrame:
+    """``df`` with the store-name column cleaned (edge white space, aliased spellings)."""
+    return df.withColumn(col, clean_store_name(col, aliases))
+
+
 def dedupe_receipt_lines(raw: DataFrame) -> DataFrame:
     """Every distinct (transaction_id, line_no) once, whatever its nulls; raw columns unchanged."""
     return keep_first_copy(raw.select(*RAW_COLUMNS))

@@ -34,6 +34,18 @@ def product_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
+def avg_price(products: DataFrame) -> DataFrame:
+    """Adds avg_price = revenue / units (weighted by quantity), null when units is 0."""
+    return products.withColumn(
+        "avg_price",
+        F.when(F.col("units") != 0, F.col("revenue").cast("double") / F.col("units").cast("double")))
+
+
+def rank_delta(ranked: DataFrame) -> DataFrame:
+    """Adds rank_delta = volume_rank - revenue_rank: positive when a product ranks better on revenue."""
+    return ranked.withColumn("rank_delta", (F.col("volume_rank") - F.col("revenue_rank")).cast("bigint"))
+
+
 def master_labels(master: DataFrame) -> DataFrame:
     """The stored review labels by product id."""
     return master.select("product_id", "abc_class", "segment")
@@ -100,22 +112,21 @@ def product_performance(lines: DataFrame, master: DataFrame) -> DataFrame:
     position, running share, dense volume rank and the gap between the ranks.
     """
     rolled = product_rollup(lines)
-    ranked = with_volume_rank(with_revenue_order(rolled))
+    ranked = rank_delta(with_volume_rank(with_revenue_order(avg_price(rolled))))
     labelled = attach_labels(ranked, master)
     return labelled.select(
         *KEYS,
         "revenue",
         "units",
         "transactions",
-        F.when(F.col("units") != 0, F.col("revenue").cast("double") / F.col("units").cast("double"))
-        .alias("avg_price"),
+        "avg_price",
         "abc_class",
         "segment",
         safe_ratio("revenue", "total_revenue").alias("revenue_pct"),
         "revenue_rank",
         safe_ratio("cum_revenue", "total_revenue").alias("cum_revenue_pct"),
         "volume_rank",
-        (F.col("volume_rank") - F.col("revenue_rank")).cast("bigint").alias("rank_delta"),
+        "rank_delta",
         "position",
     )
 

@@ -73,6 +73,16 @@ def selection_has_rows(lines: DataFrame, selection: Selection = ALL) -> DataFram
     return probe.agg((F.count(F.lit(1)) > 0).alias("has_rows"))
 
 
+def has_rows(lines: DataFrame, selection: Selection = ALL) -> bool:
+    """Whether the selection holds any sale line (stops at the first one found)."""
+    return not filter_sales(lines, selection).isEmpty()
+
+
+def dimension_values(lines: DataFrame, dim: str) -> DataFrame:
+    """Sorted distinct non-null values of ``dim`` over all lines, with their position."""
+    return _ordinal_values(lines, dim, dim)
+
+
 def _ordinal_values(df: DataFrame, col: str, name: str) -> DataFrame:
     values = df.where(F.col(col).isNotNull()).select(F.col(col).alias(name)).distinct()
     # Store names grow with the number of stores, so the sorted position comes

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight import schemas
+from tillsight.functions import clean_store_name
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -56,6 +57,17 @@ def read_store_master_raw(spark: SparkSession, path: str, fmt: str = "parquet")
     return read_table(spark, path, schemas.STORE_MASTER, fmt)
 
 
+def read_product_master(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The product master, typed; product rows join it by product_id."""
+    return read_product_master_raw(spark, path, fmt)
+
+
+def read_store_master(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The store master, typed, with store names cleaned like the till lines."""
+    raw = read_store_master_raw(spark, path, fmt)
+    return raw.withColumn("store_location", clean_store_name("store_location"))
+
+
 @dataclass(frozen=True)
 class TableSet:
     """The three input tables of one data folder, as ``<folder>/<name>.parquet``."""
