@@ -104,3 +104,18 @@ def test_csv_round_trip(spark, tmp_path):
     export_csv(df, path, single_file=True)
     back = read_table(spark, path, df.schema, fmt="csv")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_streams_over_an_empty_feed_give_empty_results(spark, raw, tmp_path):
+    feed = str(tmp_path / "feed")
+    _write_chunk(raw.limit(0), feed, 1_600_000_000)
+    for cls in (S.IngestStream, S.LateLinesStream, S.StoreHourlyRevenueStream, S.DailyStoreSlotRevenueStream,
+                S.ProductRollupStream, S.TopProductsStream):
+        job = cls(spark, str(tmp_path / cls.__name__))
+        job.run(feed)
+        assert job.result().count() == 0
+    kpis = S.SalesKpiStream(spark, str(tmp_path / "kpis"))
+    kpis.run(feed)
+    row = kpis.result().first()
+    assert (row["total_revenue"], row["products"], row["lines"], row["units"], row["avg_order_value"]) == (
+        0, 0, 0, 0, 0.0)

@@ -221,6 +221,14 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 # -- the jobs ------------------------------------------------------------------------------
 
+def _or_empty(spark: SparkSession, df: DataFrame | None, ddl: str) -> DataFrame:
+    """``df``, or an empty table of the given schema when nothing has been committed yet."""
+    return df if df is not None else spark.createDataFrame([], ddl)
+
+
+AMOUNT = "decimal(38,2)"
+
+
 def _bucket(col: str, buckets: int = 16):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("string")
 
@@ -264,7 +272,7 @@ class IngestStream(StreamJob):
         return [self.clean, self.quarantine]
 
     def result(self):
-        return CleanLinesSink(self.spark, self.path("clean")).read()
+        return _or_empty(self.spark, CleanLinesSink(self.spark, self.path("clean")).read(), schemas.SALE_LINES)
 
     def quarantined(self):
         return QuarantineSink(self.spark, self.path("quarantine")).read()
@@ -275,7 +283,9 @@ class LateLinesStream(StreamJob):
         return [LateLinesSink(self.spark, self.path("late"))]
 
     def result(self):
-        return LateLinesSink(self.spark, self.path("late")).read()
+        return _or_empty(self.spark, LateLinesSink(self.spark, self.path("late")).read(),
+                         f"transaction_id bigint, line_no int, store_id bigint, transaction_ts timestamp_ntz, "
+                         f"received_ts timestamp_ntz, delay_seconds bigint, revenue {AMOUNT}")
 
 
 def _hourly_delta(lines: DataFrame) -> DataFrame:
@@ -296,7 +306,8 @@ class StoreHourlyRevenueStream(StreamJob):
     def result(self):
         t = SnapshotTable(self.spark, self.path("hourly"), ["store_id", "window_start"], ["revenue", "lines"],
                           "sale_month").read()
-        return t.select("store_id", "window_start", "revenue", "lines")
+        empty = f"store_id bigint, window_start timestamp_ntz, revenue {AMOUNT}, lines bigint"
+        return _or_empty(self.spark, t, empty).select("store_id", "window_start", "revenue", "lines")
 
 
 def _slot_delta(lines: DataFrame) -> DataFrame:
@@ -314,7 +325,8 @@ class DailyStoreSlotRevenueStream(StreamJob):
     def result(self):
         t = SnapshotTable(self.spark, self.path("daily_slot"), ["store_id", "sale_date", "time_slot"],
                           ["revenue", "lines"], "sale_month").read()
-        return t.select("store_id", "sale_date", "time_slot", "revenue", "lines")
+        empty = f"store_id bigint, sale_date date, time_slot string, revenue {AMOUNT}, lines bigint"
+        return _or_empty(self.spark, t, empty).select("store_id", "sale_date", "time_slot", "revenue", "lines")
 
 
 def _product_delta(lines: DataFrame) -> DataFrame:
@@ -340,7 +352,9 @@ class ProductRollupStream(StreamJob):
                            _product_delta)]
 
     def result(self):
-        return self._table().read().select(*PRODUCT_KEYS, *self.measures)
+        empty = (f"product_id bigint, product_detail string, product_category string, product_type string, "
+                 f"revenue {AMOUNT}, units bigint, transactions bigint")
+        return _or_empty(self.spark, self._table().read(), empty).select(*PRODUCT_KEYS, *self.measures)
 
 
 class TopProductsSink(Sink):
@@ -384,7 +398,10 @@ class TopProductsStream(StreamJob):
     def result(self):
         totals = SnapshotTable(self.spark, self.path("products"), list(PRODUCT_KEYS), ProductRollupStream.measures,
                                "bucket")
-        return TopProductsSink(self.spark, self.path("top"), totals, self.n).read_latest()
+        empty = (f"position bigint, product_id bigint, product_detail string, product_category string, "
+                 f"product_type string, revenue {AMOUNT}, units bigint")
+        return _or_empty(self.spark, TopProductsSink(self.spark, self.path("top"), totals, self.n).read_latest(),
+                         empty)
 
 
 def _kpi_delta(lines: DataFrame) -> DataFrame:
@@ -412,6 +429,11 @@ class SalesKpiStream(StreamJob):
     def result(self):
         kpi = SnapshotTable(self.spark, self.path("kpi"), ["k"], ["total_revenue", "lines", "units"], "part").read()
         ids = SnapshotTable(self.spark, self.path("product_ids"), ["product_id"], ["lines"], "bucket").read()
+        kpi = _or_empty(self.spark, kpi, f"k string, part string, total_revenue {AMOUNT}, lines bigint, units bigint")
+        if kpi.isEmpty():
+            kpi = self.spark.createDataFrame([("all", "all", 0, 0, 0)], "k string, part string, total_revenue int, "
+                                             "lines bigint, units bigint")
+        ids = _or_empty(self.spark, ids, "product_id bigint, bucket string, lines bigint")
         products = ids.agg(F.count(F.lit(1)).alias("products"))
         return kpi.crossJoin(products).select(
             F.col("total_revenue").cast("decimal(38,2)").alias("total_revenue"), "products",
