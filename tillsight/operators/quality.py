@@ -16,15 +16,39 @@ from tillsight.operators.products import KEYS, product_rollup
 from tillsight.sources.checkpoints import materialize
 
 
+def wall_clock_seconds(start: str, end: str):
+    """Whole seconds from ``start`` to ``end`` (TIMESTAMP_NTZ), rounded down.
+
+    The difference of two wall-clock timestamps is a day-time interval, taken
+    apart field by field, so the session time zone (and its daylight-saving
+    gaps) never enters.
+    """
+    d = F.col(end) - F.col(start)
+    secs = (F.extract(F.lit("DAY"), d) * 86400 + F.extract(F.lit("HOUR"), d) * 3600
+            + F.extract(F.lit("MINUTE"), d) * 60 + F.extract(F.lit("SECOND"), d))
+    return F.floor(secs).cast("bigint")
+
+
 def delay_seconds():
-    """Whole seconds from sale to receipt, rounded down (wall-clock, no time zone involved)."""
-    return F.timestamp_diff("SECOND", F.col("transaction_ts"), F.col("received_ts")).cast("bigint")
+    """Whole seconds from sale to receipt, rounded down."""
+    return wall_clock_seconds("transaction_ts", "received_ts")
+
+
+def ntz_literal(value: dt.date | dt.datetime | str):
+    """A TIMESTAMP_NTZ literal, independent of the session time zone."""
+    if isinstance(value, dt.datetime):
+        text = value.strftime("%Y-%m-%d %H:%M:%S")
+    elif isinstance(value, dt.date):
+        text = value.strftime("%Y-%m-%d 00:00:00")
+    else:
+        text = value
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def half_year_rank_change(lines: DataFrame, split: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
     """Dense revenue rank of each product id in the halves before and from ``split``, and its move."""
     keyed = lines.where(F.col("product_id").isNotNull()).withColumn(
-        "_half", F.when(F.col("transaction_ts") < F.lit(dt.datetime.combine(split, dt.time())), F.lit(1))
+        "_half", F.when(F.col("transaction_ts") < ntz_literal(split), F.lit(1))
         .otherwise(F.lit(2)))
     per = keyed.groupBy("_half", "product_id").agg(
         money_sum("revenue").alias("revenue"))

@@ -288,10 +288,16 @@ class LateLinesStream(StreamJob):
                          f"received_ts timestamp_ntz, delay_seconds bigint, revenue {AMOUNT}")
 
 
+def hour_start(col: str):
+    """The wall-clock hour a TIMESTAMP_NTZ falls in, built from its fields (no time zone involved)."""
+    t = F.col(col)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def _hourly_delta(lines: DataFrame) -> DataFrame:
     return lines.groupBy(
         "store_id",
-        F.date_trunc("hour", F.col("transaction_ts")).cast("timestamp_ntz").alias("window_start"),
+        hour_start("transaction_ts").alias("window_start"),
         _month().alias("sale_month"),
     ).agg(money_sum().alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
