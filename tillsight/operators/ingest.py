@@ -102,15 +102,23 @@ def rejected_line_counts(raw: DataFrame) -> DataFrame:
 
     'duplicate_copy' counts copies beyond the first of a line; 'missing_ts' and
     'missing_price' count rows lacking a sale time, or only a price; 'accepted'
-    counts first copies with both present. One aggregation after one shuffle.
+    counts first copies with both present.
+
+    One aggregation per line key, combined map-side before its shuffle, so even
+    a line repeated a huge number of times costs one row per task; then one
+    global sum.
     """
-    w = Window.partitionBy(*LINE_KEYS).orderBy(*_first_arrival_order())
-    marked = raw.select(*RAW_COLUMNS).withColumn("_copy", F.row_number().over(w))
-    counts = marked.agg(
-        F.count_if(F.col("_copy") > 1).alias("duplicate_copy"),
-        F.count_if(F.col("transaction_ts").isNull()).alias("missing_ts"),
-        F.count_if(F.col("transaction_ts").isNotNull() & F.col("unit_price").isNull()).alias("missing_price"),
-        F.count_if((F.col("_copy") == 1) & is_valid()).alias("accepted"),
+    per_line = raw.groupBy(*LINE_KEYS).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("transaction_ts").isNull()).alias("_no_ts"),
+        F.count_if(F.col("transaction_ts").isNotNull() & F.col("unit_price").isNull()).alias("_no_price"),
+        F.min_by(is_valid(), F.col("received_ts")).alias("_first_valid"),
+    )
+    counts = per_line.agg(
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_copy"),
+        F.coalesce(F.sum("_no_ts"), F.lit(0)).alias("missing_ts"),
+        F.coalesce(F.sum("_no_price"), F.lit(0)).alias("missing_price"),
+        F.count_if(F.col("_first_valid")).alias("accepted"),
     )
     return counts.select(
         F.explode(

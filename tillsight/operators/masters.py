@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.constants import ABC_CLASSES, SEGMENTS
@@ -15,8 +15,11 @@ def product_master_checks(master: DataFrame) -> DataFrame:
     Checks: product_id present and unique; abc_class null or A/B/C; segment null
     or one of the four segments (exact, case-sensitive). Null labels are valid.
     """
-    w = Window.partitionBy("product_id")
-    counted = master.withColumn("_n", F.count(F.lit(1)).over(w))
+    # Repeated ids come from an aggregate joined back, not a window, so an id
+    # repeated on many rows is still counted by many tasks.
+    repeats = master.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    counted = master.join(repeats, "product_id", "left")
     checks = F.array(
         F.when(F.col("product_id").isNull(), F.lit("null_product_id")),
         F.when(F.col("product_id").isNotNull() & (F.col("_n") > 1), F.lit("duplicate_product_id")),
