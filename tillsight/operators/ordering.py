@@ -10,8 +10,8 @@ That is fine for a few thousand products and fatal for hundreds of millions.
    keys per group, so the cut array has a proven size bound.
 2. Buckets. Each row's bucket is the number of cut points at or before its key,
    so buckets are contiguous ranges of the total order. Cut points are taken on
-   the first two order columns; a hot value of the first column (say a third of
-   all rows at revenue 0) is still split by the second.
+   the whole order key, so a hot value of the first column (say a third of all
+   rows at revenue 0) is still split by the columns after it.
 3. Offsets. Per bucket: row count, measure sum, distinct count and the first and
    last value of the ranked column. A small window over buckets turns them into
    offsets; a dense rank that spans a bucket boundary is counted once.
@@ -107,7 +107,7 @@ def ordered_stats(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     sample_per_bucket: int = SAMPLE_PER_BUCKET,
-    cut_columns: int = 2,
+    cut_columns: int | None = None,
 ) -> DataFrame:
     """Add order statistics to ``df`` within each ``partition_by`` group.
 
@@ -124,7 +124,7 @@ def ordered_stats(
     if _largest_group(df, group) <= rows_per_bucket:
         # Every group fits one bucket: a plain window per group is the whole job.
         return _single_bucket(df, order, group, position, dense_rank, running_sum, total, count)
-    ncut = min(cut_columns, len(order.keys))
+    ncut = len(order.keys) if cut_columns is None else min(cut_columns, len(order.keys))
     key = order.ascending_key(ncut)
 
     # 1. Bucket count per group and a deterministic content-hash sample.
