@@ -82,3 +82,12 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "id long, revenue decimal(38,2)")
     got = ordered_stats(df, Order.of(("revenue", True), "id"), position="p", running_sum=("c", "revenue"))
     assert got.count() == 0
+
+
+@pytest.mark.parametrize("rows_per_bucket", [50, 10_000])
+def test_extra_dense_rank_in_the_same_pass(spark, table, rows_per_bucket):
+    got = ordered_stats(table, Order.of(("revenue", True), "id", "name"), partition_by=["g"], position="p",
+                        also_dense=[("vr", "units", True)], rows_per_bucket=rows_per_bucket, sample_per_bucket=8)
+    want = table.select("id", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("units").desc()))
+                        .cast("bigint").alias("vr"))
+    assert sorted(got.select("id", "vr").collect()) == sorted(want.collect())

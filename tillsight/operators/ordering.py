@@ -73,11 +73,14 @@ def _largest_group(df: DataFrame, group: list[str]) -> int:
 
 
 def _single_bucket(df: DataFrame, order: Order, group: list[str], position, dense_rank, running_sum,
-                   total, count) -> DataFrame:
+                   total, count, also_dense=()) -> DataFrame:
     """Order statistics with one window per group, for groups known to be small."""
     w = Window.partitionBy(*group).orderBy(*order.sort_columns())
     whole = Window.partitionBy(*group)
     out = df
+    for name, col, desc in also_dense:
+        wd = Window.partitionBy(*group).orderBy(F.col(col).desc() if desc else F.col(col).asc())
+        out = out.withColumn(name, F.dense_rank().over(wd).cast("bigint"))
     if position:
         out = out.withColumn(position, F.row_number().over(w).cast("bigint"))
     if dense_rank:
@@ -108,6 +111,7 @@ def ordered_stats(
     max_buckets: int = MAX_BUCKETS,
     sample_per_bucket: int = SAMPLE_PER_BUCKET,
     cut_columns: int | None = None,
+    also_dense: Sequence[tuple[str, str, bool]] = (),
 ) -> DataFrame:
     """Add order statistics to ``df`` within each ``partition_by`` group.
 
@@ -115,15 +119,30 @@ def ordered_stats(
     dense_rank: dense rank of the first order column (ties share a rank).
     running_sum: ``(name, measure)``: inclusive running sum of ``measure`` along the order.
     total / count: the group's sum of the measure and its number of rows.
+    also_dense: ``(name, column, descending)`` dense ranks of further columns, computed in
+    the same pass when the groups are small (and by their own ordering otherwise).
     """
     group = list(partition_by)
     # Cut points, buckets and offsets each read the input: compute it once.
     df = materialize(df)
-    lead_col, lead_desc = order.keys[0]
-    measure = running_sum[1] if running_sum else None
     if _largest_group(df, group) <= rows_per_bucket:
         # Every group fits one bucket: a plain window per group is the whole job.
-        return _single_bucket(df, order, group, position, dense_rank, running_sum, total, count)
+        return _single_bucket(df, order, group, position, dense_rank, running_sum, total, count, also_dense)
+    out = _bucketed(df, order, group, position, dense_rank, running_sum, total, count,
+                    rows_per_bucket, max_buckets, sample_per_bucket, cut_columns)
+    for name, col, desc in also_dense:
+        rest = [c for c, _ in order.keys if c != col]
+        out = ordered_stats(out, Order.of((col, desc), *rest), partition_by=group, dense_rank=name,
+                            rows_per_bucket=rows_per_bucket, max_buckets=max_buckets,
+                            sample_per_bucket=sample_per_bucket)
+    return out
+
+
+def _bucketed(df, order, group, position, dense_rank, running_sum, total, count, rows_per_bucket, max_buckets,
+              sample_per_bucket, cut_columns) -> DataFrame:
+    """The parallel path of ``ordered_stats``: cut points, buckets, offsets, local windows."""
+    lead_col, lead_desc = order.keys[0]
+    measure = running_sum[1] if running_sum else None
     ncut = len(order.keys) if cut_columns is None else min(cut_columns, len(order.keys))
     key = order.ascending_key(ncut)
 

@@ -59,8 +59,9 @@ def attach_labels(products: DataFrame, master: DataFrame) -> DataFrame:
     return products.join(master_labels(master), "product_id", "left")
 
 
-def with_revenue_order(products: DataFrame) -> DataFrame:
-    """Adds revenue_rank (dense), position, cum_revenue (inclusive) and total_revenue."""
+def with_revenue_order(products: DataFrame, with_volume: bool = False) -> DataFrame:
+    """Adds revenue_rank (dense), position, cum_revenue (inclusive) and total_revenue,
+    and volume_rank (dense rank of units) when ``with_volume``."""
     return ordered_stats(
         products,
         REVENUE_ORDER,
@@ -69,6 +70,7 @@ def with_revenue_order(products: DataFrame) -> DataFrame:
         running_sum=("cum_revenue", "revenue"),
         total="total_revenue",
         count="product_rows",
+        also_dense=[("volume_rank", "units", True)] if with_volume else (),
     )
 
 
@@ -112,7 +114,7 @@ def product_performance(lines: DataFrame, master: DataFrame) -> DataFrame:
     position, running share, dense volume rank and the gap between the ranks.
     """
     rolled = product_rollup(lines)
-    ranked = rank_delta(with_volume_rank(with_revenue_order(avg_price(rolled))))
+    ranked = rank_delta(with_revenue_order(avg_price(rolled), with_volume=True))
     labelled = attach_labels(ranked, master)
     return labelled.select(
         *KEYS,

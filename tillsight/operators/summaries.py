@@ -37,8 +37,8 @@ def build_product_summary(lines: DataFrame) -> DataFrame:
     )
     rows = materialize(rows)
     ranked = ordered_stats(rows, REVENUE_ORDER, dense_rank="revenue_rank",
-                           running_sum=("_cum", "revenue"), total="_total")
-    ranked = ordered_stats(ranked, Order.of(("units", True), *KEYS), dense_rank="volume_rank")
+                           running_sum=("_cum", "revenue"), total="_total",
+                           also_dense=[("volume_rank", "units", True)])
     mu = exact_median(rows, "units", KEYS, name="_mu", as_double=False)
     mr = exact_median(rows, "revenue", KEYS, name="_mr", as_double=False)
     out = ranked.crossJoin(F.broadcast(mu)).crossJoin(F.broadcast(mr))
