@@ -6,8 +6,10 @@ That is fine for a few thousand products and fatal for hundreds of millions.
 
 1. Cut points. A content-hash sample of the rows (deterministic, so every plan
    branch sees the same sample) is sorted per group, and every k-th sampled key
-   becomes a cut point. The sample is capped at ``max_buckets * sample_per_bucket``
-   keys per group, so the cut array has a proven size bound.
+   becomes a cut point. Each row is sampled with probability
+   ``buckets * sample_per_bucket / rows``, so a group's sample holds about
+   ``max_buckets * sample_per_bucket`` keys at most (a binomial count, tight at
+   these sizes) and the cut array never exceeds ``max_buckets - 1`` entries.
 2. Buckets. Each row's bucket is the number of cut points at or before its key,
    so buckets are contiguous ranges of the total order. Cut points are taken on
    the whole order key, so a hot value of the first column (say a third of all
@@ -19,7 +21,10 @@ That is fine for a few thousand products and fatal for hundreds of millions.
    number, dense rank and running sum; adding the offsets makes them global.
 
 The input is materialised once (see ``tillsight.sources.checkpoints``), since
-every step reads it; nothing is collected to the driver.
+every step reads it. One scalar, the row count of the largest group, is read
+back first: when every group fits one bucket, a plain window per group (a
+proven bound of ``rows_per_bucket`` rows per task) replaces steps 1-4. No rows
+are collected to the driver.
 """
 
 from __future__ import annotations
