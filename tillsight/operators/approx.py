@@ -83,10 +83,10 @@ def approx_heavy_hitter_products(lines: DataFrame, support: float = 0.01, counte
         "product_id", F.col("transaction_qty").cast("double").alias("w"))
     summaries = materialize(units.mapInPandas(_misra_gries(counters), "product_id long, w double"))
     merged = summaries.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.sum("w").alias("est"))
-    total = summaries.where(F.col("product_id").isNull()).agg(F.sum("w").alias("_u"))
-    return merged.crossJoin(F.broadcast(total)).where(
-        F.col("est") >= (F.lit(support) - F.lit(eps)) * F.col("_u")
-    ).select("product_id", (F.col("est") + F.lit(eps / 2) * F.col("_u")).alias("est_units"))
+    total = summaries.where(F.col("product_id").isNull()).agg(F.sum("w")).scalar()
+    return merged.where(
+        F.col("est") >= (F.lit(support) - F.lit(eps)) * total
+    ).select("product_id", (F.col("est") + F.lit(eps / 2) * total).alias("est_units"))
 
 
 def approx_line_revenue_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -130,17 +130,17 @@ def approx_products_to_reach_share(products: DataFrame, share: float = PARETO_SH
         F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_cum_before"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
     )
-    totals = products.agg(F.count(F.lit(1)).alias("products"), money_sum().alias("total_revenue"))
-    target = F.col("total_revenue") * F.lit(share)
-    j = walked.crossJoin(F.broadcast(totals))
+    totals = materialize(products.agg(F.count(F.lit(1)).alias("products"), money_sum().alias("total_revenue")))
+    target = totals.select("total_revenue").scalar() * F.lit(share)
+    j = walked
     # Rows of this bucket that fit under the target, assuming its rows are alike.
     mean = F.col("_s") / F.col("_n")
     remaining = target - F.col("_cum_before")
     fit = F.when(mean <= 0, F.col("_n")).otherwise(
         F.least(F.col("_n"), F.greatest(F.lit(0), F.floor(remaining / mean))))
     counted = j.withColumn("_fit", F.when(F.col("_cum_before") <= target, fit).otherwise(F.lit(0)))
-    est = counted.agg(F.sum("_fit").alias("_hits"))
-    out = totals.crossJoin(est)
+    hits = counted.agg(F.sum("_fit")).scalar()
+    out = totals.select("*", hits.alias("_hits"))
     needed = F.when(F.col("products") == 0, F.lit(0)).when(F.col("total_revenue") == 0, F.col("products")) \
         .otherwise(F.least(F.col("products"), F.coalesce(F.col("_hits"), F.lit(0)) + 1))
     return out.select("products", "total_revenue", needed.cast("bigint").alias("needed_est"))

@@ -42,9 +42,9 @@ def revenue_by_category(lines: DataFrame) -> DataFrame:
 def revenue_by_store(lines: DataFrame) -> DataFrame:
     """Revenue per cleaned store name with its share of the rows' total and its position."""
     by = materialize(revenue_by(lines, "store_location"))
-    total = by.agg(money_sum().alias("_total"))
-    ranked = _with_ordinal(by, "store_location").crossJoin(F.broadcast(total))
-    return ranked.select("store_location", "revenue", safe_ratio("revenue", "_total").alias("share"), "ordinal")
+    total = by.agg(money_sum()).scalar()
+    ranked = _with_ordinal(by, "store_location")
+    return ranked.select("store_location", "revenue", safe_ratio(F.col("revenue"), total).alias("share"), "ordinal")
 
 
 def revenue_by_hour(lines: DataFrame) -> DataFrame:
@@ -97,12 +97,12 @@ def _first_product(products: DataFrame, order: Order, measure: str, name: str) -
     """The first product row in ``order`` named by its detail, with the share of ``measure``."""
     first = products.orderBy(*order.sort_columns()).limit(1).select(
         F.col("product_detail").alias("leader"), F.col(measure).alias("_value"))
-    total = products.agg(F.sum(measure).alias("_total"), F.count(F.lit(1)).alias("_rows"))
-    return first.crossJoin(total).select(
+    total = products.agg(F.sum(measure)).scalar()
+    return first.select(
         F.lit(name).alias("breakdown"),
         "leader",
         F.col("_value").cast("double").alias("value"),
-        (F.lit(100.0) * safe_ratio("_value", "_total")).alias("pct"),
+        (F.lit(100.0) * safe_ratio(F.col("_value"), total)).alias("pct"),
     )
 
 
@@ -150,13 +150,10 @@ def product_medians_of(products: DataFrame) -> DataFrame:
 
 
 def _median_row(one: DataFrame, mu: DataFrame, mr: DataFrame) -> DataFrame:
-    # Each median frame has one row, or none for an empty input; a left join onto
-    # the one-row count keeps a row either way.
-    base = one.withColumn("_j", F.lit(1))
-    out = base.join(mu.withColumn("_j", F.lit(1)), "_j", "left").join(mr.withColumn("_j", F.lit(1)), "_j", "left")
-    return out.select(
-        F.coalesce(F.col("median_units"), F.lit(0.0)).alias("median_units"),
-        F.coalesce(F.col("median_revenue"), F.lit(0.0)).alias("median_revenue"),
+    # Each median frame has one row, or none for an empty input (a null scalar).
+    return one.select(
+        F.coalesce(mu.scalar(), F.lit(0.0)).alias("median_units"),
+        F.coalesce(mr.scalar(), F.lit(0.0)).alias("median_revenue"),
     )
 
 
@@ -228,17 +225,16 @@ def executive_summary(lines: DataFrame) -> DataFrame:
     hours = totals.part(["hour"]).where(F.col("hour").isNotNull()).agg(
         F.min_by(F.col("hour"), F.struct((-F.col("revenue")).alias("m"), F.col("hour"))).alias("peak_hour"))
     medians = product_medians_of(totals.products())
-    return (
-        overall.crossJoin(products)
-        .crossJoin(_top_label(cats, "product_category", "top_category"))
-        .crossJoin(_top_label(totals.part(["store_location"]), "store_location", "top_store"))
-        .crossJoin(hours)
-        .crossJoin(medians)
-        .select(
-            "total_revenue", "lines", "products",
-            "top_category", "top_category_revenue", "top_category_pct",
-            "top_store", "top_store_revenue", "top_store_pct",
-            F.col("peak_hour").cast("int").alias("peak_hour"),
-            "median_units", "median_revenue",
-        )
+    top_cat = _top_label(cats, "product_category", "top_category")
+    top_store = _top_label(totals.part(["store_location"]), "store_location", "top_store")
+    # Every part is a one-row aggregate; each column joins the row as a scalar subquery.
+    parts = [products, top_cat, top_store, hours, medians]
+    return overall.select(
+        "total_revenue", "lines", *[p.select(c).scalar().alias(c) for p in parts for c in p.columns]
+    ).select(
+        "total_revenue", "lines", "products",
+        "top_category", "top_category_revenue", "top_category_pct",
+        "top_store", "top_store_revenue", "top_store_pct",
+        F.col("peak_hour").cast("int").alias("peak_hour"),
+        "median_units", "median_revenue",
     )

@@ -105,6 +105,5 @@ def segment_classifier_quality(lines: DataFrame, master: DataFrame, seed: int =
     scored = _predicted_label(model, model.transform(train))
     acc = scored.agg(F.avg((F.col("predicted_segment") == F.col("stored_segment")).cast("double"))
                      .alias("accuracy"), F.count(F.lit(1)).alias("rows"))
-    freq = train.groupBy("stored_segment").count().agg(F.max("count").alias("_top"))
-    return acc.crossJoin(freq).select("rows", "accuracy",
-                                      (F.col("_top") / F.col("rows")).alias("majority_accuracy"))
+    top = train.groupBy("stored_segment").count().agg(F.max("count")).scalar()
+    return acc.select("rows", "accuracy", (top / F.col("rows")).alias("majority_accuracy"))

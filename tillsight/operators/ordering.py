@@ -65,9 +65,11 @@ class Order:
 
 
 def _group_join(left: DataFrame, right: DataFrame, group: Sequence[str], how: str = "inner") -> DataFrame:
+    """Attach the per-group columns of ``right``: an equi-join on the group, or, without
+    groups, each column of the one-row ``right`` as a scalar subquery."""
     if group:
         return left.join(right, list(group), how)
-    return left.crossJoin(F.broadcast(right))
+    return left.select("*", *[right.select(c).scalar().alias(c) for c in right.columns])
 
 
 def _largest_group(df: DataFrame, group: list[str]) -> int:
@@ -183,7 +185,7 @@ def _bucketed(df, order, group, position, dense_rank, running_sum, total, count,
     )
 
     # 2. Bucket of every row: how many cut points sort at or before its key.
-    with_cuts = _group_join(df, cuts, group, "left") if group else df.crossJoin(F.broadcast(cuts))
+    with_cuts = _group_join(df, cuts, group, "left")
     bucketed = with_cuts.withColumn(
         "_bk",
         F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= key)), F.lit(0)).cast("int"),

@@ -39,8 +39,8 @@ def segment_products(products: DataFrame) -> DataFrame:
     products = materialize(products)
     mu = exact_median(products, "units", KEYS, name="_mu", as_double=False)
     mr = exact_median(products, "revenue", KEYS, name="_mr", as_double=False)
-    # Each median frame has at most one row: a proven bound for the broadcast.
-    out = products.crossJoin(F.broadcast(mu)).crossJoin(F.broadcast(mr))
+    # Each median frame has at most one row; it joins as a scalar subquery.
+    out = products.select("*", mu.scalar().alias("_mu"), mr.scalar().alias("_mr"))
     return out.select(*KEYS, "units", "revenue",
                       segment_label(F.col("units") >= F.col("_mu"), F.col("revenue") >= F.col("_mr")).alias("segment"))
 
@@ -117,8 +117,10 @@ def popularity_vs_revenue(products: DataFrame, master: DataFrame) -> DataFrame:
     products = materialize(products)
     medians = product_medians_of(products)
     labelled = attach_labels(products, master)
-    return labelled.crossJoin(F.broadcast(medians)).select(
-        *KEYS, "units", "revenue", "segment", "median_units", "median_revenue")
+    return labelled.select(
+        *KEYS, "units", "revenue", "segment",
+        medians.select("median_units").scalar().alias("median_units"),
+        medians.select("median_revenue").scalar().alias("median_revenue"))
 
 
 def segment_counts(products: DataFrame, master: DataFrame) -> DataFrame:
@@ -168,7 +170,11 @@ def portfolio_summary(products: DataFrame, master: DataFrame,
     needed = F.when(F.col("products") == 0, F.lit(0)).when(F.col("_t") == 0, F.col("products")).otherwise(
         F.least(F.col("products"), F.col("_hits") + 1))
     medians = product_medians_of(products)
-    return agg.crossJoin(F.broadcast(medians)).select(
+    return agg.select(
+        "*",
+        medians.select("median_units").scalar().alias("median_units"),
+        medians.select("median_revenue").scalar().alias("median_revenue"),
+    ).select(
         "products",
         needed.cast("bigint").alias("products_to_80"),
         top_k_column(F.col("products"), fraction).alias("top_k"),

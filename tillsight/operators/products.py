@@ -82,12 +82,8 @@ def with_volume_rank(products: DataFrame) -> DataFrame:
 def revenue_share(products: DataFrame) -> DataFrame:
     """Each product row's fraction of the rows' total revenue (0 when the total is 0)."""
     products = materialize(products)
-    total = products.agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("_total"))
-    return (
-        products.crossJoin(F.broadcast(total))
-        .withColumn("revenue_pct", safe_ratio("revenue", "_total"))
-        .select(*KEYS, "revenue", "revenue_pct")
-    )
+    total = products.agg(F.coalesce(F.sum("revenue"), F.lit(0))).scalar()
+    return products.select(*KEYS, "revenue", safe_ratio(F.col("revenue"), total).alias("revenue_pct"))
 
 
 def revenue_rank(products: DataFrame) -> DataFrame:
@@ -226,7 +222,7 @@ def bottom_revenue_total(products: DataFrame, n: int = TOP_N_DEFAULT) -> DataFra
 def top_products_in_selection(products: DataFrame, n: int = TOP_N_DEFAULT) -> DataFrame:
     """The ``n`` best-earning product rows with their share of all rows' revenue and dense rank."""
     products = materialize(products)
-    total = products.agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("_total"))
+    total = products.agg(F.coalesce(F.sum("revenue"), F.lit(0))).scalar()
     top = _dense_within(_first_n(products, REVENUE_ORDER, n), REVENUE_ORDER, "revenue_rank")
-    return top.crossJoin(F.broadcast(total)).select(
-        "position", *KEYS, "revenue", safe_ratio("revenue", "_total").alias("revenue_pct"), "revenue_rank")
+    return top.select(
+        "position", *KEYS, "revenue", safe_ratio(F.col("revenue"), total).alias("revenue_pct"), "revenue_rank")

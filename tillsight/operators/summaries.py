@@ -41,7 +41,7 @@ def build_product_summary(lines: DataFrame) -> DataFrame:
                            also_dense=[("volume_rank", "units", True)])
     mu = exact_median(rows, "units", KEYS, name="_mu", as_double=False)
     mr = exact_median(rows, "revenue", KEYS, name="_mr", as_double=False)
-    out = ranked.crossJoin(F.broadcast(mu)).crossJoin(F.broadcast(mr))
+    out = ranked.select("*", mu.scalar().alias("_mu"), mr.scalar().alias("_mr"))
     return out.select(
         *KEYS,
         F.col("revenue").alias("total_revenue"),
@@ -66,11 +66,11 @@ def build_store_summary(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transaction_count"),
     )
     per = materialize(per)
-    total = per.agg(F.sum("total_revenue").alias("_t"))
-    return per.crossJoin(F.broadcast(total)).select(
+    total = per.agg(F.sum("total_revenue")).scalar()
+    return per.select(
         "store_id", "store_location", "total_revenue", "total_qty", "transaction_count",
         safe_ratio("total_revenue", "transaction_count").alias("avg_order_value"),
-        F.bround(F.lit(100.0) * safe_ratio("total_revenue", "_t"), 2).alias("revenue_share_pct"),
+        F.bround(F.lit(100.0) * safe_ratio(F.col("total_revenue"), total), 2).alias("revenue_share_pct"),
     )
 
 

@@ -440,8 +440,8 @@ class SalesKpiStream(StreamJob):
             kpi = self.spark.createDataFrame([("all", "all", 0, 0, 0)], "k string, part string, total_revenue int, "
                                              "lines bigint, units bigint")
         ids = _or_empty(self.spark, ids, "product_id bigint, bucket string, lines bigint")
-        products = ids.agg(F.count(F.lit(1)).alias("products"))
-        return kpi.crossJoin(products).select(
+        products = ids.agg(F.count(F.lit(1))).scalar()
+        return kpi.select("*", products.alias("products")).select(
             F.col("total_revenue").cast("decimal(38,2)").alias("total_revenue"), "products",
             F.col("lines").cast("bigint").alias("lines"), F.col("units").cast("bigint").alias("units"),
             safe_ratio("total_revenue", "lines").alias("avg_order_value"))
