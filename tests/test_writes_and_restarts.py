@@ -119,3 +119,16 @@ def test_streams_over_an_empty_feed_give_empty_results(spark, raw, tmp_path):
     row = kpis.result().first()
     assert (row["total_revenue"], row["products"], row["lines"], row["units"], row["avg_order_value"]) == (
         0, 0, 0, 0, 0.0)
+
+
+def test_drilldown_exports_and_reads_back(spark, raw, small, tmp_path):
+    t = TableSet(spark, small)
+    perf = PR.product_performance(I.sale_lines(raw), t.product_master())
+    table = PR.drilldown_table(PR.search_products(perf, "^house"))
+    path = str(tmp_path / "export")
+    export_csv(table, path, single_file=True)
+    back = spark.read.option("header", True).option("escape", '"').csv(path)
+    assert back.columns == [label for _, label in PR.DRILLDOWN_COLUMNS]
+    assert back.count() == table.count() > 0
+    names = sorted(r["Product"] for r in back.collect())
+    assert names == sorted(r["Product"] for r in table.collect())
