@@ -13,27 +13,26 @@ def _least(edges: DataFrame, name: str) -> DataFrame:
     return keep(edges.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least")), name)
 
 
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node has either larger neighbours only, or one neighbour, which is smaller."""
+    ends = stars.select(F.explode(F.array(F.struct(F.col("u").alias("x"), F.lit(1).alias("low"), F.lit(0).alias("high")),
+                                          F.struct(F.col("v").alias("x"), F.lit(0).alias("low"), F.lit(1).alias("high")))).alias("e")).select("e.*")
+    return ends.groupBy("x").agg(F.sum("low").alias("low"), F.max("high").alias("high")).filter("low + high > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every node of the (a, b) edges; the component is its smallest node.
 
-    Alternates two steps until nothing changes: each node links its larger neighbours to its
-    smallest one, then its smaller neighbours too. Both keep what is connected connected, and the
-    edges become stars around the smallest nodes within a few turns. Edges with a null are ignored.
+    Alternates two steps until the edges are stars around the smallest nodes: each node links its
+    larger neighbours to its smallest one, then its smaller neighbours too. Both keep connected
+    what is connected. Edges with a null, and those from a node to itself, are ignored.
     """
     stars = keep(edges.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges")
-    nodes = stars
-    last = None
-    while True:
+    while not _settled(stars):
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = _least(both, "least")
-        large = keep(both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).filter("u <> v").distinct(), "stars")
-        least = _least(large, "least")
-        small = large.join(least, "u").select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("least").alias("v")),
-                                                                F.struct("u", F.col("least").alias("v")))).alias("e")).select("e.*")
+        large = keep(both.join(_least(both, "least"), "u").filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct(), "stars")
+        small = large.join(_least(large, "least"), "u").select(F.explode(F.array(
+            F.struct(F.col("v").alias("u"), F.col("least").alias("v")), F.struct("u", F.col("least").alias("v")))).alias("e")).select("e.*")
         stars = keep(small.filter("u <> v").distinct(), "stars")
-        now = stars.agg(F.count("*"), F.sum(F.col("u").cast("decimal(38,0)")), F.sum(F.col("v").cast("decimal(38,0)")), F.sum(F.hash("u", "v"))).first()
-        if now == last:
-            break
-        last = now
-    roots = stars.select(F.col("u").alias("id"), F.col("v").alias("component"))
-    return roots.unionByName(stars.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()) if nodes is not None else roots
+    return stars.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
+        stars.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
