@@ -37,7 +37,7 @@ RUN_WORDS = 5
 #: Two documents link when 100 times their common runs are at least this many times all their runs.
 PERCENT = 75
 #: Counted runs that a task gathers before it hands them on, and characters of text per bucket of runs.
-GATHERED, BUCKET_CHARACTERS = 3_000_000, 40_000_000
+GATHERED, BUCKET_CHARACTERS = 1_500_000, 40_000_000
 #: Documents, and runs, of a candidate group that one task joins.
 GROUP_DOCUMENTS, GROUP_RUNS = 2_000, 3_000_000
 SHARED_PIVOTS = 8

@@ -63,7 +63,8 @@ def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd
         yield rest
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding", seed: int = 11) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding",
+                 recall: float = RECALL, seed: int = 11) -> DataFrame:
     """Per vector: vec_id, n_links (other vectors at ``threshold`` or more), component_id, kept.
 
     Null and zero vectors, and those with a null or non-finite component, link with nothing.
@@ -75,7 +76,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_column: str = "v
     keyed = rows.withColumn("key", F.when(usable, F.struct(F.xxhash64(F.lit(1), v).alias("a"), F.xxhash64(F.lit(2), v).alias("b"))))
     single = keep(keyed.filter("key is not null").groupBy("key").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("v").alias("v")), "vectors")
     n = single.count()
-    bits, tables = tables_for(n, threshold)
+    bits, tables = tables_for(n, threshold, recall)
 
     def signs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         planes = {}
