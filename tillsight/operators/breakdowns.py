@@ -47,6 +47,13 @@ def revenue_by_store(lines: DataFrame) -> DataFrame:
     return ranked.select("store_location", "revenue", safe_ratio(F.col("revenue"), total).alias("share"), "ordinal")
 
 
+def revenue_by_week(lines: DataFrame) -> DataFrame:
+    """Revenue and lines per store name and sale week; a week is named by its Monday."""
+    week = F.to_date(F.date_trunc("week", "transaction_ts")).alias("week_start")
+    return lines.where(F.col("store_location").isNotNull()).groupBy("store_location", week).agg(
+        money_sum("revenue").alias("revenue"), F.count("*").alias("lines"))
+
+
 def revenue_by_hour(lines: DataFrame) -> DataFrame:
     """Revenue per hour of day that has lines, with its '08:00' label."""
     return revenue_by(lines, "hour").select("hour", hour_label("hour").alias("label"), "revenue")

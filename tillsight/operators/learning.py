@@ -91,7 +91,9 @@ def segment_label_classifier(lines: DataFrame, master: DataFrame, seed: int = 11
     """Predicted segment for each sold product id that has no stored segment."""
     rows = segment_training_rows(lines, master)
     model = fit_segment_classifier(rows, seed)
-    unlabelled = rows.where(F.col("stored_segment").isNull()).withColumn("stored_segment", F.lit(SEGMENTS[0]))
+    # The label indexer scores only rows with a label it knows; which one does not matter.
+    known = model.stages[0].labels[0]
+    unlabelled = rows.where(F.col("stored_segment").isNull()).withColumn("stored_segment", F.lit(known))
     scored = _predicted_label(model, model.transform(unlabelled))
     return scored.select("product_id", "predicted_segment")
 

@@ -31,11 +31,6 @@ def product_master_checks(master: DataFrame) -> DataFrame:
     return counted.select("*", F.explode(F.array_compact(checks)).alias("failed_check")).drop("_n")
 
 
-def load_product_master(master: DataFrame) -> DataFrame:
-    """Every master row unchanged; checks are reported by ``product_master_checks``."""
-    return master
-
-
 def clean_store_master(stores: DataFrame) -> DataFrame:
     """Store master with store names cleaned like the till lines."""
     return stores.select("store_id", clean_store_name("store_location").alias("store_location"), "city", "opened_on")

@@ -65,10 +65,13 @@ class Order:
 
 
 def _group_join(left: DataFrame, right: DataFrame, group: Sequence[str], how: str = "inner") -> DataFrame:
-    """Attach the per-group columns of ``right``: an equi-join on the group, or, without
-    groups, each column of the one-row ``right`` as a scalar subquery."""
+    """Attach the per-group columns of ``right``: an equi-join on the group in which nulls match,
+    or, without groups, each column of the one-row ``right`` as a scalar subquery."""
     if group:
-        return left.join(right, list(group), how)
+        keys = {c: f"_g_{c}" for c in group}
+        named = right.withColumnsRenamed(keys)
+        same = [left[c].eqNullSafe(named[k]) for c, k in keys.items()]
+        return left.join(named, same, how).drop(*keys.values())
     return left.select("*", *[right.select(c).scalar().alias(c) for c in right.columns])
 
 
@@ -222,7 +225,7 @@ def _bucketed(df, order, group, position, dense_rank, running_sum, total, count,
     offsets = summary.select(*cols)
     keys = [*group, "_bk"]
     if group:
-        joined = bucketed.join(offsets, keys, "inner")
+        joined = _group_join(bucketed, offsets, keys)
     else:
         # At most max_buckets rows: a proven bound, so broadcasting is safe.
         joined = bucketed.join(F.broadcast(offsets), keys, "inner")

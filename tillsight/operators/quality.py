@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import money_sum, money_zero
 
 from tillsight.constants import LATE_THRESHOLD_SECONDS
 from tillsight.operators.ordering import Order, ordered_stats
-from tillsight.operators.portfolio import classify_abc, segment_products
-from tillsight.operators.products import KEYS, product_rollup
-from tillsight.sources.checkpoints import materialize
+from tillsight.operators.products import KEYS
+from tillsight.operators.summaries import build_product_summary
 
 
 def wall_clock_seconds(start: str, end: str):
@@ -34,6 +33,11 @@ def delay_seconds():
     return wall_clock_seconds("transaction_ts", "received_ts")
 
 
+def later_than(seconds: int):
+    """Whether a line was received more than ``seconds`` after its sale, fractions of a second included."""
+    return F.col("received_ts") > F.col("transaction_ts") + F.make_dt_interval(secs=F.lit(seconds))
+
+
 def ntz_literal(value: dt.date | dt.datetime | str):
     """A TIMESTAMP_NTZ literal, independent of the session time zone."""
     if isinstance(value, dt.datetime):
@@ -100,7 +104,7 @@ def product_name_conflicts(lines: DataFrame, master: DataFrame) -> DataFrame:
 def late_line_report(lines: DataFrame, threshold_seconds: int = LATE_THRESHOLD_SECONDS) -> DataFrame:
     """Per store and sale date: lines, late lines (delay above the threshold), their revenue, and the largest delay."""
     d = lines.withColumn("_delay", delay_seconds())
-    late = F.col("_delay") > F.lit(threshold_seconds)
+    late = later_than(threshold_seconds)
     return d.groupBy("store_id", F.to_date("transaction_ts").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(late).alias("late_lines"),
@@ -134,14 +138,48 @@ def master_coverage(lines: DataFrame, master: DataFrame) -> DataFrame:
 
 def live_vs_stored_labels(lines: DataFrame, master: DataFrame) -> DataFrame:
     """Stored versus live ABC class and segment per product row, flagging rows whose labels moved."""
-    products = materialize(product_rollup(lines))
-    live_abc = classify_abc(products).select(*KEYS, F.col("abc_class").alias("live_abc"))
-    live_seg = segment_products(products).select(*KEYS, F.col("segment").alias("live_segment"))
+    live = build_product_summary(lines).select(*KEYS, F.col("abc_class").alias("live_abc"), F.col("segment").alias("live_segment"))
     stored = master.select("product_id", F.col("abc_class").alias("stored_abc"),
                            F.col("segment").alias("stored_segment"))
-    j = live_abc.join(live_seg, KEYS).join(stored, "product_id", "left")
+    j = live.join(stored, "product_id", "left")
     changed = (
         F.col("stored_abc").isNull() | F.col("stored_segment").isNull()
         | (F.col("stored_abc") != F.col("live_abc")) | (F.col("stored_segment") != F.col("live_segment"))
     )
     return j.select(*KEYS, "stored_abc", "live_abc", "stored_segment", "live_segment", changed.alias("changed"))
+
+
+def store_summary_vs_master(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every store id on a sale line or in the master: its names and totals in both, and how they compare.
+
+    ``stores`` has cleaned names. The status is the first that applies: 'unknown_store' (not in the
+    master), 'no_lines', 'name_differs' (a name on the lines is not exactly the master's), 'ok'.
+    """
+    name = F.col("store_location")
+    rows = lines.groupBy("store_id", name).agg(F.count("*").alias("n"), money_sum("revenue").alias("revenue"))
+    per = rows.groupBy("store_id").agg(
+        F.count(name).alias("summary_names"), F.min(name).alias("_first"), F.max(name).alias("_last"),
+        F.sum(F.when(name.isNotNull(), F.col("n"))).alias("_lines"), F.sum(F.when(name.isNotNull(), F.col("revenue"))).alias("_revenue"),
+        F.sum(F.when(name.isNull(), F.col("n"))).alias("_unnamed"))
+    known = stores.select("store_id", name.alias("master_location"), F.lit(True).alias("_known"))
+    both = per.join(known, "store_id", "full_outer")
+    count = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("summary_names", "_lines", "_unnamed")}
+    same = F.col("_first").eqNullSafe(F.col("master_location")) & F.col("_last").eqNullSafe(F.col("master_location"))
+    status = (F.when(F.col("_known").isNull(), "unknown_store").when(count["_lines"] + count["_unnamed"] == 0, "no_lines")
+              .when((count["summary_names"] > 0) & ~same, "name_differs").otherwise("ok"))
+    return both.select("store_id", "master_location", count["summary_names"].alias("summary_names"), count["_lines"].alias("transaction_count"),
+                       F.coalesce("_revenue", money_zero()).cast("decimal(38,2)").alias("total_revenue"), count["_unnamed"].alias("unnamed_lines"), status.alias("status"))
+
+
+def product_price_changes(lines: DataFrame) -> DataFrame:
+    """Each price charged for a product with the sale dates from which and to which it applied.
+
+    A period lasts while every sale date of the product has a line at that price; days on which the
+    product did not sell do not end it. Lines are counted per product, price and date before the
+    windows, which therefore see at most a few rows per product and day.
+    """
+    sold = lines.where("product_id is not null").groupBy("product_id", "unit_price", F.to_date("transaction_ts").alias("day")).agg(F.count("*").alias("n"))
+    day = F.dense_rank().over(Window.partitionBy("product_id").orderBy("day"))
+    turn = F.row_number().over(Window.partitionBy("product_id", "unit_price").orderBy("day"))
+    return (sold.withColumn("_day", day).withColumn("_period", F.col("_day") - turn).groupBy("product_id", "unit_price", "_period")
+            .agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.sum("n").alias("lines")).drop("_period"))

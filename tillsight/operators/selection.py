@@ -67,7 +67,8 @@ def filter_sales(lines: DataFrame, selection: Selection = ALL) -> DataFrame:
 def selection_has_rows(lines: DataFrame, selection: Selection = ALL) -> DataFrame:
     """One row: whether the selection holds any sale line.
 
-    ``limit(1)`` lets the scan stop at the first selected line.
+    ``limit(1)`` stops at the first selected line. Without a selection, ``lines`` may be the valid
+    raw rows: one of them is enough for a sale line, and the feed needs no shuffle.
     """
     probe = filter_sales(lines, selection).select(F.lit(1).alias("x")).limit(1)
     return probe.agg((F.count(F.lit(1)) > 0).alias("has_rows"))

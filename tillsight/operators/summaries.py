@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Iterable
 
@@ -135,6 +136,12 @@ class ProductTotalsStore:
         pending = sorted(d for d in days if not self.is_merged(d))
         if not pending:
             return False
+        # A merge covers the days from its first to its last, so a day without a batch ends it:
+        # rows received for that day later must still count.
+        for earlier, later in zip(pending, pending[1:]):
+            if dt.date.fromisoformat(later) - dt.date.fromisoformat(earlier) > dt.timedelta(days=1):
+                cut = pending.index(later)
+                return self.merge(pending[:cut], raw) | self.merge(pending[cut:], raw)
         first_day, last_day = pending[0], pending[-1]
         name = self.versions.name(f"{first_day}_{last_day}")
         batch = raw.where(F.to_date("received_ts").between(F.lit(first_day).cast("date"),

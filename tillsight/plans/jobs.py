@@ -2,12 +2,14 @@
 
 Every job reads ``receipt_lines`` (and the masters where needed) from
 ``<folder>/<table>.parquet``, derives clean sale lines, applies the optional
-selection and returns a lazy DataFrame; nothing is collected. Selections follow
+selection and returns a DataFrame. Jobs that write tables run while they are called, as do the
+passes of a distributed ordering. Selections follow
 one rule everywhere: ``None`` means no condition, an empty list means no rows.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,9 @@ from tillsight.operators import quality as Q
 from tillsight.operators import selection as S
 from tillsight.operators import stores as ST
 from tillsight.operators import summaries as SU
-from tillsight.sources import TableSet
+from tillsight.sources import TableSet, export_csv
 from tillsight.sources.checkpoints import run_dir
+from tillsight.sources.versions import publish
 
 Names = Sequence[str] | None
 
@@ -62,9 +65,13 @@ def derive_sales_features(spark: SparkSession, folder: str) -> DataFrame:
     return I.derive_sales_features(_tables(spark, folder).receipt_lines())
 
 
-def ingest_receipt_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean sale lines: valid rows, first arrival per line, cleaned store names, derived features."""
-    return _lines(spark, folder)
+def ingest_receipt_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the clean sale lines by sale month, and the rows that cannot become one with the reason.
+
+    Returns the lines as published under ``out``, a new folder in the shared folder unless given.
+    """
+    out = out or run_dir(spark, "ingest")
+    return ingest_to_table(spark, folder, os.path.join(out, "sale_lines"), os.path.join(out, "quarantine"))
 
 
 def rejected_line_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,9 +84,15 @@ def store_name_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     return I.store_name_cleaning(_tables(spark, folder).receipt_lines())
 
 
-def load_product_master(spark: SparkSession, folder: str) -> DataFrame:
-    """The product master typed by its declared schema."""
-    return M.load_product_master(_master(spark, folder))
+def load_product_master(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """The product master typed by its declared schema, every row.
+
+    Rows that fail an id or label check are published with the failed check under ``report``, a new
+    folder in the shared folder unless given.
+    """
+    master = _master(spark, folder)
+    publish(M.product_master_checks(master), report or run_dir(spark, "product-master-checks"))
+    return master
 
 
 def product_master_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +114,10 @@ def filter_sales(spark, folder, stores: Names = None, categories: Names = None,
 
 def selection_has_rows(spark, folder, stores: Names = None, categories: Names = None, types: Names = None):
     """One row telling whether the selection holds any sale line."""
-    return S.selection_has_rows(_lines(spark, folder), S.Selection(stores, categories, types))
+    selection = S.Selection(stores, categories, types)
+    if selection == S.ALL:
+        return S.selection_has_rows(_tables(spark, folder).receipt_lines().where(I.is_valid()))
+    return S.selection_has_rows(_lines(spark, folder), selection)
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,6 +164,15 @@ def drilldown_table(spark, folder, pattern: str = "", stores: Names = None, cate
     return PR.drilldown_table(search_products(spark, folder, pattern, stores, categories, types))
 
 
+def export_product_table(spark: SparkSession, folder: str, out: str | None = None, pattern: str = "", stores: Names = None,
+                         categories: Names = None, types: Names = None) -> DataFrame:
+    """Export the searchable product table as CSV to the new folder ``out`` and return what the files hold."""
+    table = drilldown_table(spark, folder, pattern, stores, categories, types)
+    out = out or run_dir(spark, "product-table-csv")
+    export_csv(table, out)
+    return spark.read.schema(table.schema).option("header", True).option("escape", '"').option("multiLine", True).csv(out)
+
+
 def revenue_share(spark, folder, stores: Names = None, categories: Names = None, types: Names = None):
     """Each product row's fraction of the selection's product revenue."""
     return PR.revenue_share(_products(spark, folder, stores, categories, types))
@@ -360,14 +385,33 @@ def live_vs_stored_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- summaries -----------------------------------------------------------------------
 
-def build_product_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The 14-column product master rebuilt from all sale lines."""
-    return SU.build_product_summary(_lines(spark, folder))
+def build_product_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the 14-column product master rebuilt from all sale lines as the new version under ``out``."""
+    out = out or run_dir(spark, "product-summary")
+    SU.write_summary(SU.build_product_summary(_lines(spark, folder)), out)
+    return SU.read_summary(spark, out)
+
+
+def build_store_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish per-store totals, average value per line and revenue share as the new version under ``out``."""
+    out = out or run_dir(spark, "store-summary")
+    SU.write_summary(SU.build_store_summary(_lines(spark, folder)), out)
+    return SU.read_summary(spark, out)
+
+
+def store_summary_vs_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores on the sale lines beside those in the master, with what differs."""
+    return Q.store_summary_vs_master(_lines(spark, folder), load_store_master(spark, folder))
+
+
+def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each price charged for a product and the dates from which and to which it applied."""
+    return Q.product_price_changes(_lines(spark, folder))
 
 
-def build_store_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-store totals, average value per line and revenue share."""
-    return SU.build_store_summary(_lines(spark, folder))
+def revenue_by_week(spark, folder, stores: Names = None, categories: Names = None, types: Names = None):
+    """Revenue and lines of the selection per store and sale week."""
+    return B.revenue_by_week(_selected(spark, folder, stores, categories, types))
 
 
 # -- approximate and learned -----------------------------------------------------------

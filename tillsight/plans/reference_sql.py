@@ -507,3 +507,33 @@ STREAM_LATE_LINES = _with(SALE_LINES) + f"""
 SELECT transaction_id, line_no, store_id, transaction_ts, received_ts, CAST({_DELAY} AS BIGINT) AS delay_seconds,
        revenue
 FROM sale_lines WHERE {_DELAY} > 3600"""
+
+REVENUE_BY_WEEK = _with(SALE_LINES) + """
+SELECT store_location, CAST(date_trunc('week', transaction_ts) AS DATE) AS week_start,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, count(*) AS lines
+FROM sale_lines WHERE store_location IS NOT NULL GROUP BY ALL"""
+
+# A price's period is a run of the product's sale dates that all have a line at that price.
+PRODUCT_PRICE_CHANGES = _with(SALE_LINES) + """
+SELECT product_id, unit_price, min(day) AS first_date, max(day) AS last_date, CAST(sum(n) AS BIGINT) AS lines
+FROM (SELECT *, turn - row_number() OVER (PARTITION BY product_id, unit_price ORDER BY day) AS period
+      FROM (SELECT product_id, unit_price, day, n, dense_rank() OVER (PARTITION BY product_id ORDER BY day) AS turn
+            FROM (SELECT product_id, unit_price, CAST(transaction_ts AS DATE) AS day, count(*) AS n
+                  FROM sale_lines WHERE product_id IS NOT NULL GROUP BY ALL)))
+GROUP BY product_id, unit_price, period"""
+
+STORE_SUMMARY_VS_MASTER = _with(SALE_LINES) + f"""
+, named AS (SELECT store_id, store_location, count(*) AS n, sum(revenue) AS revenue FROM sale_lines
+            WHERE store_location IS NOT NULL GROUP BY ALL),
+masters AS (SELECT store_id, {_clean('store_location')} AS master_location FROM store_master),
+ids AS (SELECT store_id FROM sale_lines UNION SELECT store_id FROM store_master)
+SELECT *, CASE WHEN store_id NOT IN (SELECT store_id FROM masters) THEN 'unknown_store'
+               WHEN transaction_count + unnamed_lines = 0 THEN 'no_lines'
+               WHEN EXISTS (FROM named WHERE named.store_id = r.store_id AND named.store_location IS DISTINCT FROM r.master_location)
+               THEN 'name_differs' ELSE 'ok' END AS status
+FROM (SELECT store_id, (SELECT any_value(master_location) FROM masters m WHERE m.store_id = i.store_id) AS master_location,
+             (SELECT count(*) FROM named n WHERE n.store_id = i.store_id) AS summary_names,
+             (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM named n WHERE n.store_id = i.store_id) AS transaction_count,
+             (SELECT CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) FROM named n WHERE n.store_id = i.store_id) AS total_revenue,
+             (SELECT count(*) FROM sale_lines s WHERE s.store_id = i.store_id AND store_location IS NULL) AS unnamed_lines
+      FROM ids i) r"""

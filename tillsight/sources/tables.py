@@ -19,7 +19,10 @@ from tillsight.functions import clean_store_name
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with a declared schema and return exactly its columns, cast by name."""
+    """Read ``path`` with a declared schema and return exactly its columns, cast by name.
+
+    Raises ValueError if the table lacks a declared column.
+    """
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
@@ -34,14 +37,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         )
     else:
         raw = spark.read.format(fmt).load(path)
-    present = set(raw.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    missing = [name for name in schema.names if name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_receipt_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

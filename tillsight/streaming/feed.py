@@ -31,7 +31,7 @@ from tillsight.constants import LATE_THRESHOLD_SECONDS, LINE_KEYS, PRODUCT_KEYS
 from tillsight.functions import clean_store_name, line_revenue, money_sum, safe_ratio, time_slot
 from tillsight.operators.ingest import RAW_COLUMNS, SALE_COLUMNS, is_valid, keep_first_copy, quarantine_reason
 from tillsight.operators.products import top_by_revenue
-from tillsight.operators.quality import delay_seconds
+from tillsight.operators.quality import delay_seconds, later_than
 from tillsight.streaming.tables import BatchKeyedTable, SnapshotTable
 
 
@@ -124,7 +124,7 @@ class LateLinesSink(Sink):
         self.threshold = threshold_seconds
 
     def write(self, lines, raw, batch_id):
-        late = lines.withColumn("delay_seconds", delay_seconds()).where(F.col("delay_seconds") > self.threshold)
+        late = lines.withColumn("delay_seconds", delay_seconds()).where(later_than(self.threshold))
         self.table.write(late.select("transaction_id", "line_no", "store_id", "transaction_ts", "received_ts",
                                      "delay_seconds", "revenue"), batch_id)
 
@@ -159,7 +159,7 @@ class SummedSink(Sink):
 def _within(allowance_seconds: int | None, df: DataFrame) -> DataFrame:
     if allowance_seconds is None:
         return df
-    return df.where(delay_seconds() <= F.lit(allowance_seconds))
+    return df.where(~later_than(allowance_seconds))
 
 
 class FeedProcessor:

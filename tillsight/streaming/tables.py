@@ -62,11 +62,19 @@ class _BatchVersions:
         return out
 
 
+#: Tasks that write one partition of a batch; a single month or bucket never waits for one task.
+WRITERS = 16
+
+
+def spread(rows: DataFrame):
+    """A number below ``WRITERS`` from a row's content."""
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(WRITERS))
+
+
 class BatchKeyedTable:
     """Rows appended per micro-batch, laid out as ``data/<partition columns>/batch=<attempt>/``.
 
-    A micro-batch is small by construction, so each of its partitions is written
-    as one file. Because the batch is the last level, a reader that needs only
+    Rows are spread over ``WRITERS`` tasks per partition; Spark joins small ones. Because the batch is the last level, a reader that needs only
     some values of the first partition column (say two sale months) lists only
     those folders, so what it reads is bounded by how far back the data reaches,
     not by how many batches have run.
@@ -81,7 +89,8 @@ class BatchKeyedTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         out = rows.withColumn("batch", F.lit(self.batches.attempt(batch_id)))
-        out = out.repartition(*self.partition_by) if self.partition_by else out.coalesce(1)
+        if self.partition_by:
+            out = out.repartition(*self.partition_by, spread(rows))
         write_table(out, self.data, partition_by=(*self.partition_by, "batch"), mode="append")
 
     def commit(self, batch_id: int) -> None:
@@ -167,7 +176,7 @@ class SnapshotTable:
             merged = both.groupBy(*self.keys, self.part).agg(
                 *[F.sum(m).cast(delta.schema[m].dataType).alias(m) for m in self.measures])
             version = self.batches.attempt(batch_id)
-            out = merged.withColumn("v", F.lit(version)).repartition(self.part)
+            out = merged.withColumn("v", F.lit(version)).repartition(F.col(self.part), spread(merged))
             write_table(out, self.data, partition_by=(self.part, "v"), mode="append")
             current = {**current, **{p: f"{self.part}={p}/v={version}" for p in touched}}
         else:
