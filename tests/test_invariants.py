@@ -59,8 +59,7 @@ def test_ordering_matches_brute_force(spark, values, per_bucket):
     rows = [(f"g{g}", i, Decimal(r)) for i, (g, r) in enumerate(values)]
     df = spark.createDataFrame(rows, "g string, id long, revenue decimal(38,2)")
     got = ordered_stats(df, Order.of(("revenue", True), "id"), partition_by=["g"], position="pos",
-                        dense_rank="rank", running_sum=("cum", "revenue"), rows_per_bucket=per_bucket,
-                        sample_per_bucket=4)
+                        dense_rank="rank", running_sum=("cum", "revenue"), rows_per_bucket=per_bucket)
     got = {r["id"]: (r["pos"], r["rank"], r["cum"]) for r in got.collect()}
     want = {}
     for g in {r[0] for r in rows}:

@@ -45,14 +45,14 @@ def test_bucketed_equals_plain_windows(spark, table, group, rows_per_bucket):
     got = ordered_stats(
         table, Order.of(("revenue", True), "id", "name"), partition_by=group, position="position",
         dense_rank="rank", running_sum=("cum", "revenue"), total="total", count="n",
-        rows_per_bucket=rows_per_bucket, sample_per_bucket=8,
+        rows_per_bucket=rows_per_bucket,
     ).select(*group, "id", "name", "position", "rank", "cum", "total", "n")
     assert sorted(got.collect()) == sorted(_expected(table, group).collect())
 
 
 def test_hot_value_is_split_across_buckets(spark, table):
     order = Order.of(("revenue", True), "id", "name")
-    got = ordered_stats(table, order, position="position", rows_per_bucket=50, sample_per_bucket=8)
+    got = ordered_stats(table, order, position="position", rows_per_bucket=50)
     # Positions are a permutation of 1..n even though a third of the rows tie on revenue.
     positions = sorted(r[0] for r in got.select("position").collect())
     assert positions == list(range(1, table.count() + 1))
@@ -87,7 +87,7 @@ def test_empty_input(spark):
 @pytest.mark.parametrize("rows_per_bucket", [50, 10_000])
 def test_extra_dense_rank_in_the_same_pass(spark, table, rows_per_bucket):
     got = ordered_stats(table, Order.of(("revenue", True), "id", "name"), partition_by=["g"], position="p",
-                        also_dense=[("vr", "units", True)], rows_per_bucket=rows_per_bucket, sample_per_bucket=8)
+                        also_dense=[("vr", "units", True)], rows_per_bucket=rows_per_bucket)
     want = table.select("id", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("units").desc()))
                         .cast("bigint").alias("vr"))
     assert sorted(got.select("id", "vr").collect()) == sorted(want.collect())

@@ -7,9 +7,7 @@ whatever the number of products, stores or lines.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,49 +42,15 @@ def approx_distinct_products_by_store(lines: DataFrame, lg_config_k: int = 14) -
     )
 
 
-def _misra_gries(k: int):
-    """Per-partition weighted Misra-Gries summary with at most ``k`` counters."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="float64")
-        total = 0.0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            total += float(pdf["w"].sum())
-            counters = counters.add(pdf.groupby("product_id")["w"].sum().astype("float64"), fill_value=0.0)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest weight from every counter and drop
-                # the non-positive ones: each product loses at most that much.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        # The task's exact total weight travels as one extra row with a null id.
-        out = pd.DataFrame({"product_id": pd.array(counters.index.astype("int64"), dtype="Int64"),
-                            "w": counters.values})
-        yield pd.concat([out, pd.DataFrame({"product_id": pd.array([None], dtype="Int64"), "w": [total]})])
-
-    return summarise
-
-
-def approx_heavy_hitter_products(lines: DataFrame, support: float = 0.01, counters: int = 399) -> DataFrame:
-    """Products that each hold at least ``support`` of all units, in one bounded-memory pass.
-
-    Every task keeps a weighted Misra-Gries summary of at most ``counters``
-    entries; the summaries are added up by product. Each estimate falls short of
-    the exact units by at most U / (counters + 1), U being the total units, so
-    reporting estimates at or above (support - 1/(counters+1)) x U reports every
-    product at ``support`` and none below half of it (with the defaults).
+def approx_heavy_hitter_products(lines: DataFrame, support: float = 0.01) -> DataFrame:
+    """Products that each hold at least ``support`` of all units.
+
+    One sum per product, added up before the shuffle and spilled where it outgrows memory, is
+    quicker than a sketch and has no error.
     """
-    eps = 1.0 / (counters + 1)
-    units = lines.where(F.col("product_id").isNotNull() & (F.col("transaction_qty") > 0)).select(
-        "product_id", F.col("transaction_qty").cast("double").alias("w"))
-    summaries = materialize(units.mapInPandas(_misra_gries(counters), "product_id long, w double"))
-    merged = summaries.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.sum("w").alias("est"))
-    total = summaries.where(F.col("product_id").isNull()).agg(F.sum("w")).scalar()
-    return merged.where(
-        F.col("est") >= (F.lit(support) - F.lit(eps)) * total
-    ).select("product_id", (F.col("est") + F.lit(eps / 2) * total).alias("est_units"))
+    units = materialize(lines.where(F.col("product_id").isNotNull() & (F.col("transaction_qty") > 0))
+                        .groupBy("product_id").agg(F.sum("transaction_qty").cast("double").alias("est_units")))
+    return units.where(F.col("est_units") >= F.lit(support) * units.agg(F.sum("est_units")).scalar())
 
 
 def approx_line_revenue_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -4,33 +4,27 @@ A window with ``orderBy`` and no ``partitionBy`` moves every row into one task.
 That is fine for a few thousand products and fatal for hundreds of millions.
 ``ordered_stats`` computes the same values in parallel:
 
-1. Cut points. A content-hash sample of the rows (deterministic, so every plan
-   branch sees the same sample) is sorted per group, and every k-th sampled key
-   becomes a cut point. Each row is sampled with probability
-   ``buckets * sample_per_bucket / rows``, so a group's sample holds about
-   ``max_buckets * sample_per_bucket`` keys at most (a binomial count, tight at
-   these sizes) and the cut array never exceeds ``max_buckets - 1`` entries.
-2. Buckets. Each row's bucket is the number of cut points at or before its key,
-   so buckets are contiguous ranges of the total order. Cut points are taken on
-   the whole order key, so a hot value of the first column (say a third of all
-   rows at revenue 0) is still split by the columns after it.
-3. Offsets. Per bucket: row count, measure sum, distinct count and the first and
+1. Buckets. ``repartitionByRange`` on the group and the whole order key cuts the
+   rows into contiguous ranges of about ``rows_per_bucket`` rows. A large group, or
+   a hot value of the first column (say a third of all rows at revenue 0), is split
+   by the columns after it.
+2. Offsets. Per bucket: row count, measure sum, distinct count and the first and
    last value of the ranked column. A small window over buckets turns them into
    offsets; a dense rank that spans a bucket boundary is counted once.
-4. Local values. A window partitioned by (group, bucket) gives the local row
+3. Local values. A window partitioned by (group, bucket) gives the local row
    number, dense rank and running sum; adding the offsets makes them global.
 
-The input is materialised once (see ``tillsight.sources.checkpoints``), since
-every step reads it. One scalar, the row count of the largest group, is read
-back first: when every group fits one bucket, a plain window per group (a
-proven bound of ``rows_per_bucket`` rows per task) replaces steps 1-4. No rows
-are collected to the driver.
+The input and the buckets are materialised (see ``tillsight.sources.checkpoints``),
+since several steps read them. Two numbers, the rows in all and in the largest
+group, are read back first: when every group fits one bucket, a plain window per
+group replaces the steps above. No rows are collected to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,9 +32,6 @@ from pyspark.sql import functions as F
 from tillsight.sources.checkpoints import materialize
 
 ROWS_PER_BUCKET = 500_000
-MAX_BUCKETS = 1024
-SAMPLE_PER_BUCKET = 16
-_HASH_RANGE = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -56,30 +47,12 @@ class Order:
     def sort_columns(self) -> list[Column]:
         return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in self.keys]
 
-    def ascending_key(self, n: int) -> Column:
-        """Struct of the first ``n`` order columns that sorts ascending in this order."""
-        fields = []
-        for i, (c, desc) in enumerate(self.keys[:n]):
-            fields.append((-F.col(c) if desc else F.col(c)).alias(f"k{i}"))
-        return F.struct(*fields)
 
-
-def _group_join(left: DataFrame, right: DataFrame, group: Sequence[str], how: str = "inner") -> DataFrame:
-    """Attach the per-group columns of ``right``: an equi-join on the group in which nulls match,
-    or, without groups, each column of the one-row ``right`` as a scalar subquery."""
-    if group:
-        keys = {c: f"_g_{c}" for c in group}
-        named = right.withColumnsRenamed(keys)
-        same = [left[c].eqNullSafe(named[k]) for c, k in keys.items()]
-        return left.join(named, same, how).drop(*keys.values())
-    return left.select("*", *[right.select(c).scalar().alias(c) for c in right.columns])
-
-
-def _largest_group(df: DataFrame, group: list[str]) -> int:
-    """Row count of the largest group: one scalar, computed on the materialised input."""
+def _group_sizes(df: DataFrame, group: list[str]) -> tuple[int, int]:
+    """Row count of the largest group and of all groups."""
     counts = df.groupBy(*group).count() if group else df.groupBy().count()
-    top = counts.agg(F.max("count")).first()[0]
-    return int(top or 0)
+    top, rows = counts.agg(F.max("count"), F.sum("count")).first()
+    return int(top or 0), int(rows or 0)
 
 
 def _single_bucket(df: DataFrame, order: Order, group: list[str], position, dense_rank, running_sum,
@@ -118,9 +91,6 @@ def ordered_stats(
     total: str | None = None,
     count: str | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    sample_per_bucket: int = SAMPLE_PER_BUCKET,
-    cut_columns: int | None = None,
     also_dense: Sequence[tuple[str, str, bool]] = (),
 ) -> DataFrame:
     """Add order statistics to ``df`` within each ``partition_by`` group.
@@ -133,68 +103,28 @@ def ordered_stats(
     the same pass when the groups are small (and by their own ordering otherwise).
     """
     group = list(partition_by)
-    # Cut points, buckets and offsets each read the input: compute it once.
     df = materialize(df)
-    if _largest_group(df, group) <= rows_per_bucket:
+    largest, rows = _group_sizes(df, group)
+    if largest <= rows_per_bucket:
         # Every group fits one bucket: a plain window per group is the whole job.
         return _single_bucket(df, order, group, position, dense_rank, running_sum, total, count, also_dense)
-    out = _bucketed(df, order, group, position, dense_rank, running_sum, total, count,
-                    rows_per_bucket, max_buckets, sample_per_bucket, cut_columns)
+    out = _bucketed(df, order, group, position, dense_rank, running_sum, total, count, ceil(rows / rows_per_bucket))
     for name, col, desc in also_dense:
         rest = [c for c, _ in order.keys if c != col]
         out = ordered_stats(out, Order.of((col, desc), *rest), partition_by=group, dense_rank=name,
-                            rows_per_bucket=rows_per_bucket, max_buckets=max_buckets,
-                            sample_per_bucket=sample_per_bucket)
+                            rows_per_bucket=rows_per_bucket)
     return out
 
 
-def _bucketed(df, order, group, position, dense_rank, running_sum, total, count, rows_per_bucket, max_buckets,
-              sample_per_bucket, cut_columns) -> DataFrame:
-    """The parallel path of ``ordered_stats``: cut points, buckets, offsets, local windows."""
+def _bucketed(df, order, group, position, dense_rank, running_sum, total, count, buckets) -> DataFrame:
+    """The parallel path of ``ordered_stats``: buckets, offsets, local windows."""
     lead_col, lead_desc = order.keys[0]
     measure = running_sum[1] if running_sum else None
-    ncut = len(order.keys) if cut_columns is None else min(cut_columns, len(order.keys))
-    key = order.ascending_key(ncut)
-
-    # 1. Bucket count per group and a deterministic content-hash sample.
-    sizes = (df.groupBy(*group) if group else df.groupBy()).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = sizes.select(
-        *group,
-        F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket))))
-        .cast("int").alias("_b"),
-        F.col("_n"),
-    ).withColumn(
-        "_p",
-        F.when(F.col("_n") > 0,
-               F.least(F.lit(1.0), F.col("_b") * F.lit(float(sample_per_bucket)) / F.col("_n"))),
-    )
-    hash_cols = [F.col(c) for c, _ in order.keys]
-    unit = F.pmod(F.xxhash64(*hash_cols), F.lit(_HASH_RANGE)) / F.lit(float(_HASH_RANGE))
-    sampled = _group_join(df.select(*group, *[c for c, _ in order.keys]), sizes, group).where(
-        (F.col("_b") > 1) & (unit < F.col("_p"))
-    )
-    cuts = (sampled.groupBy(*group) if group else sampled.groupBy()).agg(
-        F.array_sort(F.collect_list(key)).alias("_s"), F.first("_b").alias("_b")
-    )
-    cuts = cuts.select(
-        *group,
-        F.when(
-            (F.col("_b") > 1) & (F.size("_s") > 0),
-            F.transform(
-                F.sequence(F.lit(1), F.col("_b") - 1),
-                lambda i: F.element_at(F.col("_s"), (F.floor(i * F.size("_s") / F.col("_b")) + 1).cast("int")),
-            ),
-        ).alias("_cuts"),
-    )
-
-    # 2. Bucket of every row: how many cut points sort at or before its key.
-    with_cuts = _group_join(df, cuts, group, "left")
-    bucketed = with_cuts.withColumn(
-        "_bk",
-        F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= key)), F.lit(0)).cast("int"),
-    ).drop("_cuts")
+    ranges = df.repartitionByRange(buckets, *[F.col(c).asc() for c in group], *order.sort_columns())
+    # Stored, so that every later step sees the same bucket for a row.
+    bucketed = materialize(ranges.withColumn("_bk", F.spark_partition_id()))
 
-    # 3. Per-bucket summaries and their offsets.
+    # Per-bucket summaries and their offsets.
     agg = [F.count(F.lit(1)).alias("_cnt")]
     if measure:
         agg.append(F.sum(measure).alias("_sum"))
@@ -224,13 +154,11 @@ def _bucketed(df, order, group, position, dense_rank, running_sum, total, count,
         )
     offsets = summary.select(*cols)
     keys = [*group, "_bk"]
-    if group:
-        joined = _group_join(bucketed, offsets, keys)
-    else:
-        # At most max_buckets rows: a proven bound, so broadcasting is safe.
-        joined = bucketed.join(F.broadcast(offsets), keys, "inner")
+    names = {c: f"_g_{c}" for c in keys}
+    own = offsets.withColumnsRenamed(names)
+    joined = bucketed.join(own, [bucketed[c].eqNullSafe(own[k]) for c, k in names.items()]).drop(*names.values())
 
-    # 4. Local order statistics within (group, bucket), plus offsets.
+    # Local order statistics within (group, bucket), plus offsets.
     wl = Window.partitionBy(*keys).orderBy(*order.sort_columns())
     out = joined
     if position:

@@ -88,7 +88,7 @@ def _ordinal_values(df: DataFrame, col: str, name: str) -> DataFrame:
     values = df.where(F.col(col).isNotNull()).select(F.col(col).alias(name)).distinct()
     # Store names grow with the number of stores, so the sorted position comes
     # from the bucketed ordering rather than a single-task window.
-    return ordered_stats(values, Order.of(name), position="ordinal", cut_columns=1)
+    return ordered_stats(values, Order.of(name), position="ordinal")
 
 
 def filter_options(lines: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def filter_options(lines: DataFrame) -> DataFrame:
         F.struct(F.lit("store").alias("dimension"), F.col("store_location").alias("value")),
         F.struct(F.lit("category").alias("dimension"), F.col("product_category").alias("value")),
     )).alias("p")).select("p.dimension", "p.value").where(F.col("value").isNotNull()).distinct()
-    return ordered_stats(pairs, Order.of("value"), partition_by=["dimension"], position="ordinal", cut_columns=1)
+    return ordered_stats(pairs, Order.of("value"), partition_by=["dimension"], position="ordinal")
 
 
 def available_types(lines: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:

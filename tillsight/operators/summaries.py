@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections.abc import Iterable
 
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tillsight.constants import LINE_KEYS, PRODUCT_KEYS
 from tillsight.functions import line_revenue, money_sum, safe_ratio
-from tillsight.operators.ingest import RAW_COLUMNS, is_valid, keep_first_copy
+from tillsight.operators.ingest import is_valid, keep_first_copy
 from tillsight.operators.ordering import exact_median, ordered_stats
 from tillsight.operators.portfolio import abc_class_column, segment_label
 from tillsight.operators.products import KEYS, REVENUE_ORDER
 from tillsight.sources.checkpoints import materialize
 from tillsight.sources.sinks import write_table
-from tillsight.sources.versions import Versions, publish, read_published, sequence_of
+from tillsight.sources.versions import Versions, list_names, new_attempt, publish, read_published
 
 
 def build_product_summary(lines: DataFrame) -> DataFrame:
@@ -92,88 +93,106 @@ def read_summary(spark: SparkSession, root: str) -> DataFrame | None:
 # Incremental product totals: merge each newly received day into the table.
 # ---------------------------------------------------------------------------
 
-TOTALS_COLUMNS = [*PRODUCT_KEYS, "total_revenue", "total_qty", "transaction_count"]
+MEASURES = {"total_revenue": "decimal(38,2)", "total_qty": "bigint", "transaction_count": "bigint"}
+FEED_COLUMNS = [*LINE_KEYS, *PRODUCT_KEYS, "transaction_ts", "received_ts", "unit_price", "transaction_qty"]
+
+
+def _added_up(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*KEYS, *by).agg(*[F.sum(m).cast(t).alias(m) for m, t in MEASURES.items()])
 
 
 class ProductTotalsStore:
     """A product totals table kept current by merging days of received till lines.
 
-    Layout under ``root`` (``<name>`` is ``<first>_<last>.<attempt>``):
-      ``totals/<name>/``    the table after the merge of days first..last
-      ``seen/<name>/``      line keys merged from the rows received on those days
-      ``_commits/<name>``   marker, written last: days first..last are merged
+    Layout under ``root`` (an attempt has a random name):
+      ``seen/<attempt>/received_day=<day>/``      keys of the sale lines that a day added
+      ``changes/<attempt>/received_day=<day>/``   what the day adds to each product
+      ``_commits/<day>.<attempt>``                the day is merged, with this attempt's files
+      ``totals/<attempt>/``                       the table after an upsert
+      ``upserts/_commits/<number>.<attempt>``     the days that this version of the table holds
 
-    A day is merged once. Nothing is ever replaced: a merge that stopped before
-    its marker is simply never read, and the restart merges those days again
-    into new folders. A catch-up merge of several pending days in one pass gives
-    the same table as merging them one by one, because copies within the pass are
-    reduced to the first arrival first.
+    Each received day is a batch of its own with its own marker, so a stop after any day resumes
+    with the next one. Files without a marker are never read, and nothing is ever replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.versions = Versions(spark, root)
+        self.days = Versions(spark, root)
+        self.upserts = Versions(spark, os.path.join(root, "upserts"))
 
-    def commits(self) -> list[tuple[str, str, str]]:
-        out = []
-        for name in self.versions.committed():
-            first, last = sequence_of(name).split("_", 1)
-            out.append((first, last, name))
-        return sorted(out, key=lambda c: (c[1], c[0]))
+    def merged_days(self) -> dict[str, str]:
+        """Merged day -> the attempt that holds its files."""
+        return dict(name.split(".", 1) for name in self.days.committed())
 
     def is_merged(self, day: str) -> bool:
-        return any(first <= day <= last for first, last, _ in self.commits())
+        return day in self.merged_days()
+
+    def _day_rows(self, kind: str, days: dict[str, str]) -> DataFrame | None:
+        base = os.path.join(self.root, kind)
+        held = {a: set(list_names(self.spark, os.path.join(base, a))) for a in set(days.values())}
+        paths = [os.path.join(base, a, f"received_day={d}") for d, a in sorted(days.items()) if f"received_day={d}" in held[a]]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def _table(self) -> tuple[DataFrame | None, set[str]]:
+        """The latest version of the table and the days it holds."""
+        name = self.upserts.latest()
+        if name is None:
+            return None, set()
+        return (self.spark.read.parquet(os.path.join(self.root, "totals", name.split(".", 1)[1])),
+                set(json.loads(self.upserts.content(name))))
 
     def current(self) -> DataFrame | None:
-        commits = self.commits()
-        if not commits:
-            return None
-        return self.spark.read.parquet(os.path.join(self.root, "totals", commits[-1][2]))
+        """The table with every merged day, also those that a stop kept from the last upsert."""
+        table, held = self._table()
+        changes = self._day_rows("changes", {d: a for d, a in self.merged_days().items() if d not in held})
+        if table is None or changes is None:
+            return table if changes is None else _added_up(changes)
+        return _added_up(table.unionByName(changes))
 
     def merge(self, days: list[str], raw: DataFrame) -> bool:
-        """Merge the rows of ``raw`` received on ``days`` (``yyyy-MM-dd``); False when nothing was pending."""
-        pending = sorted(d for d in days if not self.is_merged(d))
-        if not pending:
-            return False
-        # A merge covers the days from its first to its last, so a day without a batch ends it:
-        # rows received for that day later must still count.
-        for earlier, later in zip(pending, pending[1:]):
-            if dt.date.fromisoformat(later) - dt.date.fromisoformat(earlier) > dt.timedelta(days=1):
-                cut = pending.index(later)
-                return self.merge(pending[:cut], raw) | self.merge(pending[cut:], raw)
-        first_day, last_day = pending[0], pending[-1]
-        name = self.versions.name(f"{first_day}_{last_day}")
-        batch = raw.where(F.to_date("received_ts").between(F.lit(first_day).cast("date"),
-                                                           F.lit(last_day).cast("date")))
-        valid = materialize(keep_first_copy(batch.select(*RAW_COLUMNS).where(is_valid())))
-        fresh = valid
-        earliest = valid.agg(F.min(F.to_date("transaction_ts")).cast("string")).first()[0]
-        if earliest is not None:
-            # An earlier copy of a line in this batch arrived no earlier than its
-            # sale date, so only merges that ended on or after that date can hold it.
-            paths = [os.path.join(self.root, "seen", n) for _, last, n in self.commits() if last >= earliest]
-            if paths:
-                seen = self.spark.read.parquet(*paths).select(*LINE_KEYS)
-                fresh = valid.join(seen, list(LINE_KEYS), "left_anti")
-        fresh = materialize(fresh.withColumn("revenue", line_revenue()))
-        write_table(fresh.select(*LINE_KEYS), os.path.join(self.root, "seen", name))
-        keyed = fresh.where(F.col("product_id").isNotNull() & F.col("product_detail").isNotNull()
-                            & F.col("product_category").isNotNull() & F.col("product_type").isNotNull())
-        delta = keyed.groupBy(*KEYS).agg(
+        """Merge the rows of ``raw`` received on ``days`` (``yyyy-MM-dd``); False when nothing was pending.
+
+        The days are prepared in one pass over their rows, which counts a line on the day of its
+        first copy, then recorded one by one and upserted into the table.
+        """
+        merged = self.merged_days()
+        pending = sorted(set(days) - merged.keys())
+        if pending:
+            attempt = new_attempt()
+            self._prepare(pending, merged, raw, attempt)
+            for day in pending:
+                self.days.commit(f"{day}.{attempt}")
+        self._upsert()
+        return bool(pending)
+
+    def _prepare(self, pending: list[str], merged: dict[str, str], raw: DataFrame, attempt: str) -> None:
+        received = F.to_date("received_ts")
+        days = [dt.date.fromisoformat(d) for d in pending]
+        low, high = (F.lit(str(d)).cast("timestamp_ntz") for d in (days[0], days[-1] + dt.timedelta(days=1)))
+        arrived = (F.col("received_ts") >= low) & (F.col("received_ts") < high)  # reaches the scan
+        batch = raw.select(*FEED_COLUMNS).where(arrived & received.isin(days) & is_valid())
+        fresh = materialize(keep_first_copy(batch).withColumn("received_day", received.cast("string")))
+        earliest = fresh.agg(F.min(F.to_date("transaction_ts")).cast("string")).first()[0]
+        # No copy of a line arrives before its sale date, so only days from that date on can hold one.
+        seen = self._day_rows("seen", {d: a for d, a in merged.items() if earliest and d >= earliest})
+        if seen is not None:
+            fresh = materialize(fresh.join(seen, list(LINE_KEYS), "left_anti"))
+        write_table(fresh.select(*LINE_KEYS, "received_day"), os.path.join(self.root, "seen", attempt), ("received_day",))
+        changes = fresh.dropna(subset=list(KEYS)).withColumn("revenue", line_revenue()).groupBy(*KEYS, "received_day").agg(
             money_sum("revenue").alias("total_revenue"),
             F.coalesce(F.sum("transaction_qty"), F.lit(0)).cast("bigint").alias("total_qty"),
-            F.count(F.lit(1)).alias("transaction_count"),
-        )
-        old = self.current()
-        merged = delta if old is None else old.unionByName(delta).groupBy(*KEYS).agg(
-            F.sum("total_revenue").cast("decimal(38,2)").alias("total_revenue"),
-            F.sum("total_qty").cast("bigint").alias("total_qty"),
-            F.sum("transaction_count").cast("bigint").alias("transaction_count"),
-        )
-        write_table(merged.select(*TOTALS_COLUMNS), os.path.join(self.root, "totals", name))
-        self.versions.commit(name)
-        return True
+            F.count(F.lit(1)).alias("transaction_count"))
+        write_table(changes, os.path.join(self.root, "changes", attempt), ("received_day",))
+
+    def _upsert(self) -> None:
+        """Write the table anew if days were merged that it does not hold."""
+        held, merged = self._table()[1], self.merged_days()
+        table = self.current()
+        if table is not None and merged.keys() - held:
+            name = self.upserts.name(f"{len(self.upserts.committed()):012d}")
+            write_table(table, os.path.join(self.root, "totals", name.split(".", 1)[1]))
+            self.upserts.commit(name, json.dumps(sorted(merged)).encode())
 
 
 def received_days(raw: DataFrame) -> list[str]:
@@ -183,8 +202,8 @@ def received_days(raw: DataFrame) -> list[str]:
 
 
 def merge_received_days(store: ProductTotalsStore, raw: DataFrame, days: Iterable[str],
-                        days_per_merge: int = 1) -> DataFrame | None:
-    """Merge the given received days of ``raw`` in date order, ``days_per_merge`` at a time."""
+                        days_per_merge: int = 31) -> DataFrame | None:
+    """Merge the given received days of ``raw`` in date order, preparing ``days_per_merge`` in one pass."""
     ordered = sorted(days)
     for i in range(0, len(ordered), days_per_merge):
         store.merge(ordered[i:i + days_per_merge], raw)

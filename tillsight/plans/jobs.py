@@ -471,14 +471,14 @@ def ingest_to_table(spark: SparkSession, folder: str, out: str, quarantine_out:
     return spark.read.parquet(path).drop("sale_month")
 
 
-def merge_product_summary(spark: SparkSession, folder: str, days_per_merge: int = 1,
+def merge_product_summary(spark: SparkSession, folder: str, days_per_merge: int = 31,
                           target: str | None = None) -> DataFrame:
     """Keep product totals current by merging the feed's received days in date order.
 
     ``target`` holds the totals, the seen line keys and the commit markers; a
     new folder under the shared folder is used when none is given. Days already
-    merged into ``target`` are skipped, so a rerun resumes where it stopped.
-    ``days_per_merge`` > 1 merges pending days together (catch-up), with the same result.
+    merged into ``target`` are skipped, so a rerun resumes where it stopped. Every
+    day is recorded as merged by itself; ``days_per_merge`` days share one pass over the feed.
     """
     raw = _tables(spark, folder).receipt_lines()
     store = SU.ProductTotalsStore(spark, target or run_dir(spark, "product_totals"))
@@ -489,8 +489,3 @@ def merge_product_summary(spark: SparkSession, folder: str, days_per_merge: int
             *PR.KEYS, PR.F.col("revenue").alias("total_revenue"), PR.F.col("units").alias("total_qty"),
             PR.F.col("transactions").alias("transaction_count")).limit(0)
     return current
-
-
-def merge_product_summary_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """The same merge run as a monthly catch-up: pending days are merged 31 at a time."""
-    return merge_product_summary(spark, folder, days_per_merge=31)

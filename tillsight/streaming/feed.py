@@ -5,10 +5,9 @@ Every micro-batch goes through the same steps:
 1. Rows without a sale time or a price go to the quarantine sink, if any.
 2. Valid rows are reduced to the first arrival of each (transaction_id, line_no)
    within the batch, then lines already seen in an earlier committed batch are
-   removed with an anti join against the seen-keys table. That table is
-   partitioned by sale month, and a batch reads only the months its own lines
-   carry, so the lookup stays bounded by the lateness of the feed, not by its
-   history.
+   removed with an anti join against the seen keys. These are kept by sale month,
+   and a batch reads only the months its own lines carry, so the lookup stays
+   bounded by the lateness of the feed, not by its history.
 3. The fresh sale lines (cleaned and with derived features) go to each sink.
 4. The batch's keys are recorded and every table commits the batch.
 
@@ -19,6 +18,7 @@ line, and nothing is ever overwritten.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Sequence
 
@@ -32,7 +32,7 @@ from tillsight.functions import clean_store_name, line_revenue, money_sum, safe_
 from tillsight.operators.ingest import RAW_COLUMNS, SALE_COLUMNS, is_valid, keep_first_copy, quarantine_reason
 from tillsight.operators.products import top_by_revenue
 from tillsight.operators.quality import delay_seconds, later_than
-from tillsight.streaming.tables import BatchKeyedTable, SnapshotTable
+from tillsight.streaming.tables import BatchKeyedTable, MonthlyKeys, SnapshotTable
 
 
 def _features(first: DataFrame) -> DataFrame:
@@ -50,24 +50,28 @@ def _month():
 
 
 class SeenLines:
-    """Keys of the sale lines merged by committed batches, partitioned by sale month."""
+    """Keys of the sale lines merged by committed batches, by sale month.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = BatchKeyedTable(spark, root, partition_by=["sale_month"])
+    With an allowance, months whose lines would all arrive too late to count are forgotten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, allowance_seconds: int | None = None):
+        self.table = MonthlyKeys(spark, root, LINE_KEYS)
+        self.allowance = allowance_seconds
 
     def fresh(self, valid: DataFrame, batch_id: int) -> DataFrame:
+        months = [r[0] for r in valid.select(_month()).distinct().collect()]
+        seen = self.table.read(months, batch_id)
         first = keep_first_copy(valid)
-        months = [r[0] for r in first.select(_month()).distinct().collect()]
-        if not months:
-            return first
-        seen = self.table.read(before=batch_id, lead_values=months)
-        if seen is None:
-            return first
-        keys = seen.select(*LINE_KEYS)
-        return first.join(keys, list(LINE_KEYS), "left_anti")
+        return first if seen is None else first.join(seen, list(LINE_KEYS), "left_anti")
 
     def record(self, fresh: DataFrame, batch_id: int) -> None:
-        self.table.write(fresh.select(*LINE_KEYS, _month().alias("sale_month")), batch_id)
+        found = fresh.groupBy(_month().alias("month")).agg(F.min("received_ts").alias("received")).collect()
+        received = [r["received"] for r in found if r["received"] is not None]
+        # Later batches arrive later, so none of their lines within the allowance was sold before this month.
+        first_month = "" if self.allowance is None or not received else (
+            min(received) - dt.timedelta(seconds=self.allowance)).strftime("%Y-%m")
+        self.table.write(fresh.select(*LINE_KEYS, _month().alias("month")), [r["month"] for r in found], batch_id, first_month)
 
     def commit(self, batch_id: int) -> None:
         self.table.commit(batch_id)
@@ -168,7 +172,7 @@ class FeedProcessor:
     def __init__(self, spark: SparkSession, state_root: str, sinks: Sequence[Sink],
                  allowance_seconds: int | None = None):
         self.spark = spark
-        self.seen = SeenLines(spark, os.path.join(state_root, "seen_lines"))
+        self.seen = SeenLines(spark, os.path.join(state_root, "seen_lines"), allowance_seconds)
         self.sinks = list(sinks)
         self.allowance = allowance_seconds
 

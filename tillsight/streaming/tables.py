@@ -37,11 +37,15 @@ def batch_number(name: str) -> int | None:
 
 
 class _BatchVersions:
-    """Committed attempt per batch, and the attempt this process is writing."""
+    """Committed attempt per batch, and the attempt this process is writing.
+
+    Markers are listed once; after that the one writer of a table knows what it commits.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.versions = Versions(spark, root)
         self.pending: dict[int, str] = {}
+        self.done: dict[int, str] | None = None
 
     def attempt(self, batch_id: int) -> str:
         if batch_id not in self.pending:
@@ -50,16 +54,25 @@ class _BatchVersions:
 
     def commit(self, batch_id: int, content: bytes = b"") -> None:
         if batch_id in self.pending:
-            self.versions.commit(self.pending.pop(batch_id), content)
+            name = self.pending.pop(batch_id)
+            self.versions.commit(name, content)
+            if self.done is not None:
+                self.done[batch_id] = min(name, self.done.get(batch_id, name))
 
     def committed(self) -> dict[int, str]:
         """Batch number -> its committed attempt (the first one, should a batch have committed twice)."""
-        out: dict[int, str] = {}
-        for name in self.versions.committed():
-            b = batch_number(name)
-            if b is not None and b not in out:
-                out[b] = name
-        return out
+        if self.done is None:
+            self.done = {}
+            for name in self.versions.committed():
+                b = batch_number(name)
+                if b is not None:
+                    self.done.setdefault(b, name)
+        return self.done
+
+    def latest_content(self, before: int | None = None) -> dict:
+        """What the marker of the last batch (before ``before``) holds."""
+        done = [b for b in self.committed() if before is None or b < before]
+        return json.loads(self.versions.content(self.committed()[max(done)]).decode("utf-8")) if done else {}
 
 
 #: Tasks that write one partition of a batch; a single month or bucket never waits for one task.
@@ -74,10 +87,7 @@ def spread(rows: DataFrame):
 class BatchKeyedTable:
     """Rows appended per micro-batch, laid out as ``data/<partition columns>/batch=<attempt>/``.
 
-    Rows are spread over ``WRITERS`` tasks per partition; Spark joins small ones. Because the batch is the last level, a reader that needs only
-    some values of the first partition column (say two sale months) lists only
-    those folders, so what it reads is bounded by how far back the data reaches,
-    not by how many batches have run.
+    Rows are spread over ``WRITERS`` tasks per partition; Spark joins small ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
@@ -99,27 +109,52 @@ class BatchKeyedTable:
     def committed_batches(self) -> list[int]:
         return sorted(self.batches.committed())
 
-    def read(self, before: int | None = None, only: int | None = None,
-             lead_values: Sequence[str] | None = None) -> DataFrame | None:
-        """Rows of committed batches (before ``before``, or just batch ``only``), without the batch column.
-
-        ``lead_values`` restricts the first partition column to those values.
-        """
-        done = self.batches.committed()
-        names = [n for b, n in sorted(done.items())
-                 if (before is None or b < before) and (only is None or b == only)]
-        if not names:
+    def read(self, only: int | None = None) -> DataFrame | None:
+        """Rows of all committed batches, or of batch ``only``, without the batch column."""
+        names = [n for b, n in sorted(self.batches.committed().items()) if only is None or b == only]
+        if not names or not list_dir(self.spark, self.data):
             return None
-        if self.partition_by and lead_values is not None:
-            lead = self.partition_by[0]
-            present = set(list_dir(self.spark, self.data))
-            roots = [os.path.join(self.data, f"{lead}={v}") for v in lead_values if f"{lead}={v}" in present]
-        else:
-            roots = [self.data] if list_dir(self.spark, self.data) else []
-        if not roots:
-            return None
-        df = self.spark.read.option("basePath", self.data).parquet(*roots)
-        return df.where(F.col("batch").isin(names)).drop("batch")
+        return self.spark.read.parquet(self.data).where(F.col("batch").isin(names)).drop("batch")
+
+
+class MonthlyKeys:
+    """Keys seen by earlier batches, by month, under ``data/<attempt>/month=<month>/``.
+
+    The marker of each batch names the folders that hold each month's keys. A month that has
+    ``FOLDERS`` of them is written anew as one, so what a batch reads does not grow with the
+    number of batches before it.
+    """
+
+    FOLDERS = 32
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        self.spark = spark
+        self.data = os.path.join(root, "data")
+        self.keys = list(keys)
+        self.batches = _BatchVersions(spark, root)
+        self.pending: dict[int, dict[str, list[str]]] = {}
+
+    def read(self, months: Sequence[str], before: int) -> DataFrame | None:
+        """Keys of the given months from batches before ``before``."""
+        held = self.batches.latest_content(before)
+        paths = [os.path.join(self.data, folder) for m in months for folder in held.get(m, [])]
+        return self.spark.read.parquet(*paths).select(*self.keys) if paths else None
+
+    def write(self, rows: DataFrame, months: Sequence[str], batch_id: int, first_month: str = "") -> None:
+        """Add ``rows`` (keys and month), which lie in ``months``; forget months before ``first_month``."""
+        attempt = self.batches.attempt(batch_id)
+        held = {m: folders for m, folders in self.batches.latest_content(batch_id).items() if m >= first_month}
+        for m in months:
+            if len(held.get(m, [])) >= self.FOLDERS:
+                rows = rows.unionByName(self.read([m], batch_id).withColumn("month", F.lit(m)))
+                held[m] = []
+            held[m] = [*held.get(m, []), f"{attempt}/month={m}"]
+        if months:
+            write_table(rows.repartition("month", spread(rows)), os.path.join(self.data, attempt), ("month",))
+        self.pending[batch_id] = held
+
+    def commit(self, batch_id: int) -> None:
+        self.batches.commit(batch_id, json.dumps(self.pending.pop(batch_id)).encode("utf-8"))
 
 
 class SnapshotTable:
@@ -146,10 +181,7 @@ class SnapshotTable:
 
     def manifest(self, before: int | None = None) -> dict[str, str]:
         """Partition value -> folder of its current version, as of the last committed batch before ``before``."""
-        done = {b: n for b, n in self.batches.committed().items() if before is None or b < before}
-        if not done:
-            return {}
-        return json.loads(self.batches.versions.content(done[max(done)]).decode("utf-8"))
+        return self.batches.latest_content(before)
 
     def _read(self, manifest: dict[str, str], parts: Sequence[str] | None = None) -> DataFrame | None:
         paths = [os.path.join(self.data, rel) for p, rel in sorted(manifest.items()) if parts is None or p in parts]
