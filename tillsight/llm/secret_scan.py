@@ -22,6 +22,8 @@ HEX = r"[0-9a-f]{32,}"
 RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+"
 #: Characters in the sliding window; shorter runs are no candidates.
 WINDOW = 20
+#: A run is measured in pieces of so many characters, as finding a place in a string takes longer the further in it lies.
+PIECE = 200
 #: Character classes in the order they are tried, and the bits a character a window must reach.
 CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F]+$", 3.2), (r"^[0-9A-Z]+$", 3.6), (r"^[0-9a-z]+$", 3.6), (r"", 3.9))
 #: Runs that look random but are harmless: placeholders, UUIDs, paths and dates.
@@ -51,22 +53,39 @@ def _count(window: Column, character: Column) -> Column:
     return F.length(window) - F.length(F.replace(window, character, F.lit("")))
 
 
+def _part(n: Column) -> Column:
+    """What a character that a window holds ``n`` times takes off the window's entropy."""
+    return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
+
+
 def peak_entropy(run: Column, window: int = WINDOW) -> Column:
-    """Highest Shannon entropy, in bits a character, of any ``window`` characters in a row."""
-    def part(n: Column) -> Column:
-        return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
-
-    def step(state: Column, i: Column) -> Column:
-        held = F.substring(run, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        came, gone = F.substring(run, i, F.lit(1)), F.substring(run, i - window, F.lit(1))
-        left = F.when(i > window, _count(held, gone)).otherwise(0)
-        before = _count(held, came) - F.when((i > window) & (came == gone), 1).otherwise(0)
-        total = state["sum"] - F.when(i > window, part(left) - part(left - 1)).otherwise(0.0) + part(before + 1) - part(before)
-        bits = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
+    """Highest Shannon entropy, in bits a character, of any ``window`` characters in a row.
+
+    Each piece of the run reaches ``window - 1`` characters into the next, so every window lies
+    whole in one piece. Runs shorter than the window have 0 bits.
+    """
+    pieces = F.regexp_extract_all(run, F.lit(f"(?s)(?=(.{{1,{PIECE + window - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    return F.aggregate(pieces, F.lit(0.0), lambda peak, piece: F.greatest(peak, _peak_of_piece(piece, window)))
+
+
+def _peak_of_piece(run: Column, window: int) -> Column:
+    # Each transform works out its values once; later ones refer to them several times.
+    moves = F.transform(F.sequence(F.lit(1), F.length(run)), lambda i: F.struct(
+        i.alias("i"), F.substring(run, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window))).alias("held"),
+        F.substring(run, i, F.lit(1)).alias("came"), F.when(i > window, F.substring(run, i - window, F.lit(1))).alias("gone")))
+    counts = F.transform(moves, lambda x: F.struct(
+        x["i"].alias("i"), F.coalesce(_count(x["held"], x["gone"]), F.lit(0)).alias("gone"),
+        (_count(x["held"], x["came"]) - F.coalesce((x["came"] == x["gone"]).cast("int"), F.lit(0))).alias("came")))
+    changes = F.transform(counts, lambda x: F.struct(
+        x["i"].alias("i"), (_part(x["came"] + 1) - _part(x["came"]) - _part(x["gone"]) + _part(x["gone"] - 1)).alias("by")))
+
+    def step(state: Column, x: Column) -> Column:
+        total = state["sum"] + x["by"]
+        bits = F.when(x["i"] >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
         return F.struct(total.alias("sum"), F.greatest(state["peak"], bits).alias("peak"))
 
     start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("peak"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(run)), start, step, lambda state: state["peak"])
+    return F.aggregate(changes, start, step, lambda state: state["peak"])
 
 
 def _looks_random(run: Column) -> Column:
