@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tillsight.operators import breakdowns, quality
+from tillsight.operators import baskets, breakdowns, quality
 from tillsight.operators.ordering import Order, ordered_stats
 from tillsight.plans import jobs
 from tillsight.sources import read_receipt_lines
@@ -73,3 +73,10 @@ def test_jobs_publish_one_complete_version_per_run(spark, small, tmp_path):
 def test_exported_table_reads_back_as_it_was(spark, small):
     exported, table = (sorted(map(tuple, f(spark, small).collect()), key=str) for f in (jobs.export_product_table, jobs.drilldown_table))
     assert exported == table
+
+
+def test_products_on_one_receipt(spark):
+    rows = [(1, 7, 1), (1, 8, 2), (1, 8, 1), (2, 7, 1), (2, 8, 1), (2, 9, 1), (3, 7, 1), (4, 9, 1), (4, 7, -1), (5, None, 1), (5, 8, 0)]
+    lines = spark.createDataFrame(rows, "transaction_id long, product_id long, transaction_qty long")
+    got = {tuple(r) for r in baskets.products_bought_together(lines).collect()}
+    assert got == {(7, 8, 2, 3, 2, 2 * 4 / 6), (7, 9, 1, 3, 2, 4 / 6), (8, 9, 1, 2, 2, 1.0)}

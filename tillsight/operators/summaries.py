@@ -76,6 +76,19 @@ def build_store_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def build_dashboard_cube(lines: DataFrame) -> DataFrame:
+    """Revenue, units and lines per store name, product and hour, nulls kept as values of their own.
+
+    Headline figures, product totals and the breakdowns of any selection of stores, categories
+    and types add up from these rows alone.
+    """
+    return lines.groupBy("store_location", *PRODUCT_KEYS, "hour", "time_slot").agg(
+        money_sum("revenue").alias("revenue"),
+        F.coalesce(F.sum("transaction_qty"), F.lit(0)).cast("bigint").alias("units"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def write_summary(df: DataFrame, root: str) -> str:
     """Publish ``df`` as the new version of the summary table under ``root``.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.constants import PARETO_SHARE, TOP_FRACTION, TOP_N_DEFAULT
 from tillsight.operators import approx as A
+from tillsight.operators import baskets as BA
 from tillsight.operators import breakdowns as B
 from tillsight.operators import ingest as I
 from tillsight.operators import learning as L
@@ -399,6 +400,13 @@ def build_store_summary(spark: SparkSession, folder: str, out: str | None = None
     return SU.read_summary(spark, out)
 
 
+def dashboard_cube(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the table that answers any dashboard selection without the sale lines, as the new version under ``out``."""
+    out = out or run_dir(spark, "dashboard-cube")
+    SU.write_summary(SU.build_dashboard_cube(_lines(spark, folder)), out)
+    return SU.read_summary(spark, out)
+
+
 def store_summary_vs_master(spark: SparkSession, folder: str) -> DataFrame:
     """Stores on the sale lines beside those in the master, with what differs."""
     return Q.store_summary_vs_master(_lines(spark, folder), load_store_master(spark, folder))
@@ -409,6 +417,11 @@ def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return Q.product_price_changes(_lines(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products on the same receipt, and how much more often than chance they meet."""
+    return BA.products_bought_together(_lines(spark, folder))
+
+
 def revenue_by_week(spark, folder, stores: Names = None, categories: Names = None, types: Names = None):
     """Revenue and lines of the selection per store and sale week."""
     return B.revenue_by_week(_selected(spark, folder, stores, categories, types))

@@ -537,3 +537,17 @@ FROM (SELECT store_id, (SELECT any_value(master_location) FROM masters m WHERE m
              (SELECT CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) FROM named n WHERE n.store_id = i.store_id) AS total_revenue,
              (SELECT count(*) FROM sale_lines s WHERE s.store_id = i.store_id AND store_location IS NULL) AS unnamed_lines
       FROM ids i) r"""
+
+DASHBOARD_CUBE = _with(SALE_LINES) + """
+SELECT store_location, product_id, product_detail, product_category, product_type, hour, time_slot,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, CAST(sum(transaction_qty) AS BIGINT) AS units, count(*) AS lines
+FROM sale_lines GROUP BY ALL"""
+
+PRODUCTS_BOUGHT_TOGETHER = _with(SALE_LINES) + """
+, held AS (SELECT DISTINCT transaction_id, product_id FROM sale_lines WHERE product_id IS NOT NULL AND transaction_qty > 0),
+each AS (SELECT product_id, count(*) AS n FROM held GROUP BY ALL),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS receipts_both
+          FROM held a JOIN held b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, receipts_both, a.n AS receipts_a, b.n AS receipts_b,
+       receipts_both::DOUBLE * (SELECT count(DISTINCT transaction_id) FROM held) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN each a ON a.product_id = product_a JOIN each b ON b.product_id = product_b"""
