@@ -113,3 +113,25 @@ def test_pipeline_keeps_clean_documents(spark, small):
         assert left.columns == docs.columns
     assert 0.5 * docs.count() < left.count() < docs.count()
     assert corpus_pipeline.run(spark, small).select("doc_id").distinct().count() == left.count()
+
+
+def test_pipeline_decides_by_row(spark, tmp_path, monkeypatch):
+    # Made-up texts; the score stands in for a fitted model, so that one word decides.
+    random.seed(12)
+    vocabulary = [f"word{i}" for i in range(3000)]
+    copied, unnamed, leaked, *clean = (" ".join(random.choices(vocabulary, k=40)) for _ in range(7))
+    item = " ".join(random.choices(vocabulary, k=20)) + ". " + " ".join(random.choices(vocabulary, k=6))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(toxicity, "score_toxicity", lambda docs, model, id_column="doc_id": docs.selectExpr(
+        f"{id_column} as doc_id", "if(text like '%vile%', 1d, 0d) as score"))
+
+    def left(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        return sorted(map(tuple, stage(spark, docs, str(tmp_path)).collect()), key=str)
+
+    stay = [(7, clean[0]), (None, clean[1]), (None, None), (None, None)]
+    assert left(corpus_pipeline.drop_toxic, [*stay, (7, "vile"), (None, "vile")]) == sorted(stay, key=str)
+    assert left(corpus_pipeline.drop_benchmark_leaks, [*stay, (7, f"{leaked} {item}"), (None, f"{leaked} {item}")]) == sorted(stay, key=str)
+    copies = [(9, copied), (4, copied), (4, copied), (None, copied), (7, copied + " more"), (None, unnamed), (None, unnamed)]
+    assert left(corpus_pipeline.drop_near_duplicates, [*stay, *copies]) == sorted([*stay, (4, copied), (None, unnamed)], key=str)
