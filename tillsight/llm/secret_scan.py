@@ -101,15 +101,15 @@ def _looks_random(run: Column) -> Column:
 def find_secrets(documents: DataFrame, text_column: str = "text", column: str = "secrets") -> DataFrame:
     """Add ``column``: the secrets of each text by start, then kind; places count code points.
 
-    ``value`` is the matched text. Runs that only the entropy finds are left out where a pattern's
-    match overlaps them. A null or empty text has an empty list.
+    ``value`` is the matched text. Runs that the entropy finds are left out where they lie within a
+    pattern's match; those that reach beyond it stand beside it. A null or empty text has an empty list.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     fixed = F.concat(_spans(text, "assign", ASSIGN, lambda hit: F.length(F.regexp_extract(hit, ASSIGN, 2)) >= 8),
                      _spans(text, "access", ACCESS, lambda hit: F.lit(True)), _spans(text, "hex", HEX, lambda hit: F.lit(True)))
     out = documents.withColumn("_fixed", fixed).withColumn("_runs", _spans(text, "entropy", RUN, _looks_random))
-    free = F.filter("_runs", lambda run: ~F.exists("_fixed", lambda x: (x["start"] < run["end"]) & (run["start"] < x["end"])))
-    return out.withColumn(column, F.array_sort(F.concat("_fixed", free))).drop("_fixed", "_runs")
+    beyond = F.filter("_runs", lambda run: ~F.exists("_fixed", lambda x: (x["start"] <= run["start"]) & (run["end"] <= x["end"])))
+    return out.withColumn(column, F.array_sort(F.concat("_fixed", beyond))).drop("_fixed", "_runs")
 
 
 def mask_secrets(documents: DataFrame, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
