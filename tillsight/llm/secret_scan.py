@@ -1,10 +1,10 @@
 """Finding and masking secrets in texts, with Spark's own functions only.
 
 Three fixed patterns find assigned passwords and tokens, access keys and long hexadecimal strings.
-Beside them, every long run of key characters with a digit is measured: the Shannon entropy of
+Beside them, every long run of key characters is measured: the Shannon entropy of
 a window that slides over it, kept up to date from the counts of the character that enters and
 the one that leaves, must reach the limit of the run's character class. An allow-list drops
-harmless runs. Each text is handled within its row, so nothing is shuffled.
+harmless runs, numbers among them. Each text is handled within its row, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -18,17 +18,17 @@ KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-#: A whole run of key characters that holds a digit.
-RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+"
 #: Characters in the sliding window; shorter runs are no candidates.
 WINDOW = 20
+#: A whole run of key characters that fills the window.
+RUN = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
 #: A run is measured in pieces of so many characters, as finding a place in a string takes longer the further in it lies.
 PIECE = 200
 #: Character classes in the order they are tried, and the bits a character a window must reach.
-CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F]+$", 3.2), (r"^[0-9A-Z]+$", 3.6), (r"^[0-9a-z]+$", 3.6), (r"", 3.9))
-#: Runs that look random but are harmless: placeholders, UUIDs, paths and dates.
+CLASSES = ((r"^[0-9a-fA-F]+$", 3.2), (r"^[0-9A-Z]+$", 3.6), (r"^[0-9a-z]+$", 3.6), (r"", 3.9))
+#: Runs that look random but are harmless: placeholders, UUIDs, paths, dates and numbers.
 ALLOWED = (r"(?i)example|sample|placeholder|changeme|dummy|x{6}", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}")
+           r"^/?(?:[A-Za-z]++[/_-])++[A-Za-z]*[0-9]{0,4}$", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}", r"^[0-9]+$")
 
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -95,7 +95,7 @@ def _looks_random(run: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | run.rlike(pattern)
-    return F.when(F.length(run) < WINDOW, False).when(allowed, False).otherwise(peak_entropy(run) >= limit)
+    return F.when(allowed, False).otherwise(peak_entropy(run) >= limit)
 
 
 def find_secrets(documents: DataFrame, text_column: str = "text", column: str = "secrets") -> DataFrame:
