@@ -98,11 +98,11 @@ def _digests(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.array([_mix(s, odd).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for odd in (_ODD, _ODD2))
 
 
-_CLASSES = "chunk long, doc_id long, n long, a long, b long, counted long, shared long"
+_CLASSES = "chunk long, doc_id long, text_hash long, n long, a long, b long, counted long, shared long"
 _PARTS = "bucket int, keys binary, owners binary, digests binary"
 
 
-def _count_part(chunk: int, sets: list[np.ndarray], names, buckets: int) -> Iterator[pd.DataFrame]:
+def _count_part(chunk: int, sets: list[np.ndarray], names, text_hashes: list[int], buckets: int) -> Iterator[pd.DataFrame]:
     """One row per document, and one per bucket with each of the chunk's runs of even hash once."""
     a, b = _digests(sets)
     even = [s[(s & np.uint64(1)) == 0] for s in sets]
@@ -116,7 +116,7 @@ def _count_part(chunk: int, sets: list[np.ndarray], names, buckets: int) -> Iter
         held = a[owner]
         many = np.minimum.reduceat(held, first) != np.maximum.reduceat(held, first)
     shared = np.bincount(owner, np.repeat(many, np.diff(np.append(first, len(runs)))), len(sets)).astype(np.int64)
-    yield pd.DataFrame({"chunk": chunk, "doc_id": names, "n": [len(s) for s in sets], "a": a, "b": b, "counted": counted, "shared": shared})
+    yield pd.DataFrame({"chunk": chunk, "doc_id": names, "text_hash": text_hashes, "n": [len(s) for s in sets], "a": a, "b": b, "counted": counted, "shared": shared})
     keys, owners = runs[first], np.where(many, _MANY, owner[first].astype(np.uint16))
     shift = np.uint64(64 - buckets.bit_length() + 1)
     cuts = np.searchsorted(keys >> shift, np.arange(buckets + 1)) if buckets > 1 else [0, len(keys)]
@@ -151,10 +151,10 @@ def _count_runs(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     buckets = 1 << max(4, int(characters // BUCKET_CHARACTERS).bit_length())
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, sets, names, size = RunSets(), [], [], 0
+        known, sets, names, text_hashes, size = RunSets(), [], [], [], 0
 
         def part() -> Iterator[pd.DataFrame]:
-            for out in _count_part(int.from_bytes(os.urandom(7), "little"), sets, pd.array(names, "Int64"), buckets):
+            for out in _count_part(int.from_bytes(os.urandom(7), "little"), sets, pd.array(names, "Int64"), text_hashes, buckets):
                 yield out.assign(**{c: pd.Series([None] * len(out), dtype=object) for c in columns if c not in out})[columns]
 
         for frame in frames:
@@ -164,9 +164,10 @@ def _count_runs(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
                 for x in range(0, len(new), 50_000):
                     if len(sets) + len(new[x: x + 50_000]) > 60_000 or size > 2 * GATHERED:
                         yield from part()
-                        sets, names, size = [], [], 0
+                        sets, names, text_hashes, size = [], [], [], 0
                     sets += new[x: x + 50_000]
                     names += ids.iloc[a + x: min(b, a + x + 50_000)].tolist()
+                    text_hashes += frame["text_hash"].iloc[a + x: min(b, a + x + 50_000)].tolist()
                     size += sum(map(len, new[x: x + 50_000]))
         if sets:
             yield from part()
@@ -326,13 +327,16 @@ def link_texts(documents: DataFrame, id_column: str = "doc_id", text_column: str
     """Per document: doc_id, n_shingles (size of its set of word runs), component_id.
 
     Documents link when their sets' common runs are at least three quarters of all their runs; the
-    component is the smallest id reachable by links. A text of fewer than five words is one run;
+    component is the smallest id reachable by links. Different texts may share an id or have none. A text of fewer than five words is one run;
     null, empty and blank texts have no runs and link with nothing.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     classes, able = _count_runs(texts)
-    firsts = keep(classes.filter("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("rep")), "classes")
-    asked = keep(firsts.join(able, "a").filter("rep is not null"), "asked-classes")
+    # A class has a number of its own; one row that holds its text is found by id and text.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "text_hash")).alias("first")
+    firsts = keep(classes.filter("n > 0").groupBy("a", "b").agg(first).select(
+        "a", "b", "first.doc_id", "first.text_hash", F.monotonically_increasing_id().alias("rep")), "classes")
+    asked = keep(firsts.join(able, "a"), "asked-classes")
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = RunSets()
@@ -342,14 +346,18 @@ def link_texts(documents: DataFrame, id_column: str = "doc_id", text_column: str
                 own = known.of(every[x:y])
                 a, b = _digests(own)
                 part = frame.iloc[x:y]
-                same = (part["a"].to_numpy() == a) & (part["b"].to_numpy() == b)  # rows may share an id but not a text
+                same = (part["a"].to_numpy() == a) & (part["b"].to_numpy() == b)
                 yield pd.DataFrame({"rep": part["rep"].to_numpy(), "n": [len(s) for s in own], "runs": [s.view(np.int64) for s in own]})[same]
 
-    chosen = texts.withColumnRenamed("doc_id", "rep").join(small_side(asked, asked.count()), "rep")
-    found = keep(chosen.select("rep", "text", "a", "b").mapInPandas(sets, "rep long, n long, runs array<long>").dropDuplicates(["rep", "n"]), "run-sets")
+    places = small_side(asked.withColumnRenamed("doc_id", "first_id"), asked.count())
+    chosen = texts.join(places, (texts["text_hash"] == places["text_hash"]) & texts["doc_id"].eqNullSafe(places["first_id"]))
+    found = keep(chosen.select("rep", "text", "a", "b").mapInPandas(sets, "rep long, n long, runs array<long>").dropDuplicates(["rep"]), "run-sets")
     roots = _join_sets(found).groupBy("rep").agg(F.min("root").alias("root"))
-    labels = keep(firsts.join(roots, "rep", "left").select("a", "b", F.coalesce("root", "rep").alias("root")), "class-roots")
-    return classes.join(labels, ["a", "b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"))
+    linked = keep(firsts.join(roots, "rep").select("rep", "doc_id", "root"), "class-roots")
+    least = keep(linked.groupBy("root").agg(F.min("doc_id").alias("least")), "least-ids")
+    named = linked.join(small_side(least, least.count()), "root").select("rep", "least")
+    labels = keep(firsts.join(named, "rep", "left").select("a", "b", F.coalesce("least", "doc_id").alias("component")), "components")
+    return classes.join(labels, ["a", "b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def text_links(spark: SparkSession, folder: str) -> DataFrame:
