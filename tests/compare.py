@@ -10,7 +10,7 @@ import duckdb
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in ("receipt_lines", "product_master", "store_master"):
+    for t in ("receipt_lines", "product_master", "store_master", "delivery_lines", "price_list"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

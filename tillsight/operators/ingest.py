@@ -142,20 +142,25 @@ def store_name_cleaning(raw: DataFrame) -> DataFrame:
     )
 
 
+def spread_by_month(lines: DataFrame, files_per_month: int) -> DataFrame:
+    """``lines`` with their ``sale_month``, dealt to ``files_per_month`` writer groups a month by a hash of the line key.
+
+    No store or product, however popular, lands in a single task.
+    """
+    out = lines.withColumn("sale_month", F.date_format("transaction_ts", "yyyy-MM"))
+    return out.repartition(F.col("sale_month"), F.pmod(F.xxhash64(*LINE_KEYS), F.lit(files_per_month)))
+
+
 def write_sale_lines(lines: DataFrame, root: str, quarantine: DataFrame | None = None,
                      quarantine_root: str | None = None, files_per_month: int = 64) -> str:
     """Publish clean sale lines as a new version under ``root``, partitioned by sale month.
 
     Nothing is replaced: each run writes a new version folder and commits it
     last, so a rerun, or a restart after a stop, yields one complete set of rows
-    and readers (``read_sale_lines``) never see a half-written one. Rows are spread
-    over ``files_per_month`` writer groups per month by a hash of the line key, so
-    no store or product, however popular, lands in a single task; size it to one
-    month's bytes over the wanted file size.
+    and readers (``read_sale_lines``) never see a half-written one. Size
+    ``files_per_month`` to one month's bytes over the wanted file size.
     """
-    out = lines.withColumn("sale_month", F.date_format("transaction_ts", "yyyy-MM"))
-    spread = F.pmod(F.xxhash64(*LINE_KEYS), F.lit(files_per_month))
-    path = publish(out.repartition(F.col("sale_month"), spread), root, partition_by=("sale_month",))
+    path = publish(spread_by_month(lines, files_per_month), root, partition_by=("sale_month",))
     if quarantine is not None and quarantine_root is not None:
         publish(quarantine, quarantine_root)
     return path

@@ -174,6 +174,31 @@ def _bucketed(df, order, group, position, dense_rank, running_sum, total, count,
     return out.drop(*drop)
 
 
+def last_known(df: DataFrame, column: str, order: Order, name: str, *, partition_by: Sequence[str],
+               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``name``: the last non-null ``column`` of the group up to and including the row, along an ascending ``order``.
+
+    Large groups are cut into ranges like in ``ordered_stats``; what a range ends with is carried
+    into the ranges after it.
+    """
+    group = list(partition_by)
+    df = materialize(df)
+    largest, rows = _group_sizes(df, group)
+    if largest <= rows_per_bucket:
+        w = Window.partitionBy(*group).orderBy(*order.sort_columns()).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(name, F.last(column, ignorenulls=True).over(w))
+    ranges = df.repartitionByRange(ceil(rows / rows_per_bucket), *[F.col(c).asc() for c in group], *order.sort_columns())
+    bucketed = materialize(ranges.withColumn("_bk", F.spark_partition_id()))
+    keys = [*group, "_bk"]
+    known = F.when(F.col(column).isNotNull(), F.struct(*[c for c, _ in order.keys]))
+    ends = bucketed.groupBy(*keys).agg(F.max_by(column, known).alias("_end"))
+    before = Window.partitionBy(*group).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*[F.col(c).alias(f"_g_{c}") for c in keys], F.last("_end", ignorenulls=True).over(before).alias("_carried"))
+    joined = bucketed.join(carried, [bucketed[c].eqNullSafe(carried[f"_g_{c}"]) for c in keys])
+    w = Window.partitionBy(*keys).orderBy(*order.sort_columns()).rowsBetween(Window.unboundedPreceding, 0)
+    return joined.withColumn(name, F.coalesce(F.last(column, ignorenulls=True).over(w), "_carried")).select(*df.columns, name)
+
+
 def exact_median(
     df: DataFrame,
     value: str,

@@ -183,3 +183,12 @@ def product_price_changes(lines: DataFrame) -> DataFrame:
     turn = F.row_number().over(Window.partitionBy("product_id", "unit_price").orderBy("day"))
     return (sold.withColumn("_day", day).withColumn("_period", F.col("_day") - turn).groupBy("product_id", "unit_price", "_period")
             .agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.sum("n").alias("lines")).drop("_period"))
+
+
+def refund_report(lines: DataFrame) -> DataFrame:
+    """Per store and product id: sales and refunds side by side, and refunds per sale (null without sales)."""
+    sold, refunded = F.col("transaction_qty") > 0, F.col("transaction_qty") < 0
+    return lines.where("product_id is not null and transaction_qty <> 0").groupBy("store_id", "product_id").agg(
+        F.count_if(sold).alias("sold_lines"), money_sum(F.when(sold, F.col("revenue"))).alias("sold_revenue"),
+        F.count_if(refunded).alias("refund_lines"), money_sum(F.when(refunded, F.col("revenue"))).alias("refund_revenue"),
+    ).withColumn("refund_rate", F.when(F.col("sold_lines") > 0, F.col("refund_lines") / F.col("sold_lines")))

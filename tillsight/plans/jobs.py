@@ -22,14 +22,18 @@ from tillsight.operators import ingest as I
 from tillsight.operators import learning as L
 from tillsight.operators import masters as M
 from tillsight.operators import portfolio as P
+from tillsight.operators import prices as PC
 from tillsight.operators import products as PR
 from tillsight.operators import quality as Q
+from tillsight.operators import repairs as RE
+from tillsight.operators import reporting as RP
 from tillsight.operators import selection as S
+from tillsight.operators import sessions as SE
 from tillsight.operators import stores as ST
 from tillsight.operators import summaries as SU
 from tillsight.sources import TableSet, export_csv
-from tillsight.sources.checkpoints import run_dir
-from tillsight.sources.versions import publish
+from tillsight.sources.checkpoints import materialize, run_dir
+from tillsight.sources.versions import publish, read_published
 
 Names = Sequence[str] | None
 
@@ -75,6 +79,20 @@ def ingest_receipt_lines(spark: SparkSession, folder: str, out: str | None = Non
     return ingest_to_table(spark, folder, os.path.join(out, "sale_lines"), os.path.join(out, "quarantine"))
 
 
+def repair_rejected_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Recover lines without a sale time or a price from their receipt and the product's last known price.
+
+    Publishes the repaired lines and, with the reason, those that stay in quarantine as new versions under
+    ``out`` (``repaired`` and ``quarantine``), so a rerun replaces both; returns all of them.
+    """
+    out = out or run_dir(spark, "repairs")
+    found = materialize(RE.repair_rejected_lines(_tables(spark, folder).receipt_lines(), _lines(spark, folder)))
+    publish(found.where("repaired"), os.path.join(out, "repaired"))
+    publish(found.where("not repaired").withColumn("reason", I.quarantine_reason()), os.path.join(out, "quarantine"))
+    repaired, left = (read_published(spark, os.path.join(out, part)) for part in ("repaired", "quarantine"))
+    return repaired.unionByName(left.drop("reason"))
+
+
 def rejected_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows per data-quality reason (duplicate copy, missing time, missing price, accepted)."""
     return I.rejected_line_counts(_tables(spark, folder).receipt_lines())
@@ -407,6 +425,11 @@ def dashboard_cube(spark: SparkSession, folder: str, out: str | None = None) ->
     return SU.read_summary(spark, out)
 
 
+def publish_reporting_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish sale lines, product summary and store summary as one set under ``out``; what each table covers."""
+    return RP.publish_reporting_tables(_tables(spark, folder).receipt_lines(), out or run_dir(spark, "reporting-tables"))
+
+
 def store_summary_vs_master(spark: SparkSession, folder: str) -> DataFrame:
     """Stores on the sale lines beside those in the master, with what differs."""
     return Q.store_summary_vs_master(_lines(spark, folder), load_store_master(spark, folder))
@@ -417,6 +440,45 @@ def product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return Q.product_price_changes(_lines(spark, folder))
 
 
+def price_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the till and delivery lines sold off the list price of their day as the new version under ``out``."""
+    out = out or run_dir(spark, "price-audit")
+    tables = _tables(spark, folder)
+    publish(PC.price_audit(_lines(spark, folder), tables.delivery_lines(), tables.price_list()), out)
+    return read_published(spark, out)
+
+
+def store_price_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest and highest price of each product and week over all stores, and the stores off the list price."""
+    tables = _tables(spark, folder)
+    return PC.store_price_spread(_lines(spark, folder), tables.delivery_lines(), tables.price_list())
+
+
+def price_change_effect(spark: SparkSession, folder: str, days: int = PC.WINDOW_DAYS) -> DataFrame:
+    """Units and revenue of each product before and after its list price changed."""
+    return PC.price_change_effect(_lines(spark, folder), _tables(spark, folder).price_list(), days)
+
+
+def refund_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, refunds and refund rate per store and product."""
+    return Q.refund_report(_lines(spark, folder))
+
+
+def store_trading_sessions(spark: SparkSession, folder: str, silence_seconds: int = SE.SILENCE_SECONDS) -> DataFrame:
+    """Each store's sales in sessions parted by silences of three hours or more."""
+    return SE.store_trading_sessions(_lines(spark, folder), silence_seconds)
+
+
+def frequent_product_sets(spark: SparkSession, folder: str, one_in: int = 20_000) -> DataFrame:
+    """Sets of three or more products that many receipts hold together."""
+    return BA.frequent_product_sets(_lines(spark, folder), one_in)
+
+
+def product_delisting_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product earns by itself, and what else is sold on its receipts."""
+    return BA.product_delisting_impact(_lines(spark, folder), _master(spark, folder))
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products on the same receipt, and how much more often than chance they meet."""
     return BA.products_bought_together(_lines(spark, folder))

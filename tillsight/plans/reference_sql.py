@@ -551,3 +551,109 @@ pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*)
 SELECT product_a, product_b, receipts_both, a.n AS receipts_a, b.n AS receipts_b,
        receipts_both::DOUBLE * (SELECT count(DISTINCT transaction_id) FROM held) / (a.n::DOUBLE * b.n) AS lift
 FROM pairs JOIN each a ON a.product_id = product_a JOIN each b ON b.product_id = product_b"""
+
+REPAIR_REJECTED_LINES = _with(SALE_LINES) + f"""
+, rejected AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, line_no ORDER BY {_TIEBREAK}) AS rn
+                 FROM receipt_lines ANTI JOIN sale_lines USING (transaction_id, line_no)) WHERE rn = 1),
+timed AS (
+  SELECT * REPLACE (coalesce(transaction_ts, (SELECT min(o.transaction_ts) FROM receipt_lines o
+                                              WHERE o.transaction_id = r.transaction_id)) AS transaction_ts) FROM rejected r),
+priced AS (
+  SELECT * REPLACE (coalesce(unit_price, (SELECT arg_max(s.unit_price, (s.transaction_ts, s.transaction_id, s.line_no)) FROM sale_lines s
+                                          WHERE s.product_id = t.product_id AND s.transaction_ts <= t.transaction_ts)) AS unit_price) FROM timed t)
+SELECT transaction_id, line_no, transaction_ts, store_id, {_clean('store_location')} AS store_location, product_id, product_detail,
+       product_category, product_type, transaction_qty, unit_price, note, received_ts, {_REVENUE} AS revenue, CAST(h AS INTEGER) AS hour,
+       CASE WHEN h IS NOT NULL THEN {_SLOT} END AS time_slot, transaction_ts IS NOT NULL AND unit_price IS NOT NULL AS repaired
+FROM (SELECT *, hour(transaction_ts) AS h FROM priced)"""
+
+PUBLISH_REPORTING_TABLES = _with(SALE_LINES, PRODUCTS) + """
+, lines AS (SELECT count(*) AS n, coalesce(sum(revenue), 0) AS revenue, coalesce(sum(transaction_qty), 0) AS units FROM sale_lines),
+stores AS (SELECT count(*) AS n, sum(revenue) AS revenue, sum(transaction_qty) AS units FROM sale_lines WHERE store_location IS NOT NULL
+           GROUP BY store_id, store_location),
+covered AS (
+  SELECT 'sale_lines' AS table_name, n AS table_rows, n AS transaction_count, units, revenue FROM lines
+  UNION ALL SELECT 'product_summary', count(*), sum(transactions), sum(units), sum(revenue) FROM products
+  UNION ALL SELECT 'store_summary', count(*), sum(n), sum(units), sum(revenue) FROM stores)
+SELECT table_name, table_rows, CAST(transaction_count AS BIGINT) AS transaction_count, CAST(c.units AS BIGINT) AS total_qty,
+       CAST(c.revenue AS DECIMAL(38,2)) AS total_revenue, CAST(n - transaction_count AS BIGINT) AS missing_lines,
+       CAST(lines.revenue - c.revenue AS DECIMAL(38,2)) AS missing_revenue
+FROM covered c, lines"""
+
+# Till and delivery lines with the list price in force on their day.
+_PRICED = """
+sold AS (
+  SELECT 'till' AS channel, transaction_id AS sale_id, line_no, store_id, product_id, CAST(transaction_ts AS DATE) AS sale_date, transaction_qty, unit_price
+  FROM sale_lines
+  UNION ALL SELECT 'delivery', delivery_line_id, NULL, store_id, product_id, CAST(ordered_ts AS DATE), transaction_qty, unit_price FROM delivery_lines),
+days AS (SELECT DISTINCT product_id, sale_date FROM sold),
+in_force AS (
+  SELECT d.product_id, sale_date, arg_max(list_price, (valid_from, price_id)) AS list_price FROM days d JOIN price_list p
+  ON p.product_id = d.product_id AND valid_from <= sale_date AND (valid_to IS NULL OR sale_date <= valid_to) GROUP BY ALL),
+priced AS (SELECT sold.*, list_price FROM sold LEFT JOIN in_force USING (product_id, sale_date) WHERE product_id IS NOT NULL AND transaction_qty > 0)"""
+
+PRICE_AUDIT = _with(SALE_LINES, _PRICED) + """
+SELECT *, CAST(CAST(transaction_qty AS DECIMAL(20,0)) * (unit_price - list_price) AS DECIMAL(38,2)) AS difference
+FROM priced WHERE unit_price IS DISTINCT FROM list_price"""
+
+STORE_PRICE_SPREAD = _with(SALE_LINES, _PRICED) + """
+SELECT product_id, CAST(date_trunc('week', sale_date) AS DATE) AS week_start, min(unit_price) AS lowest_price, max(unit_price) AS highest_price,
+       arg_min(store_id, (unit_price, store_id)) AS lowest_store, arg_max(store_id, (unit_price, -store_id)) AS highest_store,
+       count(DISTINCT store_id) AS stores,
+       coalesce(list_sort(list(DISTINCT store_id) FILTER (unit_price <> list_price)), []) AS off_list_stores
+FROM priced GROUP BY ALL"""
+
+PRICE_CHANGE_EFFECT = _with(SALE_LINES) + """
+, lines AS (SELECT product_id, CAST(transaction_ts AS DATE) AS day, sum(transaction_qty) AS units, sum(revenue) AS revenue FROM sale_lines GROUP BY ALL),
+changes AS (SELECT product_id, valid_from AS day FROM price_list UNION SELECT product_id, valid_to + 1 FROM price_list WHERE valid_to IS NOT NULL),
+found AS (
+  SELECT product_id, day AS change_date,
+         (SELECT arg_max(list_price, (valid_from, price_id)) FROM price_list p WHERE p.product_id = c.product_id AND valid_from <= c.day - 1
+          AND (valid_to IS NULL OR c.day - 1 <= valid_to)) AS old_price,
+         (SELECT arg_max(list_price, (valid_from, price_id)) FROM price_list p WHERE p.product_id = c.product_id AND valid_from <= c.day
+          AND (valid_to IS NULL OR c.day <= valid_to)) AS new_price
+  FROM changes c WHERE day - 28 >= (SELECT min(day) FROM lines) AND day + 27 <= (SELECT max(day) FROM lines)),
+daily AS (SELECT day, sum(units) AS units FROM lines GROUP BY day)
+SELECT product_id, change_date, old_price, new_price,
+       CAST(coalesce((SELECT sum(units) FROM lines l WHERE l.product_id = f.product_id AND day BETWEEN change_date - 28 AND change_date - 1), 0) AS BIGINT) AS units_before,
+       CAST(coalesce((SELECT sum(units) FROM lines l WHERE l.product_id = f.product_id AND day BETWEEN change_date AND change_date + 27), 0) AS BIGINT) AS units_after,
+       CAST(coalesce((SELECT sum(revenue) FROM lines l WHERE l.product_id = f.product_id AND day BETWEEN change_date - 28 AND change_date - 1), 0) AS DECIMAL(38,2)) AS revenue_before,
+       CAST(coalesce((SELECT sum(revenue) FROM lines l WHERE l.product_id = f.product_id AND day BETWEEN change_date AND change_date + 27), 0) AS DECIMAL(38,2)) AS revenue_after,
+       CAST((SELECT sum(units) FROM daily WHERE day BETWEEN change_date - 28 AND change_date - 1) AS BIGINT) AS all_units_before,
+       CAST((SELECT sum(units) FROM daily WHERE day BETWEEN change_date AND change_date + 27) AS BIGINT) AS all_units_after
+FROM found f WHERE old_price <> new_price"""
+
+REFUND_REPORT = _with(SALE_LINES) + """
+SELECT *, CASE WHEN sold_lines > 0 THEN refund_lines / sold_lines END AS refund_rate FROM (
+  SELECT store_id, product_id, count(*) FILTER (transaction_qty > 0) AS sold_lines,
+         CAST(coalesce(sum(revenue) FILTER (transaction_qty > 0), 0) AS DECIMAL(38,2)) AS sold_revenue,
+         count(*) FILTER (transaction_qty < 0) AS refund_lines,
+         CAST(coalesce(sum(revenue) FILTER (transaction_qty < 0), 0) AS DECIMAL(38,2)) AS refund_revenue
+  FROM sale_lines WHERE product_id IS NOT NULL AND transaction_qty <> 0 GROUP BY ALL)"""
+
+STORE_TRADING_SESSIONS = _with(SALE_LINES) + """
+, gaps AS (SELECT *, transaction_ts - lag(transaction_ts) OVER (PARTITION BY store_id ORDER BY transaction_ts) AS gap FROM sale_lines),
+sessions AS (SELECT *, count(*) FILTER (gap IS NULL OR gap >= INTERVAL 3 HOURS)
+                       OVER (PARTITION BY store_id ORDER BY transaction_ts RANGE UNBOUNDED PRECEDING) AS session FROM gaps)
+SELECT store_id, min(transaction_ts) AS session_start, max(transaction_ts) AS session_end, count(*) AS lines, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(floor(epoch(max(gap) FILTER (gap >= INTERVAL 3 HOURS))) AS BIGINT) AS silent_seconds
+FROM sessions GROUP BY store_id, session"""
+
+PRODUCT_DELISTING_IMPACT = _with(SALE_LINES) + """
+, bought AS (SELECT * FROM sale_lines WHERE transaction_qty > 0),
+held AS (SELECT transaction_id, product_id, count(*) AS n, sum(revenue) AS revenue FROM bought WHERE product_id IS NOT NULL GROUP BY ALL),
+whole AS (SELECT transaction_id, count(*) AS all_n, sum(revenue) AS all_revenue FROM bought GROUP BY ALL)
+SELECT product_id, (SELECT any_value(abc_class) FROM product_master m WHERE m.product_id = h.product_id) AS abc_class,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, count(*) AS receipts, count(*) FILTER (n = all_n) AS alone_receipts,
+       CAST(sum(all_revenue - revenue) AS DECIMAL(38,2)) AS companion_revenue
+FROM held h JOIN whole USING (transaction_id) GROUP BY product_id"""
+
+# Sets are grown by one larger product at a time; a set is frequent only if the one it grew from is.
+FREQUENT_PRODUCT_SETS = "WITH RECURSIVE " + SALE_LINES + """
+, held AS (SELECT DISTINCT transaction_id, product_id FROM sale_lines WHERE product_id IS NOT NULL AND transaction_qty > 0),
+receipts AS (SELECT count(DISTINCT transaction_id) AS n FROM held),
+sets(transaction_id, products) AS (
+  SELECT transaction_id, [product_id] FROM held
+  UNION ALL SELECT transaction_id, list_append(products, product_id) FROM sets JOIN held USING (transaction_id) WHERE product_id > products[-1])
+SELECT products, CAST(len(products) AS INTEGER) AS set_size, count(*) AS receipts, count(*) / (SELECT n FROM receipts) AS share
+FROM sets WHERE len(products) >= 3 GROUP BY products HAVING count(*) >= 2 AND count(*) * 20000 >= (SELECT n FROM receipts)"""

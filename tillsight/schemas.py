@@ -56,6 +56,29 @@ STORE_MASTER = T.StructType(
     ]
 )
 
+# Product lines ordered through delivery services; these sales do not go through the tills.
+DELIVERY_LINES = T.StructType(
+    [
+        T.StructField("delivery_line_id", T.LongType()),
+        T.StructField("ordered_ts", T.TimestampNTZType()),
+        T.StructField("store_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("transaction_qty", T.LongType()),
+        T.StructField("unit_price", MONEY),
+    ]
+)
+
+# Periods in which head office set a list price; those of one product may overlap.
+PRICE_LIST = T.StructType(
+    [
+        T.StructField("price_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("list_price", MONEY),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+    ]
+)
+
 
 def column_names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]

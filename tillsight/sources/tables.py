@@ -18,6 +18,11 @@ from tillsight import schemas
 from tillsight.functions import clean_store_name
 
 
+def _values_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted CSV value may hold a line break: the line on which it begins has an odd number of quotes."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with a declared schema and return exactly its columns, cast by name.
 
@@ -26,13 +31,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        # Bind by header name, never by position; only empty fields read as null.
+        # Bind by header name, never by position; only empty fields read as null. A file is read by
+        # several tasks unless a value spans lines.
         raw = (
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("mode", "PERMISSIVE")
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", _values_span_lines(spark, path))
             .csv(path)
         )
     else:
@@ -69,7 +75,7 @@ def read_store_master(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 @dataclass(frozen=True)
 class TableSet:
-    """The three input tables of one data folder, as ``<folder>/<name>.parquet``."""
+    """The input tables of one data folder, as ``<folder>/<name>.parquet``."""
 
     spark: SparkSession
     folder: str
@@ -86,3 +92,9 @@ class TableSet:
 
     def store_master(self) -> DataFrame:
         return read_store_master_raw(self.spark, self.path("store_master"), self.fmt)
+
+    def delivery_lines(self) -> DataFrame:
+        return read_table(self.spark, self.path("delivery_lines"), schemas.DELIVERY_LINES, self.fmt)
+
+    def price_list(self) -> DataFrame:
+        return read_table(self.spark, self.path("price_list"), schemas.PRICE_LIST, self.fmt)
