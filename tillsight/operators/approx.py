@@ -6,7 +6,9 @@ whatever the number of products, stores or lines.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +44,24 @@ def approx_distinct_products_by_store(lines: DataFrame, lg_config_k: int = 14) -
     )
 
 
+def daily_store_summary(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per store and sale date: its lines, and a sketch of the product ids on them that can be merged with others."""
+    return lines.groupBy("store_id", F.to_date("transaction_ts").alias("sale_date")).agg(
+        F.count(F.lit(1)).alias("lines"), F.hll_sketch_agg("product_id", lg_config_k).alias("products"))
+
+
+def distinct_products_in_period(daily: DataFrame, periods: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Lines and distinct products per store in each period (first and last date included), from daily summaries.
+
+    A product sold on several days counts once. The relative standard error is below 1%, however
+    many days are merged. Periods may overlap; each looks up its own days.
+    """
+    spans = daily.sparkSession.createDataFrame(sorted(set(periods)), "first_date date, last_date date").where("first_date <= last_date")
+    days = spans.withColumn("sale_date", F.explode(F.sequence("first_date", "last_date")))
+    return daily.join(days, "sale_date").groupBy("first_date", "last_date", "store_id").agg(
+        F.sum("lines").alias("lines"), F.hll_sketch_estimate(F.hll_union_agg("products")).cast("double").alias("distinct_products"))
+
+
 def approx_heavy_hitter_products(lines: DataFrame, support: float = 0.01) -> DataFrame:
     """Products that each hold at least ``support`` of all units.
 

@@ -66,19 +66,20 @@ def segment_training_rows(lines: DataFrame, master: DataFrame) -> DataFrame:
         feats.join(master.select("product_id", F.col("segment").alias("stored_segment")), "product_id", "left"))
 
 
-def _segment_pipeline(seed: int) -> Pipeline:
+def _segment_pipeline(seed: int, categories: int) -> Pipeline:
     label = StringIndexer(inputCol="stored_segment", outputCol="_label", stringOrderType="alphabetAsc")
     cat = StringIndexer(inputCol="category", outputCol="_cat", handleInvalid="keep")
     assemble = VectorAssembler(inputCols=["log_units", "log_revenue", "avg_price", "_cat"], outputCol="_x")
     forest = RandomForestClassifier(labelCol="_label", featuresCol="_x", numTrees=40, maxDepth=6, seed=seed,
-                                    predictionCol="_pred", maxBins=64)
+                                    predictionCol="_pred", maxBins=max(64, categories + 1))
     return Pipeline(stages=[label, cat, assemble, forest])
 
 
 def fit_segment_classifier(rows: DataFrame, seed: int = 11):
     """Fit the segment classifier on rows with a stored segment; returns the fitted pipeline."""
     train = rows.where(F.col("stored_segment").isin(list(SEGMENTS)))
-    return _segment_pipeline(seed).fit(train)
+    # A tree needs a bin for every category, and one for those it has not seen.
+    return _segment_pipeline(seed, rows.select("category").distinct().count()).fit(train)
 
 
 def _predicted_label(model, scored: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ class ProductTotalsStore:
     """A product totals table kept current by merging days of received till lines.
 
     Layout under ``root`` (an attempt has a random name):
-      ``seen/<attempt>/received_day=<day>/``      keys of the sale lines that a day added
+      ``seen/<attempt>/received_day=<day>/``      keys and sale months of the lines that a day added
       ``changes/<attempt>/received_day=<day>/``   what the day adds to each product
       ``_commits/<day>.<attempt>``                the day is merged, with this attempt's files
       ``totals/<attempt>/``                       the table after an upsert
@@ -185,13 +185,16 @@ class ProductTotalsStore:
         low, high = (F.lit(str(d)).cast("timestamp_ntz") for d in (days[0], days[-1] + dt.timedelta(days=1)))
         arrived = (F.col("received_ts") >= low) & (F.col("received_ts") < high)  # reaches the scan
         batch = raw.select(*FEED_COLUMNS).where(arrived & received.isin(days) & is_valid())
-        fresh = materialize(keep_first_copy(batch).withColumn("received_day", received.cast("string")))
-        earliest = fresh.agg(F.min(F.to_date("transaction_ts")).cast("string")).first()[0]
-        # No copy of a line arrives before its sale date, so only days from that date on can hold one.
-        seen = self._day_rows("seen", {d: a for d, a in merged.items() if earliest and d >= earliest})
+        fresh = materialize(keep_first_copy(batch).withColumn("received_day", received.cast("string"))
+                            .withColumn("sale_month", F.date_format("transaction_ts", "yyyy-MM")))
+        seen = self._day_rows("seen", merged)
         if seen is not None:
-            fresh = materialize(fresh.join(seen, list(LINE_KEYS), "left_anti"))
-        write_table(fresh.select(*LINE_KEYS, "received_day"), os.path.join(self.root, "seen", attempt), ("received_day",))
+            # Copies of a line share its sale time, so only keys of the same months can match. Most days hold
+            # one or two months, and the scan skips the files of the others.
+            months = [r[0] for r in fresh.select("sale_month").distinct().collect()]
+            earlier = seen.where(F.col("sale_month").isin(months)).select(*LINE_KEYS)
+            fresh = materialize(fresh.join(earlier, list(LINE_KEYS), "left_anti"))
+        write_table(fresh.select(*LINE_KEYS, "received_day", "sale_month"), os.path.join(self.root, "seen", attempt), ("received_day",))
         changes = fresh.dropna(subset=list(KEYS)).withColumn("revenue", line_revenue()).groupBy(*KEYS, "received_day").agg(
             money_sum("revenue").alias("total_revenue"),
             F.coalesce(F.sum("transaction_qty"), F.lit(0)).cast("bigint").alias("total_qty"),

@@ -1,14 +1,16 @@
 """One function per analysis, taking a Spark session and the folder of the input tables.
 
-Every job reads ``receipt_lines`` (and the masters where needed) from
-``<folder>/<table>.parquet``, derives clean sale lines, applies the optional
-selection and returns a DataFrame. Jobs that write tables run while they are called, as do the
-passes of a distributed ordering. Selections follow
-one rule everywhere: ``None`` means no condition, an empty list means no rows.
+Every job reads its tables from ``<folder>/<table>.parquet``, applies the optional selection and
+returns a DataFrame. Clean sale lines come from ``<folder>/sale_lines`` once ``ingest_receipt_lines``
+has published them there (``out=folder``), so repeated copies are removed only once; otherwise they
+are derived from ``receipt_lines`` anew. Run the ingest again when the feed has grown. Jobs that
+write tables run while they are called, as do the passes of a distributed ordering. Selections
+follow one rule everywhere: ``None`` means no condition, an empty list means no rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Sequence
 
@@ -18,6 +20,7 @@ from tillsight.constants import PARETO_SHARE, TOP_FRACTION, TOP_N_DEFAULT
 from tillsight.operators import approx as A
 from tillsight.operators import baskets as BA
 from tillsight.operators import breakdowns as B
+from tillsight.operators import forecast as FC
 from tillsight.operators import ingest as I
 from tillsight.operators import learning as L
 from tillsight.operators import masters as M
@@ -30,12 +33,19 @@ from tillsight.operators import reporting as RP
 from tillsight.operators import selection as S
 from tillsight.operators import sessions as SE
 from tillsight.operators import stores as ST
+from tillsight.operators import suggestions as SG
 from tillsight.operators import summaries as SU
 from tillsight.sources import TableSet, export_csv
 from tillsight.sources.checkpoints import materialize, run_dir
 from tillsight.sources.versions import publish, read_published
 
 Names = Sequence[str] | None
+Periods = Sequence[tuple[dt.date, dt.date]]
+
+#: The calendar quarters of 2025 and the whole year.
+QUARTERS_AND_YEAR: Periods = ((dt.date(2025, 1, 1), dt.date(2025, 3, 31)), (dt.date(2025, 4, 1), dt.date(2025, 6, 30)),
+                              (dt.date(2025, 7, 1), dt.date(2025, 9, 30)), (dt.date(2025, 10, 1), dt.date(2025, 12, 31)),
+                              (dt.date(2025, 1, 1), dt.date(2025, 12, 31)))
 
 
 def _tables(spark: SparkSession, folder: str) -> TableSet:
@@ -43,7 +53,9 @@ def _tables(spark: SparkSession, folder: str) -> TableSet:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return I.sale_lines(_tables(spark, folder).receipt_lines())
+    """The clean sale lines: as published in the folder, or else worked out from the raw feed."""
+    published = I.read_sale_lines(spark, os.path.join(folder, "sale_lines"))
+    return I.sale_lines(_tables(spark, folder).receipt_lines()) if published is None else published.drop("sale_month")
 
 
 def _selected(spark: SparkSession, folder: str, stores: Names, categories: Names, types: Names) -> DataFrame:
@@ -501,6 +513,16 @@ def approx_distinct_products_by_store(spark: SparkSession, folder: str) -> DataF
     return A.approx_distinct_products_by_store(_lines(spark, folder))
 
 
+def distinct_products_in_period(spark: SparkSession, folder: str, periods: Periods = QUARTERS_AND_YEAR, out: str | None = None) -> DataFrame:
+    """Lines and estimated distinct products per store and period.
+
+    Publishes a summary per store and day under ``out`` and answers from it, without the sale lines.
+    """
+    out = out or run_dir(spark, "daily-store-summary")
+    publish(A.daily_store_summary(_lines(spark, folder)), out)
+    return A.distinct_products_in_period(read_published(spark, out), periods)
+
+
 def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products holding at least 1% of all units, with estimated units."""
     return A.approx_heavy_hitter_products(_lines(spark, folder))
@@ -527,6 +549,16 @@ def product_kmeans_clusters(spark: SparkSession, folder: str, k: int = 4) -> Dat
     return L.product_kmeans_clusters(_lines(spark, folder), k)
 
 
+def forecast_store_demand(spark: SparkSession, folder: str, start: dt.date = dt.date(2025, 12, 4), days: int = 28) -> DataFrame:
+    """Units that each store will sell per category and day, from the lines known before ``start``."""
+    return FC.forecast_store_demand(_lines(spark, folder), start, days)
+
+
+def products_for_store_to_try(spark: SparkSession, folder: str, start: dt.date = dt.date(2025, 10, 1), n: int = 10) -> DataFrame:
+    """Products that each store does not sell yet and most likely would, from the lines known before ``start``."""
+    return SG.products_for_store_to_try(_lines(spark, folder), start, n)
+
+
 def segment_label_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted segment for each sold product id without a stored segment."""
     return L.segment_label_classifier(_lines(spark, folder), _master(spark, folder))
