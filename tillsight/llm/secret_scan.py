@@ -9,6 +9,8 @@ harmless runs, numbers among them. Each text is handled within its row, so nothi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,28 +26,54 @@ WINDOW = 20
 RUN = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
 #: A run is measured in pieces of so many characters, as finding a place in a string takes longer the further in it lies.
 PIECE = 200
-#: Character classes in the order they are tried, and the bits a character a window must reach.
-CLASSES = ((r"^[0-9a-fA-F]+$", 3.2), (r"^[0-9A-Z]+$", 3.6), (r"^[0-9a-z]+$", 3.6), (r"", 3.9))
+#: Characters in the pieces that a text is cut into, and matches that are summed up at a time, for the same reason.
+TEXT_PIECE, MATCHES = 1000, 64
+#: Character classes in the order they are tried, and the bits a character a window must reach. Runs of letters
+#: alone may be words and names; of random keys of 20 characters, the others find 95% or more.
+CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[a-z]+$", 3.6), (r"^[A-Za-z]+$", 3.9), (r"^[0-9A-Z]+$", 3.5), (r"^[0-9a-z]+$", 3.5), (r"", 3.7))
 #: Runs that look random but are harmless: placeholders, UUIDs, paths, dates and numbers.
 ALLOWED = (r"(?i)example|sample|placeholder|changeme|dummy|x{6}", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^/?(?:[A-Za-z]++[/_-])++[A-Za-z]*[0-9]{0,4}$", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}", r"^[0-9]+$")
+           r"^/?(?:[A-Za-z]++[/_-])++[A-Za-z]*[0-9]{0,4}$", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T/_-]?[0-9-]*|(?:[/_-][A-Za-z]++)++[0-9]{0,4})$", r"^[0-9]+$")
 
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
-def _spans(text: Column, kind: str, pattern: str, keep) -> Column:
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, what ``combine`` makes of all numbers before it, from 0.
+
+    An array that grows by one value a step is copied each time. So short slices are combined by
+    themselves, then their results, and the effort stays in proportion to the array.
+    """
+    start = F.struct(F.lit(0).alias("all"), F.expr("cast(array() as array<int>)").alias("before"))
+
+    def step(state: Column, x: Column) -> Column:
+        return F.struct(combine(state["all"], x).alias("all"), F.concat(state["before"], F.array(state["all"])).alias("before"))
+
+    slices = F.transform(F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(MATCHES)), lambda i: F.slice(values, i + 1, MATCHES))
+    return _with(F.transform(slices, lambda own: F.aggregate(own, start, step)), lambda parts: F.flatten(F.zip_with(
+        parts, F.aggregate(parts, start, lambda state, part: step(state, part["all"]), lambda state: state["before"]),
+        lambda part, earlier: F.transform(part["before"], lambda x: combine(earlier, x)))))
+
+
+def _spans(text: Column, kind: str, pattern: str, keep: Callable[[Column], Column]) -> Column:
     """Places of the pattern's matches for which ``keep(match)`` holds, from the lengths between them."""
-    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {_SPAN})").alias("spans"))
+    gaps = F.split(text, pattern, -1)
+
+    def places(hits: Column) -> Column:
+        pairs = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("length"), hit.alias("value")))
 
-    def step(state: Column, pair: Column) -> Column:
-        first = state["at"] + F.length(pair["gap"])
-        last = first + F.length(pair["hit"])
-        span = F.struct(first.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), last.alias("end"), F.lit(kind).alias("kind"), pair["hit"].alias("value"))
-        return F.struct(last.alias("at"), F.when(keep(pair["hit"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        def span(pair: Column, before: Column) -> Column:
+            first = before + pair["gap"]
+            return F.struct(first.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (first + pair["length"]).alias("end"), F.lit(kind).alias("kind"), pair["value"].alias("value"))
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    found = F.aggregate(pairs, start, step, lambda state: state["spans"])
+        return _with(pairs, lambda own: F.zip_with(own, _before(F.transform(own, lambda x: x["gap"] + x["length"]), lambda a, b: a + b), span))
+
+    found = F.filter(_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), places), lambda x: keep(x["value"]))
     return F.when(text.rlike(pattern), found).otherwise(F.expr(f"cast(array() as {_SPAN})"))
 
 
@@ -98,33 +126,55 @@ def _looks_random(run: Column) -> Column:
     return F.when(allowed, False).otherwise(peak_entropy(run) >= limit)
 
 
+def secrets_in(text: Column) -> Column:
+    """The secrets of a text without nulls; see ``find_secrets``."""
+    every = F.array_sort(F.concat(
+        _spans(text, "assign", ASSIGN, lambda hit: F.length(F.regexp_extract(hit, ASSIGN, 2)) >= 8),
+        _spans(text, "access", ACCESS, lambda hit: F.lit(True)), _spans(text, "hex", HEX, lambda hit: F.lit(True)), _spans(text, "entropy", RUN, _looks_random)))
+
+    def beyond(spans: Column) -> Column:
+        # A pattern's match that begins no later stands before the run, so the furthest end so far tells whether one holds it.
+        reached = _before(F.transform(spans, lambda x: F.when(x["kind"] == KINDS[3], 0).otherwise(x["end"])), F.greatest)
+        marked = F.zip_with(spans, reached, lambda x, end: F.struct(x.alias("span"), ((x["kind"] == KINDS[3]) & (end >= x["end"])).alias("held")))
+        return F.transform(F.filter(marked, lambda x: ~x["held"]), lambda x: x["span"])
+
+    return _with(every, beyond)
+
+
 def find_secrets(documents: DataFrame, text_column: str = "text", column: str = "secrets") -> DataFrame:
     """Add ``column``: the secrets of each text by start, then kind; places count code points.
 
     ``value`` is the matched text. Runs that the entropy finds are left out where they lie within a
     pattern's match; those that reach beyond it stand beside it. A null or empty text has an empty list.
+    Every row is scanned by itself, repeated ones too, and the effort grows with a text's length alone.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    fixed = F.concat(_spans(text, "assign", ASSIGN, lambda hit: F.length(F.regexp_extract(hit, ASSIGN, 2)) >= 8),
-                     _spans(text, "access", ACCESS, lambda hit: F.lit(True)), _spans(text, "hex", HEX, lambda hit: F.lit(True)))
-    out = documents.withColumn("_fixed", fixed).withColumn("_runs", _spans(text, "entropy", RUN, _looks_random))
-    beyond = F.filter("_runs", lambda run: ~F.exists("_fixed", lambda x: (x["start"] <= run["start"]) & (run["end"] <= x["end"])))
-    return out.withColumn(column, F.array_sort(F.concat("_fixed", beyond))).drop("_fixed", "_runs")
+    return documents.withColumn(column, secrets_in(F.coalesce(F.col(text_column), F.lit(""))))
 
 
-def mask_secrets(documents: DataFrame, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
-    """Replace every secret by ``mask``; overlapping ones by one mask. Null texts stay null."""
-    found = find_secrets(documents, text_column, "_secrets")
-    text, start = F.col(text_column), F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+def _between(pieces: Column, first: Column, end: Column) -> Column:
+    """Characters ``first`` to before ``end`` of a text cut into pieces."""
+    def part(i: Column) -> Column:
+        skip = F.greatest(first - i * TEXT_PIECE, F.lit(0))
+        return F.substring(pieces[i], skip + 1, F.least(end - i * TEXT_PIECE, F.lit(TEXT_PIECE)) - skip)
+
+    whole = F.sequence(F.floor(first / TEXT_PIECE).cast("int"), F.floor((end - 1) / TEXT_PIECE).cast("int"))
+    return F.when(first < end, F.array_join(F.transform(whole, part), "")).otherwise("")
 
-    def step(state: Column, x: Column) -> Column:
-        new = x["start"] >= state["at"]
-        between = F.substring(text, state["at"] + 1, x["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], x["end"]).alias("at"),
-                        F.when(new, F.concat(state["parts"], F.array(F.concat(between, F.lit(mask))))).otherwise(state["parts"]).alias("parts"))
 
-    masked = F.aggregate("_secrets", start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return found.withColumn(text_column, F.when(F.size("_secrets") > 0, masked).otherwise(text)).drop("_secrets")
+def mask_secrets(documents: DataFrame, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
+    """Replace every secret by ``mask``; overlapping ones by one mask. Null texts stay null."""
+    text = F.col(text_column)
+
+    def masked(x: Column) -> Column:
+        spans, pieces = x["spans"], x["pieces"]
+        done = _before(F.transform(spans, lambda s: s["end"]), F.greatest)
+        parts = F.zip_with(spans, done, lambda s, at: F.when(s["start"] >= at, F.concat(_between(pieces, at, s["start"]), F.lit(mask))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), _between(pieces, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text)))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{TEXT_PIECE}}}"), F.lit(0))
+    found = _with(secrets_in(F.coalesce(text, F.lit(""))), lambda spans: F.when(F.size(spans) > 0, _with(
+        F.struct(spans.alias("spans"), pieces.alias("pieces")), masked)).otherwise(text))
+    return documents.withColumn(text_column, found)
 
 
 def _digest(spans: Column) -> Column:
