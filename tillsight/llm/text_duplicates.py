@@ -102,6 +102,15 @@ _CLASSES = "chunk long, doc_id long, text_hash long, n long, a long, b long, cou
 _PARTS = "bucket int, keys binary, owners binary, digests binary"
 
 
+def _named(owners: np.ndarray, digests: np.ndarray) -> tuple[bytes, bytes]:
+    """Owners of a bucket's runs, numbered anew, and the digests of these alone."""
+    single = owners != _MANY
+    present, index = np.unique(owners[single], return_inverse=True)
+    owners = owners.copy()
+    owners[single] = index
+    return owners.tobytes(), np.append(digests[present], 0).tobytes()
+
+
 def _count_part(chunk: int, sets: list[np.ndarray], names, text_hashes: list[int], buckets: int) -> Iterator[pd.DataFrame]:
     """One row per document, and one per bucket with each of the chunk's runs of even hash once."""
     a, b = _digests(sets)
@@ -121,7 +130,7 @@ def _count_part(chunk: int, sets: list[np.ndarray], names, text_hashes: list[int
     shift = np.uint64(64 - buckets.bit_length() + 1)
     cuts = np.searchsorted(keys >> shift, np.arange(buckets + 1)) if buckets > 1 else [0, len(keys)]
     keys = (keys >> (shift - np.uint64(32))).astype(np.uint32)
-    rows = [(chunk, i, keys[x:y].tobytes(), owners[x:y].tobytes(), a.tobytes()) for i, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
+    rows = [(chunk, i, keys[x:y].tobytes(), *_named(owners[x:y], a)) for i, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
     yield pd.DataFrame(rows, columns=["chunk", "bucket", "keys", "owners", "digests"])
 
 
@@ -189,6 +198,8 @@ class _Group:
         self.ends = np.cumsum(self.sizes)
         values, self.runs = np.unique(np.concatenate(sets), return_inverse=True)
         self.mark = np.zeros(len(values), bool)
+        #: Runs of each document that another one holds too.
+        self.shared = np.add.reduceat(np.bincount(self.runs)[self.runs] > 1, self.ends - self.sizes, dtype=np.int64)
 
     def _own(self, i: int) -> np.ndarray:
         return self.runs[self.ends[i] - self.sizes[i]: self.ends[i]]
@@ -207,8 +218,8 @@ class _Group:
 def join_group(sets: list[np.ndarray], labels: np.ndarray | None = None, asked: np.ndarray | None = None) -> np.ndarray:
     """A label per document, equal for those that links connect.
 
-    Documents become pivots in turn. A pivot is compared with every document whose distances to
-    earlier pivots differ from its own by no more than the radius. Documents that share a label
+    Documents become pivots in turn. A pivot is compared with every document that shares enough runs with
+    others, and whose distances to earlier pivots differ from its own by no more than the radius. Documents that share a label
     need no comparison, so the search ends when all that were no pivots have one label. ``labels``
     holds what is known to be connected; with ``asked``, only pairs with such a document matter.
     """
@@ -227,6 +238,8 @@ def join_group(sets: list[np.ndarray], labels: np.ndarray | None = None, asked:
         pivot = int(np.flatnonzero(able)[0])
         left[pivot] = False
         near = labels != labels[pivot]
+        most = np.minimum(group.shared, group.shared[pivot])  # runs that the two can have in common
+        near &= (100 + PERCENT) * most >= PERCENT * (group.sizes + group.sizes[pivot])
         for distances in windows:
             near &= np.abs(distances - distances[pivot]) <= radius
         others = np.flatnonzero(near)
@@ -275,17 +288,22 @@ def _join_across(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
 
 
 def _candidate_groups(sets: DataFrame) -> DataFrame:
-    """(rep, region) of documents that meet in the region of one of their rarest runs, directly or over others."""
+    """(rep, region, shared) of documents that meet in the region of one of their rarest runs, directly or over others.
+
+    ``shared`` counts the document's runs that others hold too.
+    """
     entries = sets.select("rep", "n", F.explode("runs").alias("run"))
     frequent = keep(entries.groupBy("run").agg(F.count("*").alias("held")).filter("held > 1"), "shared-runs")
     kept = entries.join(frequent, "run").select("rep", "n", F.struct("held", "run").alias("rank"))
     # Runs that one document alone holds are its rarest and meet nobody; they only use up places.
     ranked = kept.groupBy("rep", "n").agg(F.array_sort(F.collect_list("rank")).alias("ranks"))
     places = F.floor(F.col("n") * (100 - PERCENT) / 100) + 1 - (F.col("n") - F.size("ranks"))
-    homes = keep(ranked.filter(places > 0).select("rep", F.explode(F.slice("ranks", 1, places.cast("int"))).alias("rank")).select("rep", "rank.run"), "regions")
+    homes = ranked.filter(places > 0).select("rep", F.size("ranks").alias("shared"), F.explode(F.slice("ranks", 1, places.cast("int"))).alias("rank"))
+    homes = keep(homes.select("rep", "shared", "rank.run"), "regions")
     least = keep(homes.groupBy("run").agg(F.min("rep").alias("first"), F.count("*").alias("n")).filter("n > 1").select("run", "first"), "region-firsts")
     links = homes.join(least, "run").select(F.col("rep").alias("a"), F.col("first").alias("b"))
-    return connected_components(links).select(F.col("id").alias("rep"), F.col("component").alias("region"))
+    regions = connected_components(links).select(F.col("id").alias("rep"), F.col("component").alias("region"))
+    return regions.join(homes.groupBy("rep").agg(F.first("shared").alias("shared")), "rep")
 
 
 def _join_sets(sets: DataFrame) -> DataFrame:
@@ -308,10 +326,15 @@ def _join_sets(sets: DataFrame) -> DataFrame:
     edges = found.select(F.col("rep").alias("a"), F.col("root").alias("b"))
     roots = connected_components(edges).select(F.col("id").alias("rep"), F.col("component").alias("root"))
     known = keep(placed.filter("parts is not null").join(roots, "rep", "left")
-                 .select("region", "parts", own.alias("part"), "rep", F.coalesce("root", "rep").alias("root"), "runs"), "part-roots")
-    main = keep(known.groupBy("region", "root").count().groupBy("region").agg(F.max_by("root", "count").alias("main")), "main-roots")
+                 .select("region", "parts", own.alias("part"), "rep", F.coalesce("root", "rep").alias("root"), "runs", "n", "shared"), "part-roots")
+    # Two documents link only if each shares 3/7 of the runs of both, added up (at 75%). So the shorter one shares
+    # 6/7 of its own: it is strong, and the other one shares enough for a strong document of that length.
+    strong = (100 + PERCENT) * F.col("shared") >= 2 * PERCENT * F.col("n")
+    classes = known.groupBy("region", "root").agg(F.count("*").alias("count"), F.min(F.when(strong, F.col("n"))).alias("least"))
+    main = keep(classes.groupBy("region").agg(F.max_by("root", "count").alias("main"), F.min("least").alias("least")), "main-roots")
     # Of any two documents that are not united yet, one at least is outside its group's largest class.
-    asked = known.join(small_side(main, large), "region").filter("root <> main")
+    able = strong | (PERCENT * (F.col("n") + F.col("least")) <= (100 + PERCENT) * F.col("shared"))
+    asked = known.join(small_side(main, large), "region").filter("root <> main").filter(able)
     block = F.pmod(F.xxhash64("rep", F.lit(2)), F.col("parts") * 4).cast("int").alias("block")
     columns = [*keys, "block", "rep", "root", "runs"]
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
