@@ -9,7 +9,7 @@ import pytest
 from tillsight import schemas
 from tillsight.constants import LATENESS_ALLOWANCE_SECONDS
 from tillsight.streaming import feed as S
-from tillsight.streaming.tables import MonthlyKeys
+from tillsight.streaming.tables import MonthlyKeys, SummedTable
 
 DAY = dt.datetime(2025, 3, 30)
 
@@ -108,3 +108,17 @@ def test_seen_keys_are_gathered_and_forgotten(spark, tmp_path, monkeypatch):
     again.write(spark.createDataFrame([(9, "2025-04")], "k int, month string"), ["2025-04"], 4, first_month="2025-02")
     again.commit(4)
     assert again.read(["2025-01"], before=5) is None
+
+
+def test_sums_are_gathered_and_unfinished_batches_ignored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SummedTable, "FOLDERS", 3)
+    table = SummedTable(spark, str(tmp_path), ["k"], ["n"])
+    assert table.read() is None
+    for batch in range(8):
+        table.add(spark.createDataFrame([(0, 1), (batch, 10)], "k int, n long"), batch)
+        table.commit(batch)
+    table.add(spark.createDataFrame([(0, 100)], "k int, n long"), 8)  # never committed
+    again = SummedTable(spark, str(tmp_path), ["k"], ["n"])
+    assert {r.k: r.n for r in again.read().collect()} == {0: 18, **{k: 10 for k in range(1, 8)}}
+    assert table.read(with_pending=True).where("k = 0").first().n == 118
+    assert len(again.batches.latest_content()["folders"]) <= 3

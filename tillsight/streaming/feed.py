@@ -32,7 +32,7 @@ from tillsight.functions import clean_store_name, line_revenue, money_sum, safe_
 from tillsight.operators.ingest import RAW_COLUMNS, SALE_COLUMNS, is_valid, keep_first_copy, quarantine_reason
 from tillsight.operators.products import top_by_revenue
 from tillsight.operators.quality import delay_seconds, later_than
-from tillsight.streaming.tables import BatchKeyedTable, MonthlyKeys, SnapshotTable
+from tillsight.streaming.tables import BatchKeyedTable, MonthlyKeys, SummedTable
 
 
 def _features(first: DataFrame) -> DataFrame:
@@ -140,18 +140,17 @@ class LateLinesSink(Sink):
 
 
 class SummedSink(Sink):
-    """Keeps summed measures per key current in a ``SnapshotTable``.
+    """Keeps summed measures per key current in a ``SummedTable``.
 
-    ``delta`` maps a batch's fresh lines to (keys, partition column, measures).
+    ``delta`` maps a batch's fresh lines to one row of measures per key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], measures: Sequence[str], part: str,
-                 delta):
-        self.table = SnapshotTable(spark, root, keys, measures, part)
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], measures: Sequence[str], delta):
+        self.table = SummedTable(spark, root, keys, measures)
         self.delta = delta
 
     def write(self, lines, raw, batch_id):
-        self.table.upsert(self.delta(lines), batch_id)
+        self.table.add(self.delta(lines), batch_id)
 
     def commit(self, batch_id):
         self.table.commit(batch_id)
@@ -233,10 +232,6 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, ddl: str) -> DataFrame:
 AMOUNT = "decimal(38,2)"
 
 
-def _bucket(col: str, buckets: int = 16):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("string")
-
-
 class StreamJob:
     """A streaming job: its sinks, where it keeps state, and how its result reads back."""
 
@@ -302,7 +297,6 @@ def _hourly_delta(lines: DataFrame) -> DataFrame:
     return lines.groupBy(
         "store_id",
         hour_start("transaction_ts").alias("window_start"),
-        _month().alias("sale_month"),
     ).agg(money_sum().alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
 
@@ -311,11 +305,10 @@ class StoreHourlyRevenueStream(StreamJob):
 
     def sinks(self):
         return [SummedSink(self.spark, self.path("hourly"), ["store_id", "window_start"], ["revenue", "lines"],
-                           "sale_month", _hourly_delta)]
+                           _hourly_delta)]
 
     def result(self):
-        t = SnapshotTable(self.spark, self.path("hourly"), ["store_id", "window_start"], ["revenue", "lines"],
-                          "sale_month").read()
+        t = SummedTable(self.spark, self.path("hourly"), ["store_id", "window_start"], ["revenue", "lines"]).read()
         empty = f"store_id bigint, window_start timestamp_ntz, revenue {AMOUNT}, lines bigint"
         return _or_empty(self.spark, t, empty).select("store_id", "window_start", "revenue", "lines")
 
@@ -323,18 +316,17 @@ class StoreHourlyRevenueStream(StreamJob):
 def _slot_delta(lines: DataFrame) -> DataFrame:
     return lines.groupBy(
         "store_id", F.to_date("transaction_ts").alias("sale_date"), "time_slot",
-        _month().alias("sale_month"),
     ).agg(money_sum().alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
 
 class DailyStoreSlotRevenueStream(StreamJob):
     def sinks(self):
         return [SummedSink(self.spark, self.path("daily_slot"), ["store_id", "sale_date", "time_slot"],
-                           ["revenue", "lines"], "sale_month", _slot_delta)]
+                           ["revenue", "lines"], _slot_delta)]
 
     def result(self):
-        t = SnapshotTable(self.spark, self.path("daily_slot"), ["store_id", "sale_date", "time_slot"],
-                          ["revenue", "lines"], "sale_month").read()
+        t = SummedTable(self.spark, self.path("daily_slot"), ["store_id", "sale_date", "time_slot"],
+                          ["revenue", "lines"]).read()
         empty = f"store_id bigint, sale_date date, time_slot string, revenue {AMOUNT}, lines bigint"
         return _or_empty(self.spark, t, empty).select("store_id", "sale_date", "time_slot", "revenue", "lines")
 
@@ -346,20 +338,19 @@ def _product_delta(lines: DataFrame) -> DataFrame:
         money_sum().alias("revenue"),
         F.coalesce(F.sum("transaction_qty"), F.lit(0)).cast("bigint").alias("units"),
         F.count(F.lit(1)).alias("transactions"),
-    ).withColumn("bucket", _bucket("product_id"))
+    )
 
 
 class ProductRollupStream(StreamJob):
-    """Product totals upserted batch by batch; only the hash buckets a batch touches are rewritten."""
+    """Product totals, kept current by what each batch adds."""
 
     measures = ["revenue", "units", "transactions"]
 
     def _table(self):
-        return SnapshotTable(self.spark, self.path("products"), list(PRODUCT_KEYS), self.measures, "bucket")
+        return SummedTable(self.spark, self.path("products"), list(PRODUCT_KEYS), self.measures)
 
     def sinks(self):
-        return [SummedSink(self.spark, self.path("products"), list(PRODUCT_KEYS), self.measures, "bucket",
-                           _product_delta)]
+        return [SummedSink(self.spark, self.path("products"), list(PRODUCT_KEYS), self.measures, _product_delta)]
 
     def result(self):
         empty = (f"product_id bigint, product_detail string, product_category string, product_type string, "
@@ -370,7 +361,7 @@ class ProductRollupStream(StreamJob):
 class TopProductsSink(Sink):
     """After each batch, writes the top-n table from the current product totals."""
 
-    def __init__(self, spark: SparkSession, root: str, totals: SnapshotTable, n: int):
+    def __init__(self, spark: SparkSession, root: str, totals: SummedTable, n: int):
         self.spark = spark
         self.totals = totals
         self.n = n
@@ -401,13 +392,12 @@ class TopProductsStream(StreamJob):
 
     def sinks(self):
         totals = SummedSink(self.spark, self.path("products"), list(PRODUCT_KEYS), ProductRollupStream.measures,
-                            "bucket", _product_delta)
+                            _product_delta)
         top = TopProductsSink(self.spark, self.path("top"), totals.table, self.n)
         return [totals, top]
 
     def result(self):
-        totals = SnapshotTable(self.spark, self.path("products"), list(PRODUCT_KEYS), ProductRollupStream.measures,
-                               "bucket")
+        totals = SummedTable(self.spark, self.path("products"), list(PRODUCT_KEYS), ProductRollupStream.measures)
         empty = (f"position bigint, product_id bigint, product_detail string, product_category string, "
                  f"product_type string, revenue {AMOUNT}, units bigint")
         return _or_empty(self.spark, TopProductsSink(self.spark, self.path("top"), totals, self.n).read_latest(),
@@ -419,12 +409,12 @@ def _kpi_delta(lines: DataFrame) -> DataFrame:
         money_sum().alias("total_revenue"),
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("transaction_qty"), F.lit(0)).cast("bigint").alias("units"),
-    ).withColumn("k", F.lit("all")).withColumn("part", F.lit("all"))
+    ).withColumn("k", F.lit("all"))
 
 
 def _product_ids_delta(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines")).withColumn("bucket", _bucket("product_id"))
+        F.count(F.lit(1)).alias("lines"))
 
 
 class SalesKpiStream(StreamJob):
@@ -432,18 +422,18 @@ class SalesKpiStream(StreamJob):
 
     def sinks(self):
         return [
-            SummedSink(self.spark, self.path("kpi"), ["k"], ["total_revenue", "lines", "units"], "part", _kpi_delta),
-            SummedSink(self.spark, self.path("product_ids"), ["product_id"], ["lines"], "bucket", _product_ids_delta),
+            SummedSink(self.spark, self.path("kpi"), ["k"], ["total_revenue", "lines", "units"], _kpi_delta),
+            SummedSink(self.spark, self.path("product_ids"), ["product_id"], ["lines"], _product_ids_delta),
         ]
 
     def result(self):
-        kpi = SnapshotTable(self.spark, self.path("kpi"), ["k"], ["total_revenue", "lines", "units"], "part").read()
-        ids = SnapshotTable(self.spark, self.path("product_ids"), ["product_id"], ["lines"], "bucket").read()
-        kpi = _or_empty(self.spark, kpi, f"k string, part string, total_revenue {AMOUNT}, lines bigint, units bigint")
+        kpi = SummedTable(self.spark, self.path("kpi"), ["k"], ["total_revenue", "lines", "units"]).read()
+        ids = SummedTable(self.spark, self.path("product_ids"), ["product_id"], ["lines"]).read()
+        kpi = _or_empty(self.spark, kpi, f"k string, total_revenue {AMOUNT}, lines bigint, units bigint")
         if kpi.isEmpty():
-            kpi = self.spark.createDataFrame([("all", "all", 0, 0, 0)], "k string, part string, total_revenue int, "
+            kpi = self.spark.createDataFrame([("all", 0, 0, 0)], "k string, total_revenue int, "
                                              "lines bigint, units bigint")
-        ids = _or_empty(self.spark, ids, "product_id bigint, bucket string, lines bigint")
+        ids = _or_empty(self.spark, ids, "product_id bigint, lines bigint")
         products = ids.agg(F.count(F.lit(1))).scalar()
         return kpi.select("*", products.alias("products")).select(
             F.col("total_revenue").cast("decimal(38,2)").alias("total_revenue"), "products",

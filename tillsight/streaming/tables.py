@@ -2,9 +2,7 @@
 
 Each micro-batch writes into folders named after the batch and a random attempt
 id, and commits by creating a marker once all its writes are complete.
-``BatchKeyedTable`` holds rows appended per batch; ``SnapshotTable`` holds summed
-measures per key, where a batch writes a new version of only the partitions it
-touches and records in its marker which version of each partition is current.
+``BatchKeyedTable`` holds rows appended per batch, ``SummedTable`` summed measures per key.
 Readers use committed attempts only, so a batch that failed and ran again is
 read once, from its committed attempt.
 """
@@ -157,67 +155,45 @@ class MonthlyKeys:
         self.batches.commit(batch_id, json.dumps(self.pending.pop(batch_id)).encode("utf-8"))
 
 
-class SnapshotTable:
-    """Summed measures per key, upserted batch by batch.
+class SummedTable:
+    """Summed measures per key, kept up to date by adding what each batch changes.
 
-    Rows live under ``data/<part>=<value>/v=<attempt>/``. An upsert reads the
-    current rows of the partitions the batch touches, adds the batch's delta and
-    writes those partitions as a new version; untouched partitions are neither
-    read nor written. Each batch's commit marker carries the manifest of the
-    current version of every partition, so readers open one small file instead
-    of listing version folders.
+    A batch writes its own changes to ``data/<attempt>/``, and its marker names all folders that make
+    up the table; readers add them up. Once there are ``FOLDERS`` of them, the next batch writes
+    the sums as one. So a batch writes little more than it changes, and what a reader opens does not
+    grow with the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], measures: Sequence[str],
-                 part: str):
+    FOLDERS = 16
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], measures: Sequence[str]):
         self.spark = spark
-        self.root = root
+        self.data = os.path.join(root, "data")
         self.keys = list(keys)
         self.measures = list(measures)
-        self.part = part
         self.batches = _BatchVersions(spark, root)
-        self.data = os.path.join(root, "data")
-        self.pending_manifest: dict[int, dict[str, str]] = {}
+        self.pending: dict[int, dict[str, list[str]]] = {}
 
-    def manifest(self, before: int | None = None) -> dict[str, str]:
-        """Partition value -> folder of its current version, as of the last committed batch before ``before``."""
-        return self.batches.latest_content(before)
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(m).cast(rows.schema[m].dataType).alias(m) for m in self.measures])
 
-    def _read(self, manifest: dict[str, str], parts: Sequence[str] | None = None) -> DataFrame | None:
-        paths = [os.path.join(self.data, rel) for p, rel in sorted(manifest.items()) if parts is None or p in parts]
-        if not paths:
-            return None
-        df = self.spark.read.option("basePath", self.data).parquet(*paths)
-        return df.drop("v").withColumn(self.part, F.col(self.part).cast("string"))
+    def _rows(self, folders: Sequence[str]) -> DataFrame | None:
+        return self.spark.read.parquet(*[os.path.join(self.data, f) for f in folders]) if folders else None
 
     def read(self, with_pending: bool = False) -> DataFrame | None:
         """The table as of the last committed batch (or as this process's uncommitted batch left it)."""
-        if with_pending and self.pending_manifest:
-            return self._read(self.pending_manifest[max(self.pending_manifest)])
-        return self._read(self.manifest())
-
-    def upsert(self, delta: DataFrame, batch_id: int) -> None:
-        """Add ``delta`` (keys, partition column, measures) as this batch's version; commit separately."""
-        delta = delta.withColumn(self.part, F.col(self.part).cast("string"))
-        touched = [str(r[0]) for r in delta.select(self.part).distinct().collect()]
-        current = self.manifest(before=batch_id)
-        if touched:
-            old = self._read(current, touched)
-            cols = [*self.keys, self.part, *self.measures]
-            both = delta.select(*cols) if old is None else old.select(*cols).unionByName(delta.select(*cols))
-            merged = both.groupBy(*self.keys, self.part).agg(
-                *[F.sum(m).cast(delta.schema[m].dataType).alias(m) for m in self.measures])
-            version = self.batches.attempt(batch_id)
-            out = merged.withColumn("v", F.lit(version)).repartition(F.col(self.part), spread(merged))
-            write_table(out, self.data, partition_by=(self.part, "v"), mode="append")
-            current = {**current, **{p: f"{self.part}={p}/v={version}" for p in touched}}
-        else:
-            self.batches.attempt(batch_id)
-        self.pending_manifest[batch_id] = current
+        held = self.pending[max(self.pending)] if with_pending and self.pending else self.batches.latest_content()
+        rows = self._rows(held.get("folders", []))
+        return None if rows is None else self._added_up(rows)
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Write ``changes`` (one row per key) as this batch's version; commit separately."""
+        folders = self.batches.latest_content(batch_id).get("folders", [])
+        if len(folders) >= self.FOLDERS:
+            changes, folders = self._added_up(self._rows(folders).unionByName(changes)), []
+        attempt = self.batches.attempt(batch_id)
+        write_table(changes, os.path.join(self.data, attempt))
+        self.pending[batch_id] = {"folders": [*folders, attempt]}
 
     def commit(self, batch_id: int) -> None:
-        manifest = self.pending_manifest.pop(batch_id, None)
-        if manifest is None:
-            manifest = self.manifest(before=batch_id)
-            self.batches.attempt(batch_id)
-        self.batches.commit(batch_id, json.dumps(manifest, sort_keys=True).encode("utf-8"))
+        self.batches.commit(batch_id, json.dumps(self.pending.pop(batch_id)).encode("utf-8"))
