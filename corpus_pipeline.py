@@ -16,46 +16,46 @@ from tillsight.llm.tables import keep, read, small_side
 from tillsight.llm.token_ids import tokenizer_file
 
 
-#: Numbers the rows while a stage decides on them: ids may be null, repeated or shared by different texts.
-ROW = "_row"
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Stored documents with a number of their own for every row, and the name of that new last column.
 
+    Stages decide by it, as ids may be null, repeated or shared by different texts.
+    """
+    row = "row" + "_" * max([len(c) for c in docs.columns])
+    return keep(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Stored documents with a number of their own for every row."""
-    return keep(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
 
-
-def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+def _without(numbered: DataFrame, row: str, rows: DataFrame) -> DataFrame:
     """The documents whose row number is not among the ``doc_id`` of ``rows``."""
-    gone = keep(rows.select(F.col("doc_id").alias(ROW)).distinct(), "rejected-rows")
-    return numbered.join(small_side(gone, gone.count()), ROW, "left_anti").drop(ROW)
+    gone = keep(rows.select(F.col("doc_id").alias(row)).distinct(), "rejected-rows")
+    return numbered.join(small_side(gone, gone.count()), row, "left_anti").drop(row)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents with a toxicity of 0.5 or more."""
     labels = training_labels(read(spark, folder, "labels"), "toxic", toxicity.MAX_LABELLED)
-    numbered = _numbered(docs)
-    scores = toxicity.score_toxicity(numbered, toxicity.fit_toxicity(numbered, labels), ROW)
-    return _without(numbered, scores.filter("score >= 0.5"))
+    numbered, row = _numbered(docs)
+    scores = toxicity.score_toxicity(numbered, toxicity.fit_toxicity(numbered, labels), row)
+    return _without(numbered, row, scores.filter("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near-duplicates: one with the smallest id, or any if none has an id."""
-    numbered = _numbered(docs)
-    copies = keep(text_duplicates.link_texts(numbered, ROW).filter("doc_id <> component_id").select("doc_id", "component_id"), "copies")
+    numbered, row = _numbered(docs)
+    copies = keep(text_duplicates.link_texts(numbered, row).filter("doc_id <> component_id").select("doc_id", "component_id"), "copies")
     firsts = copies.select(F.col("component_id").alias("doc_id"), "component_id").distinct()
     members = keep(copies.unionByName(firsts), "group-members")
-    ids = numbered.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("id"))
+    ids = numbered.select(F.col(row).alias("doc_id"), F.col("doc_id").alias("id"))
     order = F.struct(F.col("id").isNull().alias("without"), "id", "doc_id")
     kept = members.join(ids, "doc_id").groupBy("component_id").agg(F.min(order).alias("first")).select("first.doc_id")
-    return _without(numbered, members.join(kept, "doc_id", "left_anti"))
+    return _without(numbered, row, members.join(kept, "doc_id", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold an item of ``benchmark``."""
     items = decontamination.benchmark_items(read(spark, folder, "benchmark"))
-    numbered = _numbered(docs)
-    return _without(numbered, decontamination.find_leaks(numbered, items, id_column=ROW))
+    numbered, row = _numbered(docs)
+    return _without(numbered, row, decontamination.find_leaks(numbered, items, id_column=row))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
