@@ -115,6 +115,18 @@ def test_pipeline_keeps_clean_documents(spark, small):
     assert corpus_pipeline.run(spark, small).select("doc_id").distinct().count() == left.count()
 
 
+def test_stages_keep_columns_of_any_name(spark, small):
+    names = ["_row", "row", "_fixed", "_runs", "_secrets", "region", "n", "score"]
+    docs = spark.read.parquet(f"{small}/documents.parquet").limit(60)
+    docs = docs.select("*", *[docs.doc_id.alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, small)
+        assert left.columns == docs.columns and left.count() > 0
+        assert left.filter(" or ".join(f"{n} <> doc_id" for n in names)).isEmpty()
+    empty = docs.limit(0)
+    assert all(stage(spark, empty, small).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
 def test_pipeline_decides_by_row(spark, tmp_path, monkeypatch):
     # Made-up texts; the score stands in for a fitted model, so that one word decides.
     random.seed(12)
