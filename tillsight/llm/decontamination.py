@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from math import log
 
 import numpy as np
@@ -46,24 +46,41 @@ def _runs(tokens: Sequence[str], n: int = 3) -> set[tuple[str, ...]]:
     return {tuple(tokens[i: i + n]) for i in range(len(tokens) - n + 1)} if n else set()
 
 
+class ItemStatistics:
+    """What BM25 needs to know of all items: how many there are and hold each word, and their lengths."""
+
+    def __init__(self, items: Iterable[tuple[int, str | None, str | None]]):
+        self.n = self.total = self.longest = 0
+        self.seen: Counter[str] = Counter()
+        for _, question, answer in items:
+            own = words(question) + words(answer)
+            if own:
+                self.n, self.total, self.longest = self.n + 1, self.total + len(own), max(self.longest, len(own))
+                self.seen.update(set(own))
+
+
 class ItemIndex:
-    """BM25 inverted index over (item_id, question, answer); impacts are shares of an item's own score."""
+    """BM25 inverted index over (item_id, question, answer); impacts are shares of an item's own score.
+
+    ``every`` describes the whole benchmark where the items are a part of it, so that an item
+    scores the same in whichever index it lies.
+    """
 
-    def __init__(self, items: Sequence[tuple[int, str | None, str | None]]):
+    def __init__(self, items: Sequence[tuple[int, str | None, str | None]], every: ItemStatistics | None = None):
+        every = every or ItemStatistics(items)
         held = [(i, words(q), words(a)) for i, q, a in items]
         held = [x for x in held if x[1] or x[2]]
         self.ids = [i for i, _, _ in held]
         self.parts = [[t for t in (_runs(q), _runs(a)) if t] for _, q, a in held]
         bags = [Counter(q + a) for _, q, a in held]
         lengths = [sum(b.values()) for b in bags]
-        mean = sum(lengths) / max(1, len(lengths))
-        seen = Counter(t for b in bags for t in b)
-        self.terms = {t: i for i, t in enumerate(seen)}
+        mean, seen = every.total / max(1, every.n), every.seen
+        self.terms = {t: i for i, t in enumerate(dict.fromkeys(t for b in bags for t in b))}
         self.postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
         self.block_items = max(BLOCK_ITEMS, -(-len(held) // MAX_BLOCKS))
         self.block_peaks = np.zeros((len(self.terms) + 1, -(-len(held) // self.block_items)), np.float32)
         for item, (bag, length) in enumerate(zip(bags, lengths)):
-            impact = {t: log(1 + (len(held) - seen[t] + 0.5) / (seen[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean))
+            impact = {t: log(1 + (every.n - seen[t] + 0.5) / (seen[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean))
                       for t, n in bag.items()}
             own = sum(impact.values())
             for t, x in impact.items():
@@ -71,7 +88,7 @@ class ItemIndex:
                 self.postings[term].append((item, x / own))
                 self.block_peaks[term, block] = max(self.block_peaks[term, block], x / own)
         #: Words from one passage to the next; a passage is twice as long, so it holds any item whole.
-        self.stride = max(64, *lengths, 0) if lengths else 64
+        self.stride = max(64, every.longest)
 
     def search(self, terms: Sequence[int], block: int, threshold: float) -> list[tuple[int, float]]:
         """Items of a block whose score against the distinct ``terms`` reaches ``threshold``, by WAND."""
@@ -146,10 +163,12 @@ def find_leaks(documents: DataFrame, items: DataFrame, min_score: float = MIN_SC
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     schema = "doc_id long, item_id long, score double, overlap double, first_word long"
     slices = -(-max(1, items.count()) // ITEMS_PER_INDEX)
+    columns = items.select("item_id", "question", "answer")
+    every = ItemStatistics(map(tuple, columns.toLocalIterator())) if slices > 1 else None
     out = None
     for part in range(slices):
-        own = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == part).select("item_id", "question", "answer")
-        shared = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in own.collect()]))
+        own = columns.filter(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == part)
+        shared = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in own.collect()], every))
 
         def rows(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for frame in frames:

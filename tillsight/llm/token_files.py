@@ -165,7 +165,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for frame in frames:
             for content in frame["content"]:
                 for shard in shards(content):
-                    bounds, ids = shard.bounds.values(), shard.ids.astype("<u4")
+                    bounds, ids = np.array([shard.bounds.select(i) for i in range(shard.n + 1)]), shard.ids.astype("<u4")
                     yield pd.DataFrame({
                         "partition": shard.partition, "number": shard.number,
                         "doc_id": pd.array(shard.doc_ids(), "Int64"), "start": bounds[:-1], "n_tokens": np.diff(bounds),
