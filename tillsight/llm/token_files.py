@@ -44,6 +44,7 @@ class EliasFano:
     def __init__(self, n: int, low_bits: int, low: bytes, high: bytes, ranks: bytes):
         self.n, self.low_bits, self.low, self.high = n, low_bits, low, high
         self.ranks = np.frombuffer(ranks, "<u4")
+        self.opened: tuple[int, np.ndarray] = (-1, np.zeros(0, np.int64))  # the block read last, and its ones
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
@@ -65,8 +66,10 @@ class EliasFano:
     def select(self, i: int) -> int:
         """The i-th value, from the one counted block that holds its high bit."""
         block = int(np.searchsorted(self.ranks, i, side="right")) - 1
-        raw = np.frombuffer(self.high, np.uint8, offset=block * BLOCK // 8, count=min(BLOCK // 8, len(self.high) - block * BLOCK // 8))
-        one = np.flatnonzero(np.unpackbits(raw, bitorder="little"))[i - int(self.ranks[block])]
+        if self.opened[0] != block:
+            raw = np.frombuffer(self.high, np.uint8, offset=block * BLOCK // 8, count=min(BLOCK // 8, len(self.high) - block * BLOCK // 8))
+            self.opened = block, np.flatnonzero(np.unpackbits(raw, bitorder="little"))
+        one = self.opened[1][i - int(self.ranks[block])]
         first = i * self.low_bits
         word = int.from_bytes(self.low[first // 8: (first + self.low_bits + 7) // 8], "little") >> first % 8
         return (block * BLOCK + int(one) - i) << self.low_bits | word & ((1 << self.low_bits) - 1)
