@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tillsight.llm import (decontamination, labelled, main_text, packing, quality, secret_scan, text_duplicates, token_files, toxicity,
-                           vector_duplicates, web_archives)
+from tillsight.llm import (decontamination, labelled, main_text, packing, quality, secret_scan, tables, text_duplicates, token_files,
+                           toxicity, vector_duplicates, web_archives)
 from tillsight.llm.token_ids import tokenizer_file
 from tillsight.sources.checkpoints import run_dir
 
@@ -27,6 +27,29 @@ def test_archives_hold_each_payload_once(spark):
         assert row.payload == (None if page_id in (5, 9) else html or "")
 
 
+def test_archives_are_closed_by_size(spark):
+    pages = spark.range(0, 40, 1, 2).selectExpr("id as page_id", "'u' as url", "repeat(char(97 + id % 26), 100000 + cast(id as int)) as html")
+    path = run_dir(spark, "test-archives")
+    web_archives.write_archives(web_archives.resolve_revisits(pages), path, file_bytes=450_000)
+    sizes = [r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert len(sizes) == 10 and max(sizes) < 450_000
+    back = web_archives.read_archives(spark, path).select("page_id", "url", "payload")
+    assert sorted(back.collect()) == sorted(pages.collect())
+
+
+def test_only_repeated_payloads_are_shuffled(spark, monkeypatch):
+    pages = spark.range(3000).selectExpr("id as page_id", "'u' as url", "repeat(string(if(id % 10 = 0, id % 100, id)), 100) as html")
+    broadcast = web_archives.resolve_revisits(pages)
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", 0)
+    shuffled = web_archives.resolve_revisits(pages)
+    assert sorted(shuffled.select(broadcast.columns).collect()) == sorted(broadcast.collect())
+    digests = broadcast.select("payload_digest", "page_id")
+    repeated = digests.join(digests.groupBy("payload_digest").count().filter("count > 1"), "payload_digest")
+    unique, others = web_archives.split_by_repetition(digests, repeated.select("payload_digest").distinct(), 10)
+    assert unique.count() + others.count() == 3000
+    assert repeated.count() == 300 <= others.count() < 330 and unique.join(repeated, "payload_digest").isEmpty()
+
+
 @pytest.mark.parametrize("block", [512, 20])
 def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(vector_duplicates, "BLOCK", block)
@@ -46,6 +69,22 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _ in odd)
 
 
+def test_most_pairs_at_the_threshold_are_linked(spark):
+    random_ = np.random.default_rng(8)
+    x = random_.normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = random_.normal(size=x.shape)
+    aside -= (aside * x).sum(1, keepdims=True) * x
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = random_.uniform(0.9001, 0.91, (3000, 1))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([x, cosine * x + np.sqrt(1 - cosine ** 2) * aside]))]
+    got = vector_duplicates.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert got.filter("n_links = 1 and component_id = vec_id % 3000").count() >= 0.95 * 6000
+    again = vector_duplicates.link_vectors(spark.createDataFrame(rows[:500] + rows[3000:3500] + rows[:2], "vec_id long, embedding array<float>"))
+    assert again.filter("vec_id in (0, 1, 3000, 3001) and n_links = 2").count() >= 3  # repeated rows link with each other too
+    assert got.filter("n_links > 1 or component_id <> vec_id % 3000 and n_links > 0").isEmpty()
+
+
 def test_tagger_messages_equal_one_chain_at_a_time():
     random_ = np.random.default_rng(0)
     lengths = [1, 5, 700, 2]

@@ -25,6 +25,11 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fits(rows: int, row_bytes: int = 40) -> bool:
+    """Whether ``rows`` rows may be sent to every executor."""
+    return rows * row_bytes <= BROADCAST_BYTES
+
+
 def small_side(keys: DataFrame, rows: int, row_bytes: int = 40) -> DataFrame:
     """Mark ``keys`` for a broadcast join if ``rows`` of them fit; else Spark shuffles both sides."""
-    return F.broadcast(keys) if rows * row_bytes <= BROADCAST_BYTES else keys
+    return F.broadcast(keys) if fits(rows, row_bytes) else keys

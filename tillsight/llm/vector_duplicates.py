@@ -1,7 +1,8 @@
 """Linking near-duplicate embeddings by cosine similarity.
 
 Equal vectors are compared once. The signs of random projections give each distinct vector one
-bucket per table; vectors that share a bucket are compared exactly. Buckets of any size are cut
+bucket per table. Vectors that share a bucket first compare their signs alone; only where a vector
+has a likely partner does it go itself, and the pair is compared exactly. Buckets of any size are cut
 into blocks, and every two blocks of a bucket meet in one task, so no task holds a whole bucket
 and no pair is left out.
 """
@@ -9,12 +10,13 @@ and no pair is left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import acos, ceil, log, log2, pi
+from math import acos, ceil, log, log2, pi, sqrt
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from tillsight.llm.components import connected_components
 from tillsight.llm.tables import keep, read
@@ -24,6 +26,8 @@ RECALL = 0.97
 #: Distinct vectors that an average bucket of unrelated vectors should hold.
 BUCKET_VECTORS = 48
 BLOCK = 512
+#: Fewest signs by which vectors are compared before they are sent.
+MIN_SIGNS = 256
 
 
 def tables_for(n: int, threshold: float, recall: float = RECALL) -> tuple[int, int]:
@@ -33,6 +37,20 @@ def tables_for(n: int, threshold: float, recall: float = RECALL) -> tuple[int, i
     return bits, ceil(log(1 - recall) / log(1 - same))
 
 
+def most_signs_apart(signs: int, threshold: float) -> int:
+    """Signs in which two vectors at ``threshold`` may differ; six standard deviations above the mean."""
+    apart = acos(max(-1.0, min(1.0, threshold))) / pi
+    return ceil(signs * apart + 6 * sqrt(signs * apart * (1 - apart)))
+
+
+def new_in_table(table: int, buckets: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (a, b) of rows that share no bucket in an earlier table, so that each pair counts once."""
+    for earlier in range(table):
+        apart = buckets[a, earlier] != buckets[b, earlier]
+        a, b = a[apart], b[apart]
+    return a, b
+
+
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest row that each of ``n`` rows reaches over the pairs (a, b)."""
     root = np.arange(n)
@@ -68,51 +86,78 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_column: str = "v
     """Per vector: vec_id, n_links (other vectors at ``threshold`` or more), component_id, kept.
 
     Null and zero vectors, and those with a null or non-finite component, link with nothing.
-    Vectors of different lengths never link. The component is the smallest id reachable by links.
+    Vectors of different lengths never link; repeated rows link with each other like any equal vectors. The component is the smallest id reachable by links.
     """
     v = F.col("v")
     usable = v.isNotNull() & ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(v, lambda x: x != 0)
-    rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("v"))
+    kind = "array<float>" if vectors.schema[vector_column].dataType == ArrayType(FloatType()) else "array<double>"
+    rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast(kind).alias("v"))
     keyed = rows.withColumn("key", F.when(usable, F.struct(F.xxhash64(F.lit(1), v).alias("a"), F.xxhash64(F.lit(2), v).alias("b"))))
     single = keep(keyed.filter("key is not null").groupBy("key").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("v").alias("v")), "vectors")
     n = single.count()
     bits, tables = tables_for(n, threshold, recall)
 
+    width = -(-max(MIN_SIGNS, bits * tables) // 8) * 8
+    limit = most_signs_apart(width, threshold)
+    places = 1 << np.arange(bits, dtype=np.int64)
+
+    def bucket_numbers(up: np.ndarray) -> np.ndarray:
+        return up[:, :tables * bits].reshape(len(up), tables, bits) @ places
+
     def signs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         planes = {}
         for frame in frames:
             for size, own in frame.groupby(frame["v"].map(len)):
                 if size not in planes:
-                    planes[size] = np.random.default_rng([seed, size]).normal(size=(size, bits * tables))
-                x = np.stack(own["v"])
-                up = (x @ planes[size] > 0).reshape(len(x), tables, bits)
-                buckets = up @ (1 << np.arange(bits, dtype=np.int64)) + (size << 32)
-                yield pd.DataFrame({"rep": own["rep"], "copies": own["copies"], "v": own["v"], "buckets": list(buckets)})
-
-    signed = keep(single.select("rep", "copies", "v").mapInPandas(signs, "rep long, copies long, v array<double>, buckets array<long>"), "signed-vectors")
-    placed = signed.select("rep", F.posexplode("buckets").alias("table", "bucket"))
+                    planes[size] = np.random.default_rng([seed, size]).normal(size=(size, width))
+                up = np.stack(own["v"]) @ planes[size] > 0
+                yield pd.DataFrame({**own, "signs": [row.tobytes() for row in np.packbits(up, axis=1)],
+                                    "buckets": list(bucket_numbers(up) + (size << 32))})
+
+    signed = keep(single.select("key.a", "key.b", "rep", "copies", "v")
+                  .mapInPandas(signs, f"a long, b long, rep long, copies long, v {kind}, signs binary, buckets array<long>"), "signed-vectors")
+    placed = signed.select(F.posexplode("buckets").alias("table", "bucket"))
     large = keep(placed.groupBy("table", "bucket").count().filter(F.col("count") > BLOCK)
                  .select("table", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "large-buckets")
-    members = signed.select("*", F.posexplode("buckets").alias("table", "bucket")).join(large, ["table", "bucket"], "left")
+    members = signed.select("a", "b", "signs", F.posexplode("buckets").alias("table", "bucket")).join(large, ["table", "bucket"], "left")
     blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
+    own = F.pmod(F.xxhash64("a", "b"), blocks).cast("int")
     met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     met = met.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", "blocks")
 
+    keys = ["table", "bucket", "i", "j"]
+
+    def pairs(group: pd.DataFrame, up: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        a, b = np.nonzero(np.triu(near, 1))
+        if group["i"].iloc[0] != group["j"].iloc[0]:  # pairs within one block meet elsewhere
+            block = group["own"].to_numpy()
+            a, b = a[block[a] != block[b]], b[block[a] != block[b]]
+        return new_in_table(int(group["table"].iloc[0]), bucket_numbers(up), a, b)
+
+    def unpacked(group: pd.DataFrame) -> np.ndarray:
+        return np.unpackbits(np.frombuffer(b"".join(group["signs"]), np.uint8).reshape(len(group), -1), axis=1)
+
+    def likely(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = []
+        for group in whole_groups(frames, keys):
+            if len(group) > 1:
+                up = unpacked(group)
+                x = up.astype(np.float32) * 2 - 1
+                a, b = pairs(group, up, x @ x.T >= width - 2 * limit)
+                if len(a):
+                    out.append(group[["a", "b", "own", *keys]].iloc[np.unique(np.concatenate([a, b]))])
+            if len(out) > 500:
+                yield pd.concat(out)
+                out = []
+        if out:
+            yield pd.concat(out)
+
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
-        for group in whole_groups(frames, ["table", "bucket", "i", "j"]):
-            if len(group) < 2:
-                continue
-            x = np.stack(group["v"])
+        for group in whole_groups(frames, keys):
+            x = np.stack(group["v"]).astype(np.float64)
             x = x / np.linalg.norm(x, axis=1, keepdims=True)
-            a, b = np.nonzero(np.triu(x @ x.T >= threshold, 1))
-            block, table = group["own"].to_numpy(), int(group["table"].iloc[0])
-            if group["i"].iloc[0] != group["j"].iloc[0]:
-                a, b = a[block[a] != block[b]], b[block[a] != block[b]]
-            buckets = np.stack(group["buckets"])
-            first = np.argmax(buckets[a] == buckets[b], axis=1) == table  # counted in the first table they share
-            a, b = a[first], b[first]
+            a, b = pairs(group, unpacked(group), x @ x.T >= threshold)
             if len(a):
                 names, copies = group["rep"].to_numpy(), group["copies"].to_numpy()
                 order = np.argsort(names)
@@ -128,8 +173,10 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_column: str = "v
         if out:
             yield pd.concat(out)
 
-    keys = ["table", "bucket", "i", "j"]
-    found = keep(met.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "rep long, links long, root long"), "vector-links")
+    meeting = keep(met.repartition(*keys).sortWithinPartitions(*keys)
+                   .mapInPandas(likely, "a long, b long, own int, table int, bucket long, i int, j int"), "likely-partners")
+    sent = meeting.join(signed.drop("buckets"), ["a", "b"])
+    found = keep(sent.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "rep long, links long, root long"), "vector-links")
     groups = connected_components(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     described = keep(single.select("key", "rep", "copies").join(links, "rep", "left").join(groups.withColumnRenamed("id", "rep"), "rep", "left")

@@ -1,27 +1,50 @@
 """Writing web pages as WARC archives that hold each payload once, and reading them back.
 
 Only headers (digest and length) are shuffled to find the first page with each payload; every
-other page with the same payload becomes a revisit record that names the first one.
+other page with the same payload becomes a revisit record that names the first one. Files are closed
+by their size, so that a task that reads one holds a bounded number of bytes: at most ``FILE_BYTES``,
+or a single record beyond that. Repeated rows each get a record of their own.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import ceil
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.tables import keep, read, small_side
+from tillsight.llm.tables import fits, keep, read
 from tillsight.sources.checkpoints import run_dir
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS_PER_FILE = 10_000
+FILE_BYTES = 64 << 20
+#: Most bits of the bitmap that tells payloads which may be repeated from unique ones: 64 MB.
+MAX_BITS = 1 << 29
+_ROW_BITS = 1 << 15  # bits that one row of a bitmap holds
 _ID = "<urn:page:%s>"
 _END = "\r\n\r\n"
 
 
+def split_by_repetition(rows: DataFrame, repeated: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose payload_digest is surely none of the ``n`` ``repeated`` ones, and the others.
+
+    A broadcast bitmap of hashed digests decides, with 16 bits for each as long as it stays within
+    ``MAX_BITS``. Few unique payloads land among the others, which does no harm.
+    """
+    size = min(max(1, ceil(16 * n / _ROW_BITS)), MAX_BITS // _ROW_BITS)
+    bit = F.pmod(F.xxhash64("payload_digest"), F.lit(size * _ROW_BITS))
+    part, place = F.floor(bit / _ROW_BITS), bit % _ROW_BITS
+    bitmap = repeated.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    set_ = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    marked = rows.withColumn("_part", part).join(F.broadcast(bitmap), "_part", "left").withColumn("_set", set_).drop("_part", "_bits")
+    return marked.filter("not _set").drop("_set"), marked.filter("_set").drop("_set")
+
+
 def resolve_revisits(pages: DataFrame, min_bytes: int = 100, id_column: str = "page_id", url_column: str = "url",
                      payload_column: str = "html") -> DataFrame:
     """page_id, url, payload, payload_bytes, payload_digest and refers_to (null for responses).
@@ -36,7 +59,12 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 100, id_column: str = "p
     first = (rows.filter(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
              .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     first = keep(first, "first-payloads")
-    joined = rows.join(small_side(first, first.count(), 100), "payload_digest", "left")
+    n = first.count()
+    if fits(n, 100):
+        joined = rows.join(F.broadcast(first), "payload_digest", "left")
+    else:  # only payloads that may be repeated are shuffled
+        unique, others = split_by_repetition(rows, first, n)
+        joined = others.join(first, "payload_digest", "left").unionByName(unique.withColumn("first_id", F.lit(None).cast("long")))
     return joined.withColumn("refers_to", F.when(~F.col("first_id").eqNullSafe(F.col("page_id")), F.col("first_id"))).drop("first_id")
 
 
@@ -58,10 +86,27 @@ def _record(date: str) -> Column:
     return F.concat(headers, F.lit(_END), body)
 
 
-def write_archives(resolved: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
+def write_archives(resolved: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> None:
     """Write one WARC record per row of ``resolve_revisits``; ``date`` is the capture date."""
-    # The text writer puts the two line ends that close a record behind each row.
-    resolved.select(_record(date)).write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    def file(records: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([_END.encode().join(records)], pa.binary())], ["content"])
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records, size = [], 0
+        for batch in batches:
+            for record in batch.column(0):
+                record = record.as_py()
+                if records and size + len(record) > file_bytes:
+                    yield file(records)
+                    records, size = [], 0
+                records.append(record)
+                size += len(record) + len(_END)
+        if records:
+            yield file(records)
+
+    contents = resolved.select(_record(date).cast("binary").alias("record")).mapInArrow(files, "content binary")
+    # The text writer puts binary values down unchanged, and the two line ends that close the last record behind each.
+    contents.select(F.col("content").cast("string")).write.option("lineSep", _END).option("maxRecordsPerFile", 1).text(path)
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
