@@ -35,6 +35,17 @@ def test_first_copy_uses_group_limit_before_the_shuffle(spark, small):
     assert "WindowGroupLimit" in plan
 
 
+def _below_the_only_shuffle(df) -> str:
+    above, below = _plan(df).split("Exchange ")
+    assert "Window" in above
+    return below
+
+
+def test_first_copies_are_sorted_after_the_shuffle_only(spark, small):
+    raw = TableSet(spark, small).receipt_lines()
+    assert "Sort" not in _below_the_only_shuffle(I.dedupe_receipt_lines(raw))
+
+
 def test_large_ordering_windows_rows_by_bucket(spark):
     df = spark.range(0, 20_000).select(F.col("id"), (F.col("id") % 97).alias("v"))
     out = ordered_stats(df, Order.of(("v", True), "id"), position="p", rows_per_bucket=2_000)
