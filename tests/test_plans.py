@@ -44,6 +44,7 @@ def _below_the_only_shuffle(df) -> str:
 def test_first_copies_are_sorted_after_the_shuffle_only(spark, small):
     raw = TableSet(spark, small).receipt_lines()
     assert "Sort" not in _below_the_only_shuffle(I.dedupe_receipt_lines(raw))
+    assert "Sort" not in _below_the_only_shuffle(filter_sales(I.sale_lines(raw), Selection()))
 
 
 def test_large_ordering_windows_rows_by_bucket(spark):
