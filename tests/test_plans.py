@@ -47,6 +47,12 @@ def test_first_copies_are_sorted_after_the_shuffle_only(spark, small):
     assert "Sort" not in _below_the_only_shuffle(filter_sales(I.sale_lines(raw), Selection()))
 
 
+def test_sale_lines_are_written_from_the_shuffle_that_found_them(spark, small):
+    lines = I.spread_by_month(I.sale_lines(TableSet(spark, small).receipt_lines()))
+    lines.collect()
+    assert _plan(lines).split("== Initial Plan ==")[0].count("Exchange ") == 1
+
+
 def test_large_ordering_windows_rows_by_bucket(spark):
     df = spark.range(0, 20_000).select(F.col("id"), (F.col("id") % 97).alias("v"))
     out = ordered_stats(df, Order.of(("v", True), "id"), position="p", rows_per_bucket=2_000)
