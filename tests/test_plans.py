@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import ingest as I
 from tillsight.operators import products as PR
 from tillsight.operators.ordering import Order, ordered_stats
+from tillsight.operators.repairs import rejected_lines
 from tillsight.operators.selection import Selection, filter_sales
 from tillsight.sources import TableSet
 
@@ -47,6 +48,10 @@ def test_first_copies_are_sorted_after_the_shuffle_only(spark, small):
     assert "Sort" not in _below_the_only_shuffle(filter_sales(I.sale_lines(raw), Selection()))
 
 
+def test_rejected_lines_are_sorted_after_the_shuffle_only(spark, small):
+    assert "Sort" not in _below_the_only_shuffle(rejected_lines(TableSet(spark, small).receipt_lines()))
+
+
 def test_sale_lines_are_written_from_the_shuffle_that_found_them(spark, small):
     lines = I.spread_by_month(I.sale_lines(TableSet(spark, small).receipt_lines()))
     lines.collect()

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.constants import LINE_KEYS
 from tillsight.functions import clean_store_name, line_revenue, time_slot
-from tillsight.operators.ingest import RAW_COLUMNS, SALE_COLUMNS, is_valid
+from tillsight.operators.ingest import RAW_COLUMNS, SALE_COLUMNS, first_by_key, is_valid
 from tillsight.operators.ordering import ROWS_PER_BUCKET, Order, last_known
 from tillsight.sources.checkpoints import materialize
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """The first copy of every line of which no copy has both a sale time and a price."""
-    w = Window.partitionBy(*LINE_KEYS).orderBy((~is_valid()).asc(), F.col("received_ts").asc_nulls_last())
-    first = raw.select(*RAW_COLUMNS).withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1)
-    return first.drop("_copy").where(~is_valid())
+    order = [(~is_valid()).asc(), F.col("received_ts").asc_nulls_last()]
+    return first_by_key(raw.select(*RAW_COLUMNS), order).where(~is_valid())
 
 
 def last_prices(wanted: DataFrame, lines: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
