@@ -51,7 +51,7 @@ def _units(column: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
 
 
-def publish_reporting_tables(raw: DataFrame, root: str, files_per_month: int = 64) -> DataFrame:
+def publish_reporting_tables(raw: DataFrame, root: str, files_per_month: int | None = None) -> DataFrame:
     """Build the clean sale lines and both summaries as one new version under ``root``; returns their coverage.
 
     All three tables are written into the version's folder and checked against each other; only
