@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 
 from tillsight import schemas
-from tillsight.constants import LATENESS_ALLOWANCE_SECONDS
+from tillsight.constants import LATENESS_ALLOWANCE_SECONDS, LINE_KEYS, PRODUCT_KEYS
+from tillsight.operators.ingest import SALE_COLUMNS
 from tillsight.streaming import feed as S
 from tillsight.streaming.tables import MonthlyKeys, SummedTable
 
@@ -80,6 +81,13 @@ def test_top_products(spark, feed, tmp_path):
         (1, 1, Decimal("26.50"), 6), (2, 2, Decimal("7.00"), 2)]
 
 
+@pytest.mark.parametrize("job_class, columns", [
+    (S.IngestStream, set(SALE_COLUMNS))])
+def test_batches_carry_only_what_the_sinks_read(spark, tmp_path, job_class, columns):
+    processor = S.FeedProcessor(spark, str(tmp_path / "state"), job_class(spark, str(tmp_path)).sinks())
+    assert set(processor.columns) == columns | {*LINE_KEYS, "transaction_ts", "received_ts"}
+
+
 def test_totals_survive_a_stop_between_commits(spark, feed, tmp_path, monkeypatch):
     commit = S.SeenLines.commit
 

@@ -8,8 +8,9 @@ Every micro-batch goes through the same steps:
    removed with an anti join against the seen keys. These are kept by sale month,
    and a batch reads only the months its own lines carry, so the lookup stays
    bounded by the lateness of the feed, not by its history.
-3. The fresh sale lines (cleaned and with derived features) go to each sink.
-4. The batch's keys are recorded and every table commits the batch.
+3. The batch's keys are recorded, and the fresh sale lines (cleaned and with derived
+   features, in the columns that any sink reads) go to each sink.
+4. Every table commits the batch.
 
 A micro-batch that fails and is run again (same id, same rows) writes a new
 attempt; only committed attempts are read, so restarts neither lose nor repeat a
@@ -78,7 +79,12 @@ class SeenLines:
 
 
 class Sink:
-    """Receives the fresh sale lines (and the raw batch) of each micro-batch."""
+    """Receives the fresh sale lines (and the raw batch) of each micro-batch.
+
+    ``columns`` are those of the sale lines that it reads; others may be missing.
+    """
+
+    columns: Sequence[str] = SALE_COLUMNS
 
     def write(self, lines: DataFrame, raw: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
@@ -107,6 +113,8 @@ class CleanLinesSink(Sink):
 class QuarantineSink(Sink):
     """Appends every raw row lacking a sale time or price, with its reason, once per raw row."""
 
+    columns = ()
+
     def __init__(self, spark: SparkSession, root: str):
         self.table = BatchKeyedTable(spark, root)
 
@@ -142,12 +150,14 @@ class LateLinesSink(Sink):
 class SummedSink(Sink):
     """Keeps summed measures per key current in a ``SummedTable``.
 
-    ``delta`` maps a batch's fresh lines to one row of measures per key.
+    ``delta`` maps a batch's fresh lines, of which it reads ``columns``, to one row of measures per key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], measures: Sequence[str], delta):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], measures: Sequence[str], delta,
+                 columns: Sequence[str] = SALE_COLUMNS):
         self.table = SummedTable(spark, root, keys, measures)
         self.delta = delta
+        self.columns = columns
 
     def write(self, lines, raw, batch_id):
         self.table.add(self.delta(lines), batch_id)
@@ -174,15 +184,18 @@ class FeedProcessor:
         self.seen = SeenLines(spark, os.path.join(state_root, "seen_lines"), allowance_seconds)
         self.sinks = list(sinks)
         self.allowance = allowance_seconds
+        wanted = {*LINE_KEYS, "transaction_ts", "received_ts"}.union(*[s.columns for s in self.sinks])
+        self.columns = [c for c in SALE_COLUMNS if c in wanted]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         raw = batch.select(*RAW_COLUMNS)
         valid = _within(self.allowance, raw.where(is_valid()))
-        fresh = _features(self.seen.fresh(valid, batch_id)).persist()
+        fresh = _features(self.seen.fresh(valid, batch_id)).select(*self.columns).persist()
         try:
+            # Recording comes first: it works the lines out in many tasks, which the few writers after it then read.
+            self.seen.record(fresh, batch_id)
             for sink in self.sinks:
                 sink.write(fresh, raw, batch_id)
-            self.seen.record(fresh, batch_id)
             for sink in self.sinks:
                 sink.commit(batch_id)
             self.seen.commit(batch_id)
@@ -331,6 +344,9 @@ class DailyStoreSlotRevenueStream(StreamJob):
         return _or_empty(self.spark, t, empty).select("store_id", "sale_date", "time_slot", "revenue", "lines")
 
 
+_PRODUCT_COLUMNS = (*PRODUCT_KEYS, "revenue", "transaction_qty")
+
+
 def _product_delta(lines: DataFrame) -> DataFrame:
     keyed = lines.where(F.col("product_id").isNotNull() & F.col("product_detail").isNotNull()
                         & F.col("product_category").isNotNull() & F.col("product_type").isNotNull())
@@ -361,6 +377,8 @@ class ProductRollupStream(StreamJob):
 class TopProductsSink(Sink):
     """After each batch, writes the top-n table from the current product totals."""
 
+    columns = ()
+
     def __init__(self, spark: SparkSession, root: str, totals: SummedTable, n: int):
         self.spark = spark
         self.totals = totals
@@ -423,7 +441,7 @@ class SalesKpiStream(StreamJob):
     def sinks(self):
         return [
             SummedSink(self.spark, self.path("kpi"), ["k"], ["total_revenue", "lines", "units"], _kpi_delta),
-            SummedSink(self.spark, self.path("product_ids"), ["product_id"], ["lines"], _product_ids_delta),
+            SummedSink(self.spark, self.path("product_ids"), ["product_id"], ["lines"], _product_ids_delta, ("product_id",)),
         ]
 
     def result(self):

@@ -73,7 +73,7 @@ class _BatchVersions:
         return json.loads(self.versions.content(self.committed()[max(done)]).decode("utf-8")) if done else {}
 
 
-#: Tasks that write one partition of a batch; a single month or bucket never waits for one task.
+#: Tasks that write the keys of a batch, or the gathered keys of one month; neither waits for a single task.
 WRITERS = 16
 
 
@@ -85,7 +85,7 @@ def spread(rows: DataFrame):
 class BatchKeyedTable:
     """Rows appended per micro-batch, laid out as ``data/<partition columns>/batch=<attempt>/``.
 
-    Rows are spread over ``WRITERS`` tasks per partition; Spark joins small ones.
+    Rows are not shuffled, so they should come well dealt, as the first copies of till lines do.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
@@ -98,7 +98,7 @@ class BatchKeyedTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         out = rows.withColumn("batch", F.lit(self.batches.attempt(batch_id)))
         if self.partition_by:
-            out = out.repartition(*self.partition_by, spread(rows))
+            out = out.coalesce(4 * WRITERS)
         write_table(out, self.data, partition_by=(*self.partition_by, "batch"), mode="append")
 
     def commit(self, batch_id: int) -> None:
@@ -142,13 +142,15 @@ class MonthlyKeys:
         """Add ``rows`` (keys and month), which lie in ``months``; forget months before ``first_month``."""
         attempt = self.batches.attempt(batch_id)
         held = {m: folders for m, folders in self.batches.latest_content(batch_id).items() if m >= first_month}
+        gathered = False
         for m in months:
             if len(held.get(m, [])) >= self.FOLDERS:
                 rows = rows.unionByName(self.read([m], batch_id).withColumn("month", F.lit(m)))
-                held[m] = []
+                held[m], gathered = [], True
             held[m] = [*held.get(m, []), f"{attempt}/month={m}"]
         if months:
-            write_table(rows.repartition("month", spread(rows)), os.path.join(self.data, attempt), ("month",))
+            # Keys of one batch are written where they are; only gathered months are dealt anew.
+            write_table(rows.repartition("month", spread(rows)) if gathered else rows.coalesce(WRITERS), os.path.join(self.data, attempt), ("month",))
         self.pending[batch_id] = held
 
     def commit(self, batch_id: int) -> None:
