@@ -318,7 +318,7 @@ class StoreHourlyRevenueStream(StreamJob):
 
     def sinks(self):
         return [SummedSink(self.spark, self.path("hourly"), ["store_id", "window_start"], ["revenue", "lines"],
-                           _hourly_delta)]
+                           _hourly_delta, ("store_id", "transaction_ts", "revenue"))]
 
     def result(self):
         t = SummedTable(self.spark, self.path("hourly"), ["store_id", "window_start"], ["revenue", "lines"]).read()
