@@ -335,7 +335,7 @@ def _slot_delta(lines: DataFrame) -> DataFrame:
 class DailyStoreSlotRevenueStream(StreamJob):
     def sinks(self):
         return [SummedSink(self.spark, self.path("daily_slot"), ["store_id", "sale_date", "time_slot"],
-                           ["revenue", "lines"], _slot_delta)]
+                           ["revenue", "lines"], _slot_delta, ("store_id", "transaction_ts", "time_slot", "revenue"))]
 
     def result(self):
         t = SummedTable(self.spark, self.path("daily_slot"), ["store_id", "sale_date", "time_slot"],
