@@ -131,6 +131,8 @@ class QuarantineSink(Sink):
 class LateLinesSink(Sink):
     """Appends sale lines received more than ``threshold_seconds`` after the sale."""
 
+    columns = (*LINE_KEYS, "store_id", "transaction_ts", "received_ts", "revenue")
+
     def __init__(self, spark: SparkSession, root: str, threshold_seconds: int = LATE_THRESHOLD_SECONDS):
         self.table = BatchKeyedTable(spark, root)
         self.threshold = threshold_seconds
