@@ -368,7 +368,8 @@ class ProductRollupStream(StreamJob):
         return SummedTable(self.spark, self.path("products"), list(PRODUCT_KEYS), self.measures)
 
     def sinks(self):
-        return [SummedSink(self.spark, self.path("products"), list(PRODUCT_KEYS), self.measures, _product_delta)]
+        return [SummedSink(self.spark, self.path("products"), list(PRODUCT_KEYS), self.measures, _product_delta,
+                           _PRODUCT_COLUMNS)]
 
     def result(self):
         empty = (f"product_id bigint, product_detail string, product_category string, product_type string, "
