@@ -86,6 +86,7 @@ def test_top_products(spark, feed, tmp_path):
     (S.DailyStoreSlotRevenueStream, {"store_id", "time_slot", "revenue"}),
     (S.LateLinesStream, {"store_id", "revenue"}),
     (S.ProductRollupStream, {*PRODUCT_KEYS, "transaction_qty", "revenue"}),
+    (S.TopProductsStream, {*PRODUCT_KEYS, "transaction_qty", "revenue"}),
     (S.IngestStream, set(SALE_COLUMNS))])
 def test_batches_carry_only_what_the_sinks_read(spark, tmp_path, job_class, columns):
     processor = S.FeedProcessor(spark, str(tmp_path / "state"), job_class(spark, str(tmp_path)).sinks())

@@ -413,7 +413,7 @@ class TopProductsStream(StreamJob):
 
     def sinks(self):
         totals = SummedSink(self.spark, self.path("products"), list(PRODUCT_KEYS), ProductRollupStream.measures,
-                            _product_delta)
+                            _product_delta, _PRODUCT_COLUMNS)
         top = TopProductsSink(self.spark, self.path("top"), totals.table, self.n)
         return [totals, top]
 
