@@ -85,6 +85,7 @@ def test_top_products(spark, feed, tmp_path):
     (S.StoreHourlyRevenueStream, {"store_id", "revenue"}),
     (S.DailyStoreSlotRevenueStream, {"store_id", "time_slot", "revenue"}),
     (S.LateLinesStream, {"store_id", "revenue"}),
+    (S.SalesKpiStream, {"product_id", "transaction_qty", "revenue"}),
     (S.ProductRollupStream, {*PRODUCT_KEYS, "transaction_qty", "revenue"}),
     (S.TopProductsStream, {*PRODUCT_KEYS, "transaction_qty", "revenue"}),
     (S.IngestStream, set(SALE_COLUMNS))])

@@ -443,7 +443,8 @@ class SalesKpiStream(StreamJob):
 
     def sinks(self):
         return [
-            SummedSink(self.spark, self.path("kpi"), ["k"], ["total_revenue", "lines", "units"], _kpi_delta),
+            SummedSink(self.spark, self.path("kpi"), ["k"], ["total_revenue", "lines", "units"], _kpi_delta,
+                       ("revenue", "transaction_qty")),
             SummedSink(self.spark, self.path("product_ids"), ["product_id"], ["lines"], _product_ids_delta, ("product_id",)),
         ]
 
