@@ -1,11 +1,18 @@
 """Extracting the main text of web pages.
 
-The markup decides most blocks: what stands in the article is kept, and menus, headers, footers,
-sidebars, notices, adverts, forms and comments are dropped. Blocks that the markup leaves open,
-as on pages without an article element, are decided by repetition within the host: the page's
-suffixes, cut to ``RUN_TOKENS`` tokens, are brought together over all pages of the host, and runs
-that recur on ``MIN_CONTENTS`` pages of different content are boilerplate. Near-copies of a page
-count as one content. What no such run covers is kept.
+Menus, headers, footers, sidebars, notices, adverts, forms and comments that the markup names are
+dropped first. The blocks left on all pages go through a suffix array per host:
+
+1. Every run of ``RUN_TOKENS`` tokens has a seed, the least hash of the short runs inside it. Equal
+   runs have equal seeds, so a suffix whose seed stands beside fewer than ``MIN_CONTENTS`` different
+   contents is no boilerplate and is left out.
+2. The other suffixes of all pages are sorted, and neighbours with a common prefix of ``RUN_TOKENS``
+   tokens form a repeated run. A longer one starts with such a prefix at each of its places.
+3. Runs that stand beside ``MIN_CONTENTS`` different contents are boilerplate. Near-copies of a page
+   count as one content.
+
+The markup has the last word: what stands in an article element is kept, as quotations and copied
+articles belong to the text. On pages without one, all that no boilerplate run covers is kept.
 """
 
 from __future__ import annotations
@@ -22,11 +29,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.tables import keep, read
+from tillsight.llm.tables import keep, read, small_side
 from tillsight.llm.text_duplicates import link_texts
 
 #: Tokens that a repeated run has at least; a shorter block counts as one run.
 RUN_TOKENS = 20
+#: Tokens of the short runs from which the seed of a run is chosen.
+SEED_TOKENS = 5
 #: Different contents beside which a run stands before it counts as boilerplate.
 MIN_CONTENTS = 4
 #: Share of a page's tokens that its own text has at least to stand for the page's content.
@@ -193,33 +202,108 @@ def own_content(host: str, texts: list[str], recurring: set[int]) -> str:
     return own if len(own.split(" ")) >= OWN_SHARE * len(whole.split(" ")) else whole
 
 
-def _recurring(runs: DataFrame) -> DataFrame:
-    """Stored keys of the runs that stand beside enough different contents."""
-    return keep(runs.groupBy("key").agg(F.count_distinct("content").alias("n")).filter(F.col("n") >= MIN_CONTENTS).select("key"), "recurring-runs")
+def _key(run: str) -> int:
+    """The hash of a run as a signed number."""
+    return (xxhash.xxh3_64_intdigest(run) ^ 1 << 63) - (1 << 63)
+
+
+def _suffixes(host: str, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of a page; where a run starts, where it ends, and its seed. A shorter block is one run."""
+    blocks_of = [text.split(" ") for text in texts]
+    tokens = [token for block in blocks_of for token in block]
+    sizes = np.array([len(block) for block in blocks_of])
+    ends = np.cumsum(sizes)
+    codes = np.zeros(len(tokens) + SEED_TOKENS, np.uint64)
+    codes[:len(tokens)] = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+    hashes = np.full(len(tokens), xxhash.xxh3_64_intdigest(host), np.uint64)
+    for k in range(SEED_TOKENS):
+        hashes = (hashes + codes[k: k + len(tokens)]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    seeds, width = hashes, 1
+    while width < RUN_TOKENS - SEED_TOKENS + 1:  # least hash of the next ``width`` places
+        step = min(width, RUN_TOKENS - SEED_TOKENS + 1 - width)
+        seeds = np.minimum(seeds, np.append(seeds[step:], seeds[-1:].repeat(min(step, len(seeds)))))
+        width += step
+    starts = np.flatnonzero(np.repeat(ends, sizes) - np.arange(len(tokens)) >= RUN_TOKENS)
+    short = np.flatnonzero(sizes < RUN_TOKENS)
+    whole = np.array([xxhash.xxh3_64_intdigest(f"{host} {texts[i]}") for i in short], np.uint64)
+    return (tokens, np.append(starts, ends[short] - sizes[short]), np.append(starts + RUN_TOKENS, ends[short]),
+            np.append(seeds[starts], whole).view(np.int64))
+
+
+def _texts(open_blocks: np.ndarray, text: str) -> list[str]:
+    return list(open_blocks) if len(open_blocks) else text.split("\n\n")
+
+
+def _repeated_suffixes(parsed: DataFrame) -> DataFrame:
+    """(row, decided, content, run, key) of the suffixes whose seed stands beside enough different contents; cut to a run."""
+    seeds = parsed.select("row", "content", F.explode("seeds").alias("seed"))
+    twice = keep(seeds.groupBy("seed").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a <> b").select("seed"), "repeated-seeds")
+    again = seeds.join(small_side(twice, twice.count()), "seed")
+    shared = keep(again.groupBy("seed").agg(F.count_distinct("content").alias("n")).filter(F.col("n") >= MIN_CONTENTS).select("seed"), "shared-seeds")
+    asked = keep(seeds.join(small_side(shared, shared.count()), "seed").groupBy("row").agg(F.collect_list("seed").alias("shared")), "pages-to-sort")
+    places = asked.agg(F.sum(F.size("shared") + 4)).first()[0] or 0
+
+    def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            out = []
+            for row, host, text, found, content, known in frame.itertuples(index=False):
+                texts, known = _texts(found, text), set(known.tolist())
+                short = {t: _key(f"{host} {t}") for t in texts if t.count(" ") < RUN_TOKENS - 1}
+                out += [(row, not len(found), content, f"{host} {t}", key) for t, key in short.items() if key in known]
+                if known.issubset(short.values()):
+                    continue
+                tokens, starts, ends, seeds_of = _suffixes(host, [t for t in texts if t not in short])
+                held = [seed in known for seed in seeds_of.tolist()]
+                runs = [" ".join([host, *tokens[a:b]]) for a, b in zip(starts[held].tolist(), ends[held].tolist())]
+                out += [(row, not len(found), content, run, _key(run)) for run in runs]
+            yield pd.DataFrame(out, columns=["row", "decided", "content", "run", "key"])
+
+    pages = parsed.select("row", "host", "text", "open", "content").join(small_side(asked, places, 8), "row")
+    return keep(pages.mapInPandas(suffixes, "row long, decided boolean, content long, run string, key long"), "suffixes")
+
+
+def _common_prefixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs that neighbours in the suffix array have in common, and how many contents they stand beside."""
+    for frame in frames:
+        first = np.flatnonzero(frame["run"] != frame["run"].shift())
+        yield pd.DataFrame({"key": frame["key"].to_numpy()[first], "n": np.diff(np.append(first, len(frame)))})
+
+
+def _recurring(suffixes: DataFrame) -> DataFrame:
+    """Stored keys of the runs that stand beside enough different contents.
+
+    Contents take part in the order, so suffixes that very many pages share are dealt to several tasks.
+    """
+    order = ["run", "content"]
+    array = suffixes.select(*order, "key").distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    found = array.mapInPandas(_common_prefixes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return keep(found.filter(F.col("n") >= MIN_CONTENTS).select("key"), "recurring-runs")
 
 
-def _boilerplate(undecided: DataFrame) -> DataFrame:
-    """(row, repeated): the keys of the boilerplate runs on each page that has any."""
-    runs = undecided.select("row", "content", F.explode("keys").alias("key"))
-    found = _recurring(runs)
+def _boilerplate(parsed: DataFrame) -> DataFrame:
+    """(row, repeated): the keys of the boilerplate runs on each page without an article that has any."""
+    suffixes = _repeated_suffixes(parsed)
+    undecided = suffixes.filter("not decided")
+    found = keep(undecided.join(_recurring(suffixes), "key").select("key").distinct(), "open-runs")
     if not found.isEmpty():
         def contents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                yield pd.DataFrame({"row": frame["row"], "text": [own_content(host, list(texts), set() if known is None else set(known))
-                                                                  for host, texts, known in zip(frame["host"], frame["open"], frame["repeated"])]})
+                yield pd.DataFrame({"row": frame["row"], "text": [own_content(host, _texts(texts, text), set() if known is None else set(known))
+                                                                  for host, text, texts, known in zip(frame["host"], frame["text"], frame["open"], frame["repeated"])]})
 
-        pages = undecided.select("row", "host", "open").join(_runs_by_page(runs, found), "row", "left")
+        pages = parsed.select("row", "host", "text", "open").join(_runs_by_page(suffixes, found), "row", "left").filter("size(open) > 0 or repeated is not null")
         linked = link_texts(keep(pages.mapInPandas(contents, "row long, text string"), "page-contents"), "row")
         # Near-copies of a page have one component.
-        found = _recurring(runs.join(found, "key").select("row", "key").join(linked.select(F.col("doc_id").alias("row"), F.col("component_id").alias("content")), "row"))
-    return _runs_by_page(runs, found)
+        found = _recurring(suffixes.join(found, "key").select("row", "run", "key").join(linked.select(F.col("doc_id").alias("row"), F.col("component_id").alias("content")), "row"))
+    return _runs_by_page(undecided, found)
 
 
-def _runs_by_page(runs: DataFrame, keys: DataFrame) -> DataFrame:
-    return runs.join(keys, "key").groupBy("row").agg(F.collect_set("key").alias("repeated"))
+def _runs_by_page(suffixes: DataFrame, keys: DataFrame) -> DataFrame:
+    return suffixes.join(keys, "key").groupBy("row").agg(F.collect_set("key").alias("repeated"))
 
 
-_PARSED = "row long, page_id long, url string, host string, text string, open array<string>, content long, keys array<long>"
+_PARSED = "row long, page_id long, url string, host string, text string, open array<string>, content long, seeds array<long>"
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -237,10 +321,11 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
                 host = re.sub(r"^[a-z][a-z0-9+.-]*://([^/?#]*).*$", r"\1", url or "", flags=re.I | re.S).lower()
                 own = [t for main, t in found if main]
                 rest = [] if own else [t for _, t in found]
-                keys = np.unique(np.concatenate([_run_keys(host, t)[1] for t in rest])) if rest else np.zeros(0, np.int64)
-                out.append((row, host, "\n\n".join(own), rest, xxhash.xxh3_64_intdigest("\n".join(rest)) >> 1, keys))
+                texts = own or rest
+                seeds = np.unique(_suffixes(host, texts)[3]) if texts else np.zeros(0, np.int64)
+                out.append((row, host, "\n\n".join(own), rest, xxhash.xxh3_64_intdigest("\n".join(texts)) >> 1, seeds))
                 row += 1
-            made = pd.DataFrame(out, columns=["row", "host", "text", "open", "content", "keys"])
+            made = pd.DataFrame(out, columns=["row", "host", "text", "open", "content", "seeds"])
             yield made.assign(page_id=frame["page_id"].astype("Int64").array, url=frame["url"].array)[[c.split()[0] for c in _PARSED.split(", ")]]
 
     rows = pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
@@ -253,7 +338,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
                      for host, found, known in zip(frame["host"], frame["open"], frame["repeated"])]
             yield pd.DataFrame({"page_id": frame["page_id"].astype("Int64"), "url": frame["url"], "text": texts})
 
-    decided = undecided.select("row", "page_id", "url", "host", "open").join(_boilerplate(undecided), "row", "left").drop("row").mapInPandas(finish, "page_id long, url string, text string")
+    decided = undecided.select("row", "page_id", "url", "host", "open").join(_boilerplate(parsed), "row", "left").drop("row").mapInPandas(finish, "page_id long, url string, text string")
     out = parsed.filter(F.size("open") == 0).select("page_id", "url", "text").unionByName(decided)
     return out.withColumn("n_chars", F.length("text").cast("long"))
 
